@@ -173,7 +173,7 @@ def reconcile_income_totals(income: DataFrame, carrier: str = DEFAULT_CARRIER) -
              .agg(F.grouping_id().alias("_set"), F.sum("net_income").alias("_sum")))
     by_quarter = F.col("_set") == 3
     by_carrier = F.col("_set") == 5
-    carrier_quarter = (F.col("_set") == 1) & F.col("_is_carrier")
+    carrier_quarter = (F.col("_set") == 2) & F.col("_is_carrier")
     named = by_carrier & F.coalesce(F.col(NAME) == carrier, F.lit(False))
     sums = parts.agg(F.sum(F.when(by_quarter, F.col("_sum"))).alias("_quarters"),
                      F.sum(F.when(by_carrier, F.col("_sum"))).alias("_carriers"),
