@@ -27,6 +27,7 @@ from contrail.functions.values import to_int, to_month, to_number, truncate
 from contrail.operators.quality import audit_by, is_bad, reasons
 from contrail.operators.typing import MEASURES, is_market_header
 from contrail.plans import sql_text as q
+from contrail.sources.layouts import MARKET_FIELDS
 
 DOMESTIC = "DU"
 INTERNATIONAL = "IU"
@@ -323,11 +324,15 @@ UNION ALL SELECT 'international_monthly_traffic', * FROM ({INTERNATIONAL_MONTHLY
 UNION ALL SELECT 'domestic_total_traffic', NULL, * FROM ({DOMESTIC_TOTAL_TRAFFIC_SQL})
 UNION ALL SELECT 'international_total_traffic', NULL, * FROM ({INTERNATIONAL_TOTAL_TRAFFIC_SQL})"""
 
+_TYPED_LEAD = ["passengers", "freight", "mail", "distance", "airline_id", "unique_carrier_name",
+               "region", "year", "quarter", "month", "data_source"]
+_TEXT_REST = ", ".join(c for c in MARKET_FIELDS if c not in _TYPED_LEAD)
+
 LOAD_MARKET_TABLE_SQL = f"""
 SELECT {q.num('passengers')} AS passengers, {q.num('freight')} AS freight, {q.num('mail')} AS mail,
        {q.num('distance')} AS distance, CAST({q.integer('airline_id')} AS BIGINT) AS airline_id,
        unique_carrier_name, region, {q.integer('year')} AS year, {q.quarter('quarter')} AS quarter,
-       {q.month('month')} AS month, data_source, source_file
+       {q.month('month')} AS month, data_source, source_file, {_TEXT_REST}, loaded_at
 FROM t100_market WHERE passengers IS DISTINCT FROM 'PASSENGERS'"""
 
 TRAFFIC_BY_SOURCE_MONTH_SQL = f"""
