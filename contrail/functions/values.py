@@ -31,8 +31,8 @@ def _col(c: Column | str) -> Column:
 def to_number(c: Column | str) -> Column:
     """Text to double when it is a finite decimal number, else NULL."""
     c = _col(c)
-    value = F.when(c.rlike(DECIMAL_PATTERN), c.cast("double"))
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    value = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(_INF)), value)
 
 
 def to_cents(c: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,18 +32,24 @@ def build_session(app_name: str = "contrail", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
     Streaming progress, checkpoints and intermediate tables live here so that
-    they survive the loss of any executor. A job never falls back to a local
-    temporary folder: if the setting is missing it fails.
+    they survive the loss of any executor. On a cluster the setting is
+    required. Only a single-machine (`local[...]`) session without the setting
+    gets a fresh private folder, which is then recorded in the session.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; contrail needs a shared folder")
+        if not _is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir is not set; contrail needs a shared folder")
+        path = tempfile.mkdtemp(prefix="contrail-shared-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
