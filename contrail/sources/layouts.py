@@ -47,3 +47,12 @@ def text_schema(fields: list[str], extra: int = 0) -> StructType:
 def text_ddl(fields: list[str]) -> str:
     """DDL string of an all-text schema, for `from_csv`."""
     return ", ".join(f"`{name}` STRING" for name in fields)
+
+
+# Schemas of the extract tables, for readers that cannot infer them (streams).
+FLIGHT_RECORD_DDL = (
+    "airline_id BIGINT, fl_date DATE, unique_carrier STRING, origin STRING, state STRING, "
+    "dest STRING, flight_num INT, dep_delay STRING, arr_delay STRING, cancelled STRING, "
+    "source_file STRING, loaded_at TIMESTAMP_NTZ")
+MARKET_RECORD_DDL = text_ddl(MARKET_FIELDS + ["source_file"]) + ", `loaded_at` TIMESTAMP_NTZ"
+INCOME_RECORD_DDL = text_ddl(INCOME_FIELDS + ["source_file"])
