@@ -52,3 +52,7 @@ def approx_distinct_routes_by_carrier_month(spark: SparkSession, extract_dir: st
 
 def approx_monthly_passengers_from_sample(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.approx_monthly_passengers_from_sample(_market(spark, extract_dir))
+
+
+def carrier_concentration_by_year(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.carrier_concentration_by_year(_market(spark, extract_dir))

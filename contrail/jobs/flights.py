@@ -72,3 +72,7 @@ def delay_anomaly_days(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def approx_daily_delay_quantiles(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.approx_daily_delay_quantiles(_flights(spark, extract_dir))
+
+
+def delays_by_carrier(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.delays_by_carrier(_flights(spark, extract_dir))

@@ -153,6 +153,25 @@ def cargo_carriers_by_year(market: DataFrame) -> DataFrame:
             .orderBy(NAME, "year"))
 
 
+def carrier_concentration_by_year(market: DataFrame) -> DataFrame:
+    """Herfindahl-Hirschman index of carrier passenger shares per source and year.
+
+    HHI is the sum of squared shares (0 to 1; 1 is a single carrier). Named
+    carriers only; `carriers` counts those with passengers, `top_share` is the
+    largest share. Carrier-year totals come first, so the per-year step sees
+    one row per carrier.
+    """
+    yearly = (_named_yearly_passengers(market, _dom_or_intl())
+              .groupBy("data_source", "year", NAME).agg(F.sum("passengers").alias("_p")))
+    total = F.sum("_p").over(Window.partitionBy("data_source", "year"))
+    shares = yearly.withColumn("_share", F.when(total != 0, F.col("_p") / total))
+    return (shares.groupBy("data_source", "year")
+            .agg(F.count(F.when(F.col("_p") > 0, 1)).alias("carriers"),
+                 F.sum(F.col("_share") * F.col("_share")).alias("hhi"),
+                 F.max("_share").alias("top_share"))
+            .orderBy("data_source", "year"))
+
+
 def approx_distinct_routes_by_carrier_month(market: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct directed routes per carrier and month (HyperLogLog++).
 
@@ -254,6 +273,16 @@ WITH p AS (SELECT year, least(origin, dest) AS airport_a, greatest(origin, dest)
                   AS rank FROM p)
 SELECT year, CAST(rank AS INTEGER) AS rank, airport_a, airport_b, passengers FROM r WHERE rank <= 10"""
 
+CARRIER_CONCENTRATION_BY_YEAR_SQL = f"""
+WITH y AS (SELECT data_source, year, unique_carrier_name, SUM(passengers) AS p FROM {_M}
+           WHERE data_source IN ('DU', 'IU') AND year IS NOT NULL AND unique_carrier_name IS NOT NULL
+             AND passengers IS NOT NULL GROUP BY 1, 2, 3),
+     s AS (SELECT *, CASE WHEN SUM(p) OVER (PARTITION BY data_source, year) <> 0
+                          THEN p / SUM(p) OVER (PARTITION BY data_source, year) END AS share FROM y)
+SELECT data_source, year, COUNT(*) FILTER (WHERE p > 0) AS carriers, SUM(share * share) AS hhi,
+       MAX(share) AS top_share
+FROM s GROUP BY 1, 2 ORDER BY 1, 2"""
+
 CARGO_CARRIERS_BY_YEAR_SQL = f"""
 SELECT unique_carrier_name, year, freight, mail FROM (
   SELECT unique_carrier_name, year, SUM(passengers) AS p, SUM(freight) AS freight, SUM(mail) AS mail

@@ -154,6 +154,23 @@ def delays_by_state(flights: DataFrame) -> DataFrame:
             .orderBy("state"))
 
 
+def delays_by_carrier(flights: DataFrame) -> DataFrame:
+    """Flights, cancellation rate and mean delays per carrier code.
+
+    Rates use valid flags; mean delays use rows with both delays, as in the
+    daily reports.
+    """
+    both = _both_delays()
+    return (flights.groupBy("unique_carrier")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 _cancellations().alias("cancellations"),
+                 _rate().alias("cancellation_rate"),
+                 F.count(F.when(both, 1)).alias("flights_with_delays"),
+                 F.avg(F.when(both, F.col("dep_delay"))).alias("avg_dep_delay"),
+                 F.avg(F.when(both, F.col("arr_delay"))).alias("avg_arr_delay"))
+            .orderBy("unique_carrier"))
+
+
 def monthly_flight_summary(flights: DataFrame) -> DataFrame:
     """Per calendar month of the flight date (late rows count in their own month)."""
     both = _both_delays()
@@ -327,6 +344,16 @@ SELECT state, COUNT(*) AS flights, AVG(dep) AS avg_dep_delay, AVG(arr) AS avg_ar
 FROM ({_TYPED}) WHERE dep IS NOT NULL AND arr IS NOT NULL
 GROUP BY state ORDER BY state NULLS FIRST"""
 
+DELAYS_BY_CARRIER_SQL = f"""
+SELECT unique_carrier, COUNT(*) AS rows, CAST(SUM({q.trunc_long('c')}) AS BIGINT) AS cancellations,
+       AVG(c) AS cancellation_rate,
+       COUNT(*) FILTER (WHERE dep IS NOT NULL AND arr IS NOT NULL) AS flights_with_delays,
+       AVG(CASE WHEN dep IS NOT NULL AND arr IS NOT NULL THEN dep END) AS avg_dep_delay,
+       AVG(CASE WHEN dep IS NOT NULL AND arr IS NOT NULL THEN arr END) AS avg_arr_delay
+FROM (SELECT unique_carrier, {q.num('dep_delay')} AS dep, {q.num('arr_delay')} AS arr,
+             {q.num('cancelled')} AS c FROM flight_records)
+GROUP BY 1 ORDER BY 1"""
+
 MONTHLY_FLIGHT_SUMMARY_SQL = f"""
 SELECT strftime(fl_date, '%Y-%m') AS month, COUNT(*) AS rows,
        CAST(SUM({q.trunc_long('c')}) AS BIGINT) AS cancellations, AVG(c) AS cancellation_rate,
