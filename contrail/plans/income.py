@@ -16,7 +16,6 @@ from pyspark.sql.window import Window
 from contrail.functions.periods import year_quarter
 from contrail.functions.values import to_cents, to_int, to_quarter
 from contrail.operators.quality import reasons
-from contrail.operators.ranking import top_k_per_group
 from contrail.plans import sql_text as q
 from contrail.sources.layouts import INCOME_HEADER_NET_INCOME
 
@@ -109,13 +108,28 @@ def cumulative_net_income_by_carrier(income: DataFrame) -> DataFrame:
 
 
 def top_carriers_by_net_income_per_year(income: DataFrame, k: int = 5) -> DataFrame:
-    """The k most and k least profitable named carriers of each year."""
+    """The k most and k least profitable named carriers of each year.
+
+    One aggregate to (year, carrier), then both rankings as windows over the
+    same year partitioning (one shuffle); each carrier-year row fans out to
+    the sides it ranks on. A year's window holds one row per carrier.
+    """
     yearly = (_valid(income).where(F.col("year").isNotNull() & F.col(NAME).isNotNull())
               .groupBy("year", NAME).agg(F.sum("net_income").alias("net_income")))
-    top = top_k_per_group(yearly, ["year"], [F.desc("net_income"), F.asc(NAME)], k)
-    bottom = top_k_per_group(yearly, ["year"], [F.asc("net_income"), F.asc(NAME)], k)
-    return (top.withColumn("side", F.lit("top"))
-            .unionByName(bottom.withColumn("side", F.lit("bottom")))
+    by_year = Window.partitionBy("year")
+    ranked = (yearly
+              .withColumn("_top", F.row_number().over(
+                  by_year.orderBy(F.desc("net_income"), F.asc(NAME))))
+              .withColumn("_bottom", F.row_number().over(
+                  by_year.orderBy(F.asc("net_income"), F.asc(NAME))))
+              .where((F.col("_top") <= k) | (F.col("_bottom") <= k)))
+    sides = F.array(
+        F.when(F.col("_top") <= k, F.struct(F.lit("top").alias("side"),
+                                            F.col("_top").alias("rank"))),
+        F.when(F.col("_bottom") <= k, F.struct(F.lit("bottom").alias("side"),
+                                               F.col("_bottom").alias("rank"))))
+    return (ranked.select("year", NAME, "net_income",
+                          F.inline(F.filter(sides, lambda x: x.isNotNull())))
             .select("year", "side", "rank", NAME, "net_income")
             .orderBy("year", "side", "rank"))
 
@@ -139,7 +153,7 @@ def repeated_income_filings(raw_income: DataFrame) -> DataFrame:
     return (copies.groupBy(NAME, "year", "quarter")
             .agg(F.sum("_n").alias("filings"),
                  (F.sum("_n") - F.count(F.lit(1))).alias("identical_copies"),
-                 F.count_distinct("source_file").alias("files"),
+                 F.size(F.collect_set("source_file")).alias("files"),
                  F.sum(amount * F.col("_n")).cast("decimal(28,2)").alias("net_income"))
             .where(F.col("filings") >= 2)
             .orderBy(NAME, "year", "quarter"))

@@ -3,7 +3,7 @@
 Both train on Spark: the risk model is an MLlib pipeline whose fitting is a
 distributed tree-aggregate over the training rows; the forecast is a linear
 trend plus a calendar-month level per carrier, fitted in closed form with
-grouped aggregates and one self-join on monthly totals, so no carrier's history is ever gathered in one
+windows and grouped aggregates over monthly totals, so no carrier's history is ever gathered in one
 place.
 """
 
@@ -15,6 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from contrail.functions.periods import year_month_padded
 from contrail.plans.traffic import DOMESTIC, NAME
@@ -91,7 +92,7 @@ def carrier_monthly_passengers(market: DataFrame) -> DataFrame:
 
 
 def fit_trend_and_season(monthly: DataFrame) -> DataFrame:
-    """Per carrier: a monthly trend slope and a level for each calendar month.
+    """One row per carrier: trend slope, calendar-month levels and history size.
 
     The slope is the mean change between months twelve apart, divided by
     twelve (seasonal differencing: seasonality cancels out); a carrier with
@@ -99,25 +100,32 @@ def fit_trend_and_season(monthly: DataFrame) -> DataFrame:
     covar_pop(t, y) / var_pop(t), and to 0 with a single month. A calendar
     month's level is the mean of passengers minus slope * t over that month's
     history; months never seen use the carrier's overall level.
+
+    Everything runs as windows over the carrier's monthly rows and two small
+    aggregates; the month levels travel as a map of at most twelve entries.
     """
-    prior = monthly.select(NAME, (F.col("t") + 12).alias("t"), F.col("passengers").alias("_prev"))
-    seasonal_slope = (monthly.join(prior, [NAME, "t"])
-                      .groupBy(NAME)
-                      .agg(F.avg((F.col("passengers") - F.col("_prev")) / 12.0).alias("_s12")))
-    trend = (monthly.groupBy(NAME)
-             .agg(F.count(F.lit(1)).alias("history_months"), F.max("t").alias("_last"),
-                  F.covar_pop("t", "passengers").alias("_cov"), F.var_pop("t").alias("_var"))
-             .join(seasonal_slope, NAME, "left")
-             .withColumn("slope", F.coalesce(
-                 F.col("_s12"),
-                 F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")),
-                 F.lit(0.0)))
-             .select(NAME, "history_months", "_last", "slope"))
-    detrended = (monthly.join(trend, NAME)
-                 .withColumn("_level", F.col("passengers") - F.col("slope") * F.col("t")))
-    by_month = detrended.groupBy(NAME, "month").agg(F.avg("_level").alias("_month_level"))
-    overall = detrended.groupBy(NAME).agg(F.avg("_level").alias("_level"))
-    return trend.join(overall, NAME), by_month
+    carrier = Window.partitionBy(NAME)
+    year_ago = Window.partitionBy(NAME).orderBy("t").rangeBetween(-12, -12)
+    y, t = F.col("passengers"), F.col("t")
+    fitted = (monthly
+              .withColumn("_prev", F.first(y).over(year_ago))
+              .withColumn("_s12", F.avg((y - F.col("_prev")) / 12.0).over(carrier))
+              .withColumn("_cov", F.covar_pop(t, y).over(carrier))
+              .withColumn("_var", F.var_pop(t).over(carrier))
+              .withColumn("slope", F.coalesce(
+                  F.col("_s12"), F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")),
+                  F.lit(0.0)))
+              .withColumn("_level", y - F.col("slope") * t))
+    per_month = (fitted.groupBy(NAME, "month")
+                 .agg(F.avg("_level").alias("_month_level"), F.sum("_level").alias("_sum"),
+                      F.count(F.lit(1)).alias("_n"), F.max("slope").alias("slope"),
+                      F.max("t").alias("_last")))
+    return (per_month.groupBy(NAME)
+            .agg(F.max("slope").alias("slope"), F.max("_last").alias("_last"),
+                 F.sum("_n").alias("history_months"),
+                 (F.sum("_sum") / F.sum("_n")).alias("_level"),
+                 F.map_from_entries(F.collect_list(F.struct("month", "_month_level")))
+                 .alias("_levels")))
 
 
 def monthly_passenger_forecast(market: DataFrame, horizon: int = 12) -> DataFrame:
@@ -127,16 +135,14 @@ def monthly_passenger_forecast(market: DataFrame, horizon: int = 12) -> DataFram
     Carriers are independent; the future months are generated per carrier
     with `sequence`, so the output has `horizon` rows per carrier.
     """
-    monthly = carrier_monthly_passengers(market)
-    trend, by_month = fit_trend_and_season(monthly)
-    future = (trend.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    fit = fit_trend_and_season(carrier_monthly_passengers(market))
+    future = (fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
               .withColumn("t", F.col("_last") + F.col("horizon"))
               .withColumn("month", (F.col("t") % 12 + 1).cast("int"))
               .withColumn("year", F.floor(F.col("t") / 12).cast("int")))
-    level = F.coalesce("_month_level", "_level")
-    return (future.join(by_month, [NAME, "month"], "left")
-            .select(NAME, year_month_padded("year", "month").alias("period"), "horizon",
-                    F.greatest(F.lit(0.0), F.col("slope") * F.col("t") + level)
-                    .alias("forecast_passengers"),
-                    "history_months", F.col("slope").alias("trend_per_month"))
+    level = F.coalesce(F.element_at("_levels", F.col("month")), F.col("_level"))
+    return (future.select(NAME, year_month_padded("year", "month").alias("period"), "horizon",
+                          F.greatest(F.lit(0.0), F.col("slope") * F.col("t") + level)
+                          .alias("forecast_passengers"),
+                          "history_months", F.col("slope").alias("trend_per_month"))
             .orderBy(NAME, "horizon"))
