@@ -17,7 +17,8 @@ Output formats: the daily and state flight reports write headerless CSV part
 files and refuse an existing folder; the carrier and income reports write one
 sorted CSV with a header, replacing an earlier one; the raw-line roll-ups
 write tuple lines such as (DU,1992-1,3506929); the one-scan jobs write each
-report to its own sub-folder; the load jobs write typed Parquet tables.
+report to its own sub-folder from a single read; the load, quarantine and
+de-duplication jobs write Parquet tables.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators.typing import typed_flights, typed_income, typed_market
 from contrail.plans import flights, income, rollups, traffic
-from contrail.session import build_session
+from contrail.session import build_session, ensure_checkpoint_dir
 from contrail.sources import csv_files, extracts, sinks
 
 HEADERLESS = ["cancellations_by_date", "cancellations_by_state", "cancellation_rate_by_date",
@@ -45,7 +47,8 @@ ONE_SCAN = ["flight_reports_one_scan", "carrier_traffic_reports_one_scan",
             "net_income_reports_one_scan"]
 LOADS = ["load_flight_records", "load_market_table", "load_income_filings",
          "market_lines_to_table"]
-REPORTS = HEADERLESS + TUPLES + MONTHLY + TOTALS + list(INCOME) + ONE_SCAN + LOADS
+TABLES = ["market_rejected_rows", "income_rejected_rows", "dedupe_market_rows"]
+REPORTS = HEADERLESS + TUPLES + MONTHLY + TOTALS + list(INCOME) + ONE_SCAN + LOADS + TABLES
 
 
 def _flights(spark: SparkSession, args) -> DataFrame:
@@ -99,14 +102,37 @@ def run(spark: SparkSession, args) -> None:
                   if name == "carrier_net_income_by_quarter" else getattr(income, name)(inc))
         sinks.write_report(report, out, header, order)
     elif name == "flight_reports_one_scan":
-        _write_each(flights.flight_reports_one_scan(_flights(spark, args)), out, "report")
+        one = _once(flights.flight_reports_one_scan(_flights(spark, args)))
+        for report in flights.FLIGHT_REPORTS:
+            part = one.where(F.col("report") == report)
+            if report == "daily_delays":
+                cols = [F.col("key_date").alias("fl_date"), F.col("value1").alias("avg_dep_delay"),
+                        F.col("value2").alias("avg_arr_delay")]
+            else:
+                key = "key_date" if report.endswith("by_date") else "key_state"
+                cols = [F.col(key), F.col("value1")]
+            sinks.write_csv_parts(part.select(*cols).orderBy(cols[0]), f"{out}/{report}")
     elif name == "carrier_traffic_reports_one_scan":
-        _write_each(traffic.carrier_traffic_reports_one_scan(typed_market(_raw_market(spark, args))),
-                    out, "report")
+        one = _once(traffic.carrier_traffic_reports_one_scan(typed_market(_raw_market(spark, args))))
+        for report in MONTHLY + TOTALS:
+            part = one.where(F.col("report") == report).drop("report")
+            if report in MONTHLY:
+                sinks.write_report(part, f"{out}/{report}", traffic.MONTHLY_HEADER,
+                                   ["period", "unique_carrier_name"])
+            else:
+                sinks.write_report(part.drop("period"), f"{out}/{report}", traffic.TOTAL_HEADER,
+                                   ["unique_carrier_name"])
     elif name == "net_income_reports_one_scan":
-        _write_each(income.net_income_reports_one_scan(typed_income(_raw_income(spark, args)),
-                                                       args.carrier or income.DEFAULT_CARRIER),
-                    out, "report")
+        carrier = args.carrier or income.DEFAULT_CARRIER
+        one = _once(income.net_income_reports_one_scan(typed_income(_raw_income(spark, args)),
+                                                       carrier))
+        for report, (header, order) in INCOME.items():
+            part = one.where(F.col("report") == report)
+            cols = {"net_income_by_quarter": ["period", "net_income"],
+                    "net_income_by_carrier": ["unique_carrier_name", "net_income"],
+                    "carrier_net_income_by_quarter": ["period", "unique_carrier_name",
+                                                      "net_income"]}[report]
+            sinks.write_report(part.select(*cols), f"{out}/{report}", header, order)
     elif name == "load_flight_records":
         sinks.write_table(_flights(spark, args), out)
     elif name == "load_market_table":
@@ -116,14 +142,26 @@ def run(spark: SparkSession, args) -> None:
         sinks.write_table(typed_income(_raw_income(spark, args)), out)
     elif name == "market_lines_to_table":
         sinks.write_table(rollups.market_lines_to_table(_lines(spark, args, False)), out, ["year"])
+    elif name == "market_rejected_rows":
+        sinks.write_table(traffic.market_rejected_rows(_raw_market(spark, args)), out)
+    elif name == "dedupe_market_rows":
+        sinks.write_table(traffic.dedupe_market_rows(_raw_market(spark, args)), out)
+    elif name == "income_rejected_rows":
+        sinks.write_table(income.income_rejected_rows(_raw_income(spark, args)), out)
     else:
         raise SystemExit(f"unknown report {name}")
 
 
-def _write_each(df: DataFrame, out: str, column: str) -> None:
-    """All reports of a one-scan job in one write: one sub-folder per report."""
-    df.write.mode("overwrite").partitionBy(column).option("header", True) \
-        .options(quote='"', escape='"').csv(out)
+def _once(df: DataFrame) -> DataFrame:
+    """Materialise a combined report once in the shared folder.
+
+    The combined result is an aggregate (bounded by dates, states, carriers
+    and months); checkpointing it means the input is read a single time, and
+    the per-report writes below read the checkpoint, which survives the loss
+    of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
