@@ -87,3 +87,8 @@ def reconcile_source_passenger_totals(spark: SparkSession, extract_dir: str) ->
 
 def reconcile_carrier_monthly_totals(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.reconcile_carrier_monthly_totals(_market(spark, extract_dir))
+
+
+def combine_measures(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Domestic monthly traffic from three per-measure aggregates joined on their keys."""
+    return plans.carrier_monthly_traffic_by_measure(_market(spark, extract_dir), plans.DOMESTIC)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.periods import year_month_padded
 from contrail.functions.values import to_int, to_month, to_number, truncate
+from contrail.operators.combine import combine_measures
 from contrail.operators.quality import audit_by, is_bad, reasons
 from contrail.operators.typing import MEASURES, is_market_header
 from contrail.plans import sql_text as q
@@ -62,6 +63,25 @@ def carrier_monthly_traffic(market: DataFrame, source: str,
             .orderBy("period", NAME))
 
 
+def carrier_monthly_traffic_by_measure(market: DataFrame, source: str,
+                                       carrier: str | None = None) -> DataFrame:
+    """The monthly report built as three per-measure aggregates joined on their keys.
+
+    Each measure is summed over the rows where it is valid, then the three
+    totals are inner-joined NULL-safe on (period, name): a group survives only
+    with all three. It equals `carrier_monthly_traffic`, which gets the same
+    rows from one aggregate; this form reads the input once per measure.
+    """
+    rows = market.where((F.col("data_source") == source) & F.col("month").isNotNull())
+    if carrier is not None:
+        rows = rows.where(F.col(NAME) == carrier)
+    keys = ["period", NAME]
+    parts = [rows.where(F.col(m).isNotNull())
+             .groupBy(_period().alias("period"), NAME).agg(F.sum(m).alias(f"total_{m}"))
+             for m in ("passengers", "freight", "mail")]
+    return combine_measures(parts, keys).orderBy(*keys)
+
+
 def carrier_total_traffic(market: DataFrame, source: str) -> DataFrame:
     """Passengers, freight and mail per carrier over all years and months."""
     return (market.where(F.col("data_source") == source)

@@ -264,3 +264,14 @@ def test_typed_tables_keep_every_non_header_row(spark, mk, inc):
     assert mk.count() == len(MARKET_ROWS)
     assert inc.count() == len(INCOME_ROWS) - 1
     assert mk.where(F.col("month").isNull()).count() == 1
+
+
+def test_measure_join_equals_single_aggregate(mk):
+    joined = traffic.carrier_monthly_traffic_by_measure(mk, "DU").collect()
+    assert as_list(joined) == as_list(traffic.domestic_monthly_traffic(mk).collect())
+    assert any(r["unique_carrier_name"] is None for r in joined)
+
+
+def test_union_all_keeps_repeats(spark, mk):
+    from contrail.operators.combine import union_all
+    assert union_all([mk, mk, mk]).count() == 3 * mk.count()
