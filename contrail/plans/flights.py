@@ -269,7 +269,7 @@ def delay_anomaly_days(flights: DataFrame, threshold: float = 3.0) -> DataFrame:
             .orderBy("state", "fl_date"))
 
 
-def approx_daily_delay_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_daily_delay_quantiles(flights: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of departure delay per date.
 
     `percentile_approx` keeps a mergeable quantile sketch per group, so a date

@@ -10,6 +10,7 @@ push-down reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FLIGHTS = "flight_records"
 MARKET = "t100_market"
@@ -36,3 +37,18 @@ def income_records(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def market_lines(spark: SparkSession, extract_dir: str) -> DataFrame:
     return read_extract(spark, extract_dir, MARKET_LINES)
+
+
+def typed_market_table(spark: SparkSession, table_path: str, start: int | None = None,
+                       stop: int | None = None) -> DataFrame:
+    """A typed market table written by the market load, optionally for [start, stop).
+
+    The table is partitioned by year, so a year range prunes whole partition
+    folders before any file is opened; the reports accept the result as is.
+    """
+    table = spark.read.parquet(table_path)
+    if start is not None:
+        table = table.where(F.col("year") >= start)
+    if stop is not None:
+        table = table.where(F.col("year") < stop)
+    return table

@@ -108,3 +108,24 @@ def test_partitioned_table_replaces_only_reloaded_years(spark, tmp_path):
                       replace_partitions_only=True)
     got = as_set(spark.read.parquet(out).select("year", "v").collect())
     assert got == as_set([(1990, 1.0), (1991, 5.0)])
+
+
+def test_typed_table_prunes_years_and_gives_same_reports(spark, data_root, tmp_path):
+    import contextlib
+    import io
+
+    from contrail.jobs import traffic as traffic_jobs
+    from contrail.sources.extracts import typed_market_table
+
+    extract = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "typed")
+    sinks.write_table(traffic_jobs.load_market_table(spark, extract), out, ["year"])
+    table = typed_market_table(spark, out)
+    assert as_set(traffic.domestic_total_traffic(table).collect()) == as_set(
+        traffic_jobs.domestic_total_traffic(spark, extract).collect())
+    some_years = typed_market_table(spark, out, 2000, 2005)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        some_years.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(year" in buf.getvalue()
+    assert some_years.select("year").distinct().count() == 5
