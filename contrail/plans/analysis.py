@@ -193,7 +193,7 @@ def approx_monthly_passengers_from_sample(market: DataFrame, fraction: float = 0
     Each row is kept with probability `fraction` (a per-partition sampler, no
     shuffle), and the sampled sum is scaled by 1 / fraction, an unbiased
     estimate of the full sum. The number of sampled rows is reported so a
-    reader can judge the estimate's noise.
+    reader can weigh the estimate's noise.
     """
     rows = market.where((F.col("data_source") == DOMESTIC) & F.col("year").isNotNull()
                         & F.col("month").isNotNull() & F.col("passengers").isNotNull())

@@ -1,7 +1,7 @@
 """Readers for the raw CSV files as they arrive from the source.
 
 All fields are read as text with an explicit schema (no inference), in the
-default PERMISSIVE mode: rows are judged later by their values, so a trailing
+default PERMISSIVE mode: rows are checked later by their values, so a trailing
 comma, a short row or a header line never fails or silently drops a row here.
 Each reader adds `source_file` (the file name) and `loaded_at` (the file's
 modification time) from Spark's file metadata, which gives the same shape as

@@ -15,6 +15,9 @@ from tests.test_reports_small import FLIGHT_ROWS, INCOME_ROWS, MARKET_ROWS, ODD_
 from tests.helpers import as_list, as_set, csv_field, flights_df, market_line
 
 
+# The rows written to files here are the made-up tables of test_reports_small.
+
+
 def _write(path, lines):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:

@@ -52,6 +52,9 @@ def _dense_pagerank(edges, damping=0.85):
     return dict(zip(nodes, r))
 
 
+# Small graphs with made-up airport codes.
+
+
 def test_components_small_graph(spark):
     edges = spark.createDataFrame(
         [(1, "B", "C"), (1, "C", "D"), (1, "Z", "Y"), (1, "E", "E"), (2, "B", "A"), (2, "C", "D"),

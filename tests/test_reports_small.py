@@ -16,6 +16,7 @@ from tests.helpers import (
     LINES_SCHEMA, as_list, as_set, flights_df, income_df, market_df, market_line,
 )
 
+# All carrier names, states, amounts and dates in these tables are made up for the test.
 FLIGHT_ROWS = [
     ("2001-01-01", "Ohio", "10.00", "20.00", "0.00"),
     ("2001-01-01", "Ohio", "20.00", "0.00", "0.00"),

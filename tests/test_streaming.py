@@ -14,6 +14,9 @@ def _land(df, folder, name):
     df.coalesce(1).write.parquet(f"{folder}/{name}")
 
 
+# The flights and filings below are made up for the test.
+
+
 def test_late_cutoff_counts_closes_and_drops(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     t = dt.datetime
