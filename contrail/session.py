@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -32,6 +33,24 @@ def build_session(app_name: str = "contrail", master: str | None = None,
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Scan and shuffle settings that keep each task near `partition_bytes`.
+
+    Scans split files into `partition_bytes` pieces; shuffles start with one
+    partition per piece of input (at least 200) and adaptive execution then
+    merges small ones up to half that size, or splits skewed ones, at run
+    time. Pass the result as `conf` to `build_session`.
+    """
+    partitions = max(200, math.ceil(input_bytes / partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

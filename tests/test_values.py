@@ -60,3 +60,11 @@ def test_parsing_stays_in_the_jvm(spark):
     df = spark.createDataFrame([("1.00",)], "t string").select(to_number(F.col("t")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_sizing_conf_scales_partitions():
+    from contrail.session import sizing_conf
+    small = sizing_conf(10 << 20)
+    big = sizing_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
