@@ -23,11 +23,11 @@ LOADED = dt.datetime(2001, 2, 3, 4, 5, 6)
 def flights_df(spark, rows):
     """rows: (fl_date 'YYYY-MM-DD', state, dep_delay, arr_delay, cancelled[, source_file[, loaded_at]])"""
     out = []
-    for i, r in enumerate(rows):
+    for r in rows:
         day = dt.date.fromisoformat(r[0])
         source = r[5] if len(r) > 5 else f"flights_{day:%Y_%m}.csv"
         loaded = r[6] if len(r) > 6 else LOADED
-        out.append((100 + i % 3, day, "AA", "ORD", r[1], "LGA", 7, r[2], r[3], r[4], source, loaded))
+        out.append((100, day, "AA", "ORD", r[1], "LGA", 7, r[2], r[3], r[4], source, loaded))
     return spark.createDataFrame(out, FLIGHT_SCHEMA)
 
 
