@@ -72,3 +72,20 @@ def test_income_stream_is_exact_in_any_file_order(spark, tmp_path):
     income.start_net_income_by_quarter(spark, f"{landing}/*", out).awaitTermination()
     rows = income.net_income_by_quarter_result(spark, out).collect()
     assert [tuple(r) for r in rows] == [("1990-1", 0.3)]
+
+
+def test_traffic_stream_rewrites_its_report(spark, tmp_path):
+    import glob
+
+    from contrail.streaming import traffic
+    from tests.helpers import market_df
+    from tests.test_reports_small import MARKET_ROWS
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(market_df(spark, MARKET_ROWS[:2]), landing, "a")
+    _land(market_df(spark, MARKET_ROWS[2:]), landing, "b")
+    traffic.start_domestic_monthly_traffic(spark, f"{landing}/*", out).awaitTermination()
+    files = glob.glob(f"{out}/report/part-*.csv")
+    lines = open(files[0], encoding="utf-8").read().splitlines()
+    assert lines == ["DATE,UNIQUE_CARRIER_NAME,TOTAL_PASSENGERS,TOTAL_FREIGHT,TOTAL_MAIL",
+                     "1990-01,\"Acme Air, LLC\",16.5,100.0,3.0", "1990-10,,3.0,30.0,3.0"]
