@@ -192,15 +192,19 @@ def approx_monthly_passengers_from_sample(market: DataFrame, fraction: float = 0
 
     Each row is kept with probability `fraction` (a per-partition sampler, no
     shuffle), and the sampled sum is scaled by 1 / fraction, an unbiased
-    estimate of the full sum. The number of sampled rows is reported so a
-    reader can weigh the estimate's noise.
+    (Horvitz-Thompson) estimate of the full sum. `standard_error` estimates
+    its spread, sqrt((1 - f) * sum of sampled y^2) / f, and `sampled_rows`
+    tells how many rows the estimate rests on.
     """
     rows = market.where((F.col("data_source") == DOMESTIC) & F.col("year").isNotNull()
                         & F.col("month").isNotNull() & F.col("passengers").isNotNull())
     sampled = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    y = F.col("passengers")
     return (sampled.groupBy(year_month_padded("year", "month").alias("period"))
             .agg(F.count(F.lit(1)).alias("sampled_rows"),
-                 (F.sum("passengers") / F.lit(fraction)).alias("estimated_passengers"))
+                 (F.sum(y) / F.lit(fraction)).alias("estimated_passengers"),
+                 (F.sqrt(F.lit(1.0 - fraction) * F.sum(y * y)) / F.lit(fraction))
+                 .alias("standard_error"))
             .withColumn("fraction", F.lit(fraction))
             .orderBy("period"))
 

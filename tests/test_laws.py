@@ -121,5 +121,6 @@ def test_sample_estimate_is_scaled_sample(spark, sf):
     assert 0.07 * total_rows < sampled < 0.13 * total_rows
     exact = (mk.where((F.col("data_source") == "DU") & F.col("year").isNotNull()
                       & F.col("month").isNotNull()).agg(F.sum("passengers")).first()[0])
-    estimated = est.agg(F.sum("estimated_passengers")).first()[0]
-    assert abs(estimated - exact) < 0.15 * exact
+    estimated, se = est.agg(F.sum("estimated_passengers"),
+                            F.sqrt(F.sum(F.col("standard_error") ** 2))).first()
+    assert abs(estimated - exact) < 4 * se
