@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 
 from contrail.functions.periods import month_key
 from contrail.functions.values import to_number, truncate
+from contrail.operators.aggregates import count_flag, means, rate
 from contrail.operators.quality import audit_by
 from contrail.plans import sql_text as q
 
@@ -56,33 +57,28 @@ def _with_both_delays(flights: DataFrame) -> DataFrame:
 
 def cancellations_by_date(flights: DataFrame) -> DataFrame:
     """Cancelled flights per flight date, ordered by date."""
-    return (flights.groupBy("fl_date").agg(_cancellations().alias("cancellations"))
-            .orderBy("fl_date"))
+    return count_flag(flights, ["fl_date"], "cancelled", "cancellations").orderBy("fl_date")
 
 
 def cancellations_by_state(flights: DataFrame) -> DataFrame:
     """Cancelled flights per origin state text, ordered by state, NULL first."""
-    return (flights.groupBy("state").agg(_cancellations().alias("cancellations"))
-            .orderBy("state"))
+    return count_flag(flights, ["state"], "cancelled", "cancellations").orderBy("state")
 
 
 def cancellation_rate_by_date(flights: DataFrame) -> DataFrame:
     """Share of valid flags that are cancellations, per flight date."""
-    return (flights.groupBy("fl_date").agg(_rate().alias("cancellation_rate"))
-            .orderBy("fl_date"))
+    return rate(flights, ["fl_date"], "cancelled", "cancellation_rate").orderBy("fl_date")
 
 
 def cancellation_rate_by_state(flights: DataFrame) -> DataFrame:
     """Share of valid flags that are cancellations, per state text."""
-    return (flights.groupBy("state").agg(_rate().alias("cancellation_rate"))
-            .orderBy("state"))
+    return rate(flights, ["state"], "cancelled", "cancellation_rate").orderBy("state")
 
 
 def daily_delays(flights: DataFrame) -> DataFrame:
     """Mean departure and arrival delay per date over rows with both delays."""
-    return (_with_both_delays(flights).groupBy("fl_date")
-            .agg(F.avg("dep_delay").alias("avg_dep_delay"),
-                 F.avg("arr_delay").alias("avg_arr_delay"))
+    return (means(flights, ["fl_date"],
+                  {"dep_delay": "avg_dep_delay", "arr_delay": "avg_arr_delay"})
             .orderBy("fl_date"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from contrail.functions.periods import year_quarter
 from contrail.functions.values import to_cents, to_int, to_quarter
+from contrail.operators.filters import drop_invalid, for_carrier
 from contrail.operators.quality import reasons
 from contrail.plans import sql_text as q
 from contrail.sources.layouts import INCOME_HEADER_NET_INCOME
@@ -28,7 +29,7 @@ DEFAULT_CARRIER = "Meridian Skyways Co."
 
 
 def _valid(income: DataFrame) -> DataFrame:
-    return income.where(F.col("net_income").isNotNull())
+    return drop_invalid(income, "net_income")
 
 
 def _income_double() -> Column:
@@ -52,7 +53,7 @@ def net_income_by_carrier(income: DataFrame) -> DataFrame:
 
 def carrier_net_income_by_quarter(income: DataFrame, carrier: str = DEFAULT_CARRIER) -> DataFrame:
     """One carrier's net income per year-quarter."""
-    return (_valid(income).where(F.col(NAME) == carrier)
+    return (for_carrier(_valid(income), carrier)
             .groupBy(_period().alias("period")).agg(_income_double())
             .select("period", F.lit(carrier).alias(NAME), "net_income")
             .orderBy("period"))

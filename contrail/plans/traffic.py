@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from contrail.functions.periods import year_month_padded
 from contrail.functions.values import to_int, to_month, to_number, truncate
+from contrail.operators.aggregates import sums
 from contrail.operators.combine import combine_measures
+from contrail.operators.filters import drop_invalid, for_carrier, for_source
 from contrail.operators.quality import audit_by, is_bad, reasons
 from contrail.operators.typing import MEASURES, is_market_header
 from contrail.plans import sql_text as q
@@ -34,6 +36,7 @@ DOMESTIC = "DU"
 INTERNATIONAL = "IU"
 NAME = "unique_carrier_name"
 TOTALS = ["total_passengers", "total_freight", "total_mail"]
+TRAFFIC = {"passengers": "total_passengers", "freight": "total_freight", "mail": "total_mail"}
 MONTHLY_HEADER = ["DATE", "UNIQUE_CARRIER_NAME", "TOTAL_PASSENGERS", "TOTAL_FREIGHT", "TOTAL_MAIL"]
 TOTAL_HEADER = ["UNIQUE_CARRIER_NAME", "TOTAL_PASSENGERS", "TOTAL_FREIGHT", "TOTAL_MAIL"]
 
@@ -55,10 +58,8 @@ def carrier_monthly_traffic(market: DataFrame, source: str,
     Rows without a valid month drop out. With `carrier`, only rows whose name
     equals it exactly count; the filter is pushed to the scan.
     """
-    rows = market.where((F.col("data_source") == source) & F.col("month").isNotNull())
-    if carrier is not None:
-        rows = rows.where(F.col(NAME) == carrier)
-    return (rows.groupBy(_period().alias("period"), NAME).agg(*_traffic())
+    rows = for_carrier(for_source(market, source).where(F.col("month").isNotNull()), carrier)
+    return (sums(rows, [_period().alias("period"), NAME], TRAFFIC)
             .dropna(subset=TOTALS)
             .orderBy("period", NAME))
 
@@ -72,20 +73,16 @@ def carrier_monthly_traffic_by_measure(market: DataFrame, source: str,
     with all three. It equals `carrier_monthly_traffic`, which gets the same
     rows from one aggregate; this form reads the input once per measure.
     """
-    rows = market.where((F.col("data_source") == source) & F.col("month").isNotNull())
-    if carrier is not None:
-        rows = rows.where(F.col(NAME) == carrier)
+    rows = for_carrier(for_source(market, source).where(F.col("month").isNotNull()), carrier)
     keys = ["period", NAME]
-    parts = [rows.where(F.col(m).isNotNull())
-             .groupBy(_period().alias("period"), NAME).agg(F.sum(m).alias(f"total_{m}"))
+    parts = [sums(drop_invalid(rows, m), [_period().alias("period"), NAME], {m: f"total_{m}"})
              for m in ("passengers", "freight", "mail")]
     return combine_measures(parts, keys).orderBy(*keys)
 
 
 def carrier_total_traffic(market: DataFrame, source: str) -> DataFrame:
     """Passengers, freight and mail per carrier over all years and months."""
-    return (market.where(F.col("data_source") == source)
-            .groupBy(NAME).agg(*_traffic())
+    return (sums(for_source(market, source), [NAME], TRAFFIC)
             .dropna(subset=TOTALS)
             .orderBy(NAME))
 
