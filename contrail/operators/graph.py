@@ -77,52 +77,49 @@ def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str =
     With probability `damping` the walk follows an out-edge chosen in
     proportion to its weight; otherwise, and always from a node without
     out-edges, it jumps to a node of the group chosen uniformly. Scores of a
-    group sum to 1. Power iteration runs until the largest score change over
-    one iteration, measured every `check_every` iterations, is below
-    `tolerance`.
+    group sum to 1.
+
+    Because nodes without out-edges jump with the same uniform distribution as
+    the random restarts, the stationary vector is the solution y of
+    y = damping * P'^T y + 1/N (P' the transition matrix with those nodes'
+    rows left empty), scaled to sum 1 per group. Iterating that system needs
+    no group-wide sum per step: each step is one join with the transitions
+    and one aggregate per node. Iteration stops when the largest change of y
+    over one step, measured every `check_every` steps, is below `tolerance`.
     """
     e = (edges.groupBy(F.col(group).alias("g"), F.col(src).alias("src"), F.col(dst).alias("dst"))
          .agg(F.sum(weight).alias("w")))
     out_weight = e.groupBy("g", "src").agg(F.sum("w").alias("_out"))
     transitions = _checkpoint(
         e.join(out_weight, ["g", "src"])
-        .select("g", F.col("src").alias("node"), "dst", (F.col("w") / F.col("_out")).alias("p")))
+        .select("g", F.col("src").alias("node"), "dst",
+                (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")))
     nodes = (e.select("g", F.col("src").alias("node"))
              .unionByName(e.select("g", F.col("dst").alias("node"))).distinct())
     counts = nodes.groupBy("g").agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    has_out = out_weight.select("g", F.col("src").alias("node"), F.lit(False).alias("_dangling"))
-    ranks = _checkpoint(
-        nodes.join(counts, "g").join(has_out, ["g", "node"], "left")
-        .select("g", "node", "_n", F.coalesce("_dangling", F.lit(True)).alias("_dangling"),
-                (1.0 / F.col("_n")).alias("score")))
-    per_group = Window.partitionBy("g")
+    y = _checkpoint(nodes.join(counts, "g").select("g", "node", "_n",
+                                                   (1.0 / F.col("_n")).alias("y")))
     for i in range(1, max_iterations + 1):
-        leaked = F.sum(F.when(F.col("_dangling"), F.col("score")).otherwise(0.0)).over(per_group)
-        sent = (ranks.withColumn("_leak", leaked)
-                .join(transitions, ["g", "node"], "left"))
+        sent = y.join(transitions, ["g", "node"], "left")
         messages = F.array(
             F.struct(F.col("node").alias("to"), F.lit(0.0).alias("amount"),
-                     F.lit(True).alias("own")),
+                     F.col("y").alias("old")),
             F.when(F.col("dst").isNotNull(),
-                   F.struct(F.col("dst").alias("to"), (F.col("score") * F.col("p")).alias("amount"),
-                            F.lit(False).alias("own"))))
-        received = (sent.select("g", "_n", "_leak", "_dangling", "score",
-                                F.inline(F.filter(messages, lambda m: m.isNotNull())))
+                   F.struct(F.col("dst").alias("to"), (F.col("y") * F.col("p")).alias("amount"),
+                            F.lit(None).cast("double").alias("old"))))
+        received = (sent.select("g", "_n", F.inline(F.filter(messages, lambda m: m.isNotNull())))
                     .groupBy("g", F.col("to").alias("node"))
                     .agg(F.sum("amount").alias("_in"), F.max("_n").alias("_n"),
-                         F.max("_leak").alias("_leak"),
-                         F.max(F.when(F.col("own"), F.col("_dangling"))).alias("_dangling"),
-                         F.max(F.when(F.col("own"), F.col("score"))).alias("_old")))
-        ranks = received.select(
-            "g", "node", "_n", "_dangling", "_old",
-            ((1.0 - damping) / F.col("_n")
-             + damping * (F.col("_in") + F.col("_leak") / F.col("_n"))).alias("score"))
+                         F.max("old").alias("_old")))
+        y = received.select("g", "node", "_n", "_old",
+                            (1.0 / F.col("_n") + F.col("_in")).alias("y"))
         if i % check_every == 0 or i == max_iterations:
-            ranks = _checkpoint(ranks)
-            change = ranks.agg(F.max(F.abs(F.col("score") - F.col("_old")))).first()[0]
-            ranks = ranks.drop("_old")
+            y = _checkpoint(y)
+            change = y.agg(F.max(F.abs(F.col("y") - F.col("_old")))).first()[0]
+            y = y.drop("_old")
             if change is None or change < tolerance:
                 break
         else:
-            ranks = ranks.drop("_old")
-    return ranks.select(F.col("g").alias(group), "node", "score")
+            y = y.drop("_old")
+    total = F.sum("y").over(Window.partitionBy("g"))
+    return y.select(F.col("g").alias(group), "node", (F.col("y") / total).alias("score"))
