@@ -56,3 +56,7 @@ def approx_monthly_passengers_from_sample(spark: SparkSession, extract_dir: str)
 
 def carrier_concentration_by_year(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.carrier_concentration_by_year(_market(spark, extract_dir))
+
+
+def international_passengers_by_country_year(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.international_passengers_by_country_year(_market(spark, extract_dir))

@@ -76,3 +76,11 @@ def approx_daily_delay_quantiles(spark: SparkSession, extract_dir: str) -> DataF
 
 def delays_by_carrier(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.delays_by_carrier(_flights(spark, extract_dir))
+
+
+def cancellations_by_origin_airport(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.cancellations_by_origin_airport(_flights(spark, extract_dir))
+
+
+def delays_by_day_of_week(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.delays_by_day_of_week(_flights(spark, extract_dir))

@@ -116,6 +116,33 @@ def carrier_activity_span(market: DataFrame) -> DataFrame:
             .orderBy("data_source", NAME))
 
 
+US_COUNTRY = "US"
+
+
+def international_passengers_by_country_year(market: DataFrame) -> DataFrame:
+    """Passengers to and from each foreign country per year, with its share of the year.
+
+    International rows (sources IU and IF) with a valid passengers value are
+    attributed to the end of the route outside the United States; a row with
+    both ends abroad or none counts for neither. The share is of the year's
+    attributed international passengers.
+    """
+    foreign = (F.when(F.col("origin_country") != US_COUNTRY, F.col("origin_country_name"))
+               .when(F.col("dest_country") != US_COUNTRY, F.col("dest_country_name")))
+    both_abroad = (F.col("origin_country") != US_COUNTRY) & (F.col("dest_country") != US_COUNTRY)
+    rows = market.where(F.col("data_source").isin("IU", "IF") & F.col("year").isNotNull()
+                        & F.col("passengers").isNotNull()
+                        & ~F.coalesce(both_abroad, F.lit(False)))
+    per_country = (rows.withColumn("country", foreign).where(F.col("country").isNotNull())
+                   .groupBy("country", "year").agg(F.sum("passengers").alias("passengers")))
+    year_total = F.sum("passengers").over(Window.partitionBy("year"))
+    return (per_country.withColumn("_total", year_total)
+            .select("country", "year", "passengers",
+                    F.when(F.col("_total") != 0, F.col("passengers") / F.col("_total"))
+                    .alias("share"))
+            .orderBy("year", F.desc("passengers"), "country"))
+
+
 def freight_mail_by_region_year(market: DataFrame) -> DataFrame:
     """Freight and mail per region and year, with the region's share of freight."""
     per_region = (market.where(F.col("year").isNotNull())
@@ -287,6 +314,18 @@ SELECT data_source, year, COUNT(*) FILTER (WHERE p > 0) AS carriers, SUM(share *
        MAX(share) AS top_share
 FROM s GROUP BY 1, 2 ORDER BY 1, 2"""
 
+INTERNATIONAL_PASSENGERS_BY_COUNTRY_YEAR_SQL = f"""
+WITH r AS (SELECT CASE WHEN origin_country <> 'US' THEN origin_country_name
+                       WHEN dest_country <> 'US' THEN dest_country_name END AS country,
+                  {q.integer('year')} AS year, {q.num('passengers')} AS passengers
+           FROM t100_market
+           WHERE data_source IN ('IU', 'IF') AND passengers IS DISTINCT FROM 'PASSENGERS'
+             AND NOT COALESCE(origin_country <> 'US' AND dest_country <> 'US', false)),
+     c AS (SELECT country, year, SUM(passengers) AS passengers FROM r
+           WHERE country IS NOT NULL AND year IS NOT NULL AND passengers IS NOT NULL GROUP BY 1, 2),
+     t AS (SELECT *, SUM(passengers) OVER (PARTITION BY year) AS total FROM c)
+SELECT country, year, passengers, CASE WHEN total <> 0 THEN passengers / total END AS share FROM t"""
+
 CARGO_CARRIERS_BY_YEAR_SQL = f"""
 SELECT unique_carrier_name, year, freight, mail FROM (
   SELECT unique_carrier_name, year, SUM(passengers) AS p, SUM(freight) AS freight, SUM(mail) AS mail

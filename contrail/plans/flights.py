@@ -167,6 +167,25 @@ def delays_by_carrier(flights: DataFrame) -> DataFrame:
             .orderBy("unique_carrier"))
 
 
+def cancellations_by_origin_airport(flights: DataFrame) -> DataFrame:
+    """Rows, valid flags, cancellations and cancellation rate per origin airport code."""
+    return (flights.groupBy("origin")
+            .agg(F.count(F.lit(1)).alias("rows"), _valid_flags().alias("flights"),
+                 _cancellations().alias("cancellations"), _rate().alias("cancellation_rate"))
+            .orderBy("origin"))
+
+
+def delays_by_day_of_week(flights: DataFrame) -> DataFrame:
+    """Cancellation rate and mean delays per weekday (1 = Sunday ... 7 = Saturday)."""
+    both = _both_delays()
+    return (flights.groupBy(F.dayofweek("fl_date").alias("day_of_week"))
+            .agg(F.count(F.lit(1)).alias("rows"), _rate().alias("cancellation_rate"),
+                 F.count(F.when(both, 1)).alias("flights_with_delays"),
+                 F.avg(F.when(both, F.col("dep_delay"))).alias("avg_dep_delay"),
+                 F.avg(F.when(both, F.col("arr_delay"))).alias("avg_arr_delay"))
+            .orderBy("day_of_week"))
+
+
 def monthly_flight_summary(flights: DataFrame) -> DataFrame:
     """Per calendar month of the flight date (late rows count in their own month)."""
     both = _both_delays()
@@ -350,6 +369,19 @@ FROM (SELECT unique_carrier, {q.num('dep_delay')} AS dep, {q.num('arr_delay')} A
              {q.num('cancelled')} AS c FROM flight_records)
 GROUP BY 1 ORDER BY 1"""
 
+CANCELLATIONS_BY_ORIGIN_AIRPORT_SQL = f"""
+SELECT origin, COUNT(*) AS rows, COUNT(c) AS flights,
+       CAST(SUM({q.trunc_long('c')}) AS BIGINT) AS cancellations, AVG(c) AS cancellation_rate
+FROM (SELECT origin, {q.num('cancelled')} AS c FROM flight_records) GROUP BY 1 ORDER BY 1"""
+
+DELAYS_BY_DAY_OF_WEEK_SQL = f"""
+SELECT CAST(dayofweek(fl_date) + 1 AS INTEGER) AS day_of_week, COUNT(*) AS rows,
+       AVG(c) AS cancellation_rate,
+       COUNT(*) FILTER (WHERE dep IS NOT NULL AND arr IS NOT NULL) AS flights_with_delays,
+       AVG(CASE WHEN dep IS NOT NULL AND arr IS NOT NULL THEN dep END) AS avg_dep_delay,
+       AVG(CASE WHEN dep IS NOT NULL AND arr IS NOT NULL THEN arr END) AS avg_arr_delay
+FROM ({_TYPED}) GROUP BY 1 ORDER BY 1"""
+
 MONTHLY_FLIGHT_SUMMARY_SQL = f"""
 SELECT strftime(fl_date, '%Y-%m') AS month, COUNT(*) AS rows,
        CAST(SUM({q.trunc_long('c')}) AS BIGINT) AS cancellations, AVG(c) AS cancellation_rate,
