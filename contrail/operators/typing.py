@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions.values import to_cents, to_int, to_month, to_number, to_quarter
+from contrail.functions.values import cents_sql, int_sql, month_sql, number_sql, quarter_sql
 from contrail.sources.layouts import (
     INCOME_HEADER_NET_INCOME,
     MARKET_FIELDS,
@@ -21,16 +21,17 @@ MEASURES = ["passengers", "freight", "mail", "distance"]
 FLIGHT_VALUES = ["dep_delay", "arr_delay", "cancelled"]
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def typed_flights(raw: DataFrame) -> DataFrame:
     """Flight records with delays and the cancelled flag as doubles."""
-    return raw.select(
-        F.col("airline_id").cast("bigint").alias("airline_id"),
-        F.col("fl_date").cast("date").alias("fl_date"),
-        "unique_carrier", "origin", "state", "dest",
-        F.col("flight_num").cast("int").alias("flight_num"),
-        *[to_number(c).alias(c) for c in FLIGHT_VALUES],
-        "source_file", "loaded_at",
-    )
+    return raw.selectExpr(
+        "CAST(airline_id AS BIGINT) AS airline_id", "CAST(fl_date AS DATE) AS fl_date",
+        "unique_carrier", "origin", "state", "dest", "CAST(flight_num AS INT) AS flight_num",
+        *[f"{number_sql(c)} AS {c}" for c in FLIGHT_VALUES],
+        "source_file", "loaded_at")
 
 
 def is_market_header(passengers_text) -> F.Column:
@@ -38,36 +39,35 @@ def is_market_header(passengers_text) -> F.Column:
     return F.coalesce(passengers_text == F.lit(MARKET_HEADER_PASSENGERS), F.lit(False))
 
 
+_NOT_MARKET_HEADER = f"NOT coalesce(passengers = '{MARKET_HEADER_PASSENGERS}', false)"
+_MARKET_TYPED = MEASURES + ["airline_id", "unique_carrier_name", "region", "year", "quarter",
+                            "month", "data_source"]
+
+
 def typed_market(raw: DataFrame) -> DataFrame:
     """Market rows without header lines, measures and date parts typed.
 
     The reported columns come first; the other text fields of the layout
     follow unchanged, then `loaded_at` when the input has it.
     """
-    rest = [c for c in MARKET_FIELDS
-            if c not in MEASURES + ["airline_id", "unique_carrier_name", "region",
-                                    "year", "quarter", "month", "data_source"]]
+    rest = [_q(c) for c in MARKET_FIELDS if c not in _MARKET_TYPED]
     tail = ["loaded_at"] if "loaded_at" in raw.columns else []
     lead = ["line_id"] if "line_id" in raw.columns else []
-    return (raw.where(~is_market_header(F.col("passengers")))
-            .select(
+    return (raw.where(_NOT_MARKET_HEADER)
+            .selectExpr(
                 *lead,
-                *[to_number(c).alias(c) for c in MEASURES],
-                to_int("airline_id").cast("bigint").alias("airline_id"),
+                *[f"{number_sql(c)} AS {c}" for c in MEASURES],
+                f"CAST({int_sql('airline_id')} AS BIGINT) AS airline_id",
                 "unique_carrier_name", "region",
-                to_int("year").alias("year"),
-                to_quarter("quarter").alias("quarter"),
-                to_month("month").alias("month"),
+                f"{int_sql('year')} AS year",
+                f"{quarter_sql('quarter')} AS quarter",
+                f"{month_sql('month')} AS month",
                 "data_source", "source_file", *rest, *tail))
 
 
 def typed_income(raw: DataFrame) -> DataFrame:
     """Income filings without header rows, amount as decimal(18,2)."""
-    header = F.coalesce(F.col("net_income") == F.lit(INCOME_HEADER_NET_INCOME), F.lit(False))
-    return raw.where(~header).select(
-        to_cents("net_income").alias("net_income"),
-        "unique_carrier_name",
-        to_int("year").alias("year"),
-        to_quarter("quarter").alias("quarter"),
-        "source_file",
-    )
+    return (raw.where(f"NOT coalesce(net_income = '{INCOME_HEADER_NET_INCOME}', false)")
+            .selectExpr(f"{cents_sql('net_income')} AS net_income", "unique_carrier_name",
+                        f"{int_sql('year')} AS year", f"{quarter_sql('quarter')} AS quarter",
+                        "source_file"))

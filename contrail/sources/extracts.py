@@ -12,15 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.sources.layouts import (
+    FLIGHT_RECORD_DDL,
+    INCOME_RECORD_DDL,
+    MARKET_LINES_DDL,
+    MARKET_RECORD_DDL,
+)
+
 FLIGHTS = "flight_records"
 MARKET = "t100_market"
 INCOME = "p12_income"
 MARKET_LINES = "market_lines"
 
+# The extract tables' layouts; reading with them skips schema inference.
+SCHEMAS = {
+    FLIGHTS: FLIGHT_RECORD_DDL,
+    MARKET: MARKET_RECORD_DDL,
+    INCOME: INCOME_RECORD_DDL,
+    MARKET_LINES: MARKET_LINES_DDL,
+}
+
 
 def read_extract(spark: SparkSession, extract_dir: str, name: str) -> DataFrame:
-    """Read one raw table of an extract folder."""
-    return spark.read.parquet(f"{extract_dir.rstrip('/')}/{name}.parquet")
+    """Read one raw table of an extract folder, with its known layout."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{extract_dir.rstrip('/')}/{name}.parquet")
 
 
 def flight_records(spark: SparkSession, extract_dir: str) -> DataFrame:

@@ -56,3 +56,4 @@ FLIGHT_RECORD_DDL = (
     "source_file STRING, loaded_at TIMESTAMP_NTZ")
 MARKET_RECORD_DDL = text_ddl(MARKET_FIELDS + ["source_file"]) + ", `loaded_at` TIMESTAMP_NTZ"
 INCOME_RECORD_DDL = text_ddl(INCOME_FIELDS + ["source_file"])
+MARKET_LINES_DDL = "line_id BIGINT, source_file STRING, line STRING"
