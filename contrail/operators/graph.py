@@ -19,6 +19,21 @@ from pyspark.sql.window import Window
 from contrail.session import ensure_checkpoint_dir
 
 
+# Messages of one propagation step, as SQL text: every node keeps its own label
+# (the `old` field) and offers it to each neighbour.
+_LABEL_MESSAGES = """inline(filter(array(
+    named_struct('to', node, 'label', label, 'old', label),
+    CASE WHEN b IS NOT NULL THEN named_struct('to', b, 'label', label, 'old', CAST(NULL AS STRING)) END),
+  m -> m IS NOT NULL))"""
+
+# Messages of one power-iteration step: every node keeps its place (amount 0,
+# carrying its current value as `old`) and sends y * p along each out-edge.
+_RANK_MESSAGES = """inline(filter(array(
+    named_struct('to', node, 'amount', 0.0D, 'old', y),
+    CASE WHEN dst IS NOT NULL THEN named_struct('to', dst, 'amount', y * p, 'old', CAST(NULL AS DOUBLE)) END),
+  m -> m IS NOT NULL))"""
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -43,21 +58,13 @@ def connected_components(edges: DataFrame, group: str, src: str = "src",
                          .distinct().withColumn("label", F.col("node")))
     for i in range(1, max_iterations + 1):
         sent = labels.join(adjacency.withColumnRenamed("a", "node"), ["g", "node"], "left")
-        messages = F.array(
-            F.struct(F.col("node").alias("to"), F.col("label").alias("label"),
-                     F.lit(True).alias("own")),
-            F.when(F.col("b").isNotNull(),
-                   F.struct(F.col("b").alias("to"), F.col("label").alias("label"),
-                            F.lit(False).alias("own"))))
-        received = (sent.select("g", F.inline(F.filter(messages, lambda m: m.isNotNull())))
-                    .groupBy("g", F.col("to").alias("node"))
-                    .agg(F.min("label").alias("label"),
-                         F.max(F.when(F.col("own"), F.col("label"))).alias("_old")))
-        labels = received.select("g", "node", "label", (F.col("label") < F.col("_old"))
-                                 .alias("_moved"))
+        labels = (sent.selectExpr("g", _LABEL_MESSAGES)
+                  .groupBy("g", "to")
+                  .agg(F.expr("min(label) AS label"), F.expr("max(old) AS _old"))
+                  .selectExpr("g", "to AS node", "label", "label < _old AS _moved"))
         if i % check_every == 0 or i == max_iterations:
             labels = _checkpoint(labels)
-            moved = labels.where(F.col("_moved")).limit(1).count()
+            moved = labels.where("_moved").limit(1).count()
             labels = labels.drop("_moved")
             if moved == 0:
                 break
@@ -101,21 +108,13 @@ def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str =
                                                    (1.0 / F.col("_n")).alias("y")))
     for i in range(1, max_iterations + 1):
         sent = y.join(transitions, ["g", "node"], "left")
-        messages = F.array(
-            F.struct(F.col("node").alias("to"), F.lit(0.0).alias("amount"),
-                     F.col("y").alias("old")),
-            F.when(F.col("dst").isNotNull(),
-                   F.struct(F.col("dst").alias("to"), (F.col("y") * F.col("p")).alias("amount"),
-                            F.lit(None).cast("double").alias("old"))))
-        received = (sent.select("g", "_n", F.inline(F.filter(messages, lambda m: m.isNotNull())))
-                    .groupBy("g", F.col("to").alias("node"))
-                    .agg(F.sum("amount").alias("_in"), F.max("_n").alias("_n"),
-                         F.max("old").alias("_old")))
-        y = received.select("g", "node", "_n", "_old",
-                            (1.0 / F.col("_n") + F.col("_in")).alias("y"))
+        y = (sent.selectExpr("g", "_n", _RANK_MESSAGES)
+             .groupBy("g", "to")
+             .agg(F.expr("sum(amount) AS _in"), F.expr("max(_n) AS _n"), F.expr("max(old) AS _old"))
+             .selectExpr("g", "to AS node", "_n", "_old", "1.0D / _n + _in AS y"))
         if i % check_every == 0 or i == max_iterations:
             y = _checkpoint(y)
-            change = y.agg(F.max(F.abs(F.col("y") - F.col("_old")))).first()[0]
+            change = y.agg(F.expr("max(abs(y - _old))")).first()[0]
             y = y.drop("_old")
             if change is None or change < tolerance:
                 break
