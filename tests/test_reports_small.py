@@ -276,3 +276,31 @@ def test_measure_join_equals_single_aggregate(mk):
 def test_union_all_keeps_repeats(spark, mk):
     from contrail.operators.combine import union_all
     assert union_all([mk, mk, mk]).count() == 3 * mk.count()
+
+
+def test_rollup_and_report_laws_hold_on_clean_traffic(spark):
+    # whole-number, fully valid measures: the truncated roll-up equals the report,
+    # and monthly rows add up to the all-years totals
+    clean = [dict(r, passengers=str(int(float(r["passengers"]))) + ".00")
+             for r in MARKET_ROWS if r["freight"] != "bad" and r["mail"] is not None
+             and r["month"] is not None]
+    mk = typed_market(market_df(spark, clean))
+    totals = {r["data_source"]: r for r in traffic.reconcile_source_passenger_totals(mk).collect()}
+    assert totals["DU"]["holds"] and totals["IU"]["holds"]
+    assert totals["DU"]["rollup_passengers"] == 13
+    assert all(r["holds"] for r in traffic.reconcile_carrier_monthly_totals(mk).collect())
+
+
+def test_fractions_break_the_rollup_law(mk):
+    du = [r for r in traffic.reconcile_source_passenger_totals(mk).collect() if r[0] == "DU"][0]
+    # roll-up 10 + 5 + 7 + 3 = 25; the report keeps 16.5 + 3.0 (Birch has no valid mail)
+    assert du["holds"] is False and du["difference"] == pytest.approx(19.5 - 25)
+
+
+def test_results_do_not_depend_on_partitioning(fl_odd, mk, inc):
+    for report, df in ((flights.flight_reports_one_scan, fl_odd),
+                       (traffic.carrier_traffic_reports_one_scan, mk),
+                       (income.net_income_reports_one_scan, inc)):
+        one = as_set(report(df.coalesce(1)).collect())
+        many = as_set(report(df.repartition(7)).collect())
+        assert one == many
