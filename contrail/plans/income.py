@@ -145,7 +145,9 @@ def repeated_income_filings(raw_income: DataFrame) -> DataFrame:
 
     Identical copies collapse in a first aggregate on all five columns (which
     pre-aggregates map-side), so a quarter filed thousands of times costs one
-    row per distinct filing in the second aggregate.
+    row per distinct filing in the second aggregate. The set of source files
+    per carrier-quarter is bounded by the number of filing files (the main
+    schedule plus one amendment file per year).
     """
     copies = (_not_header(raw_income)
               .groupBy(NAME, "year", "quarter", "net_income", "source_file")
