@@ -89,3 +89,13 @@ def test_traffic_stream_rewrites_its_report(spark, tmp_path):
     lines = open(files[0], encoding="utf-8").read().splitlines()
     assert lines == ["DATE,UNIQUE_CARRIER_NAME,TOTAL_PASSENGERS,TOTAL_FREIGHT,TOTAL_MAIL",
                      "1990-01,\"Acme Air, LLC\",16.5,100.0,3.0", "1990-10,,3.0,30.0,3.0"]
+
+
+def test_stream_runner_catches_up(spark, tmp_path):
+    from contrail.streaming import run
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(income_df(spark, [("1.25", "A", "1990", "2")]), landing, "x")
+    run.main(["net_income_by_quarter", "--landing", f"{landing}/*", "--output", out])
+    assert [tuple(r) for r in income.net_income_by_quarter_result(spark, out).collect()] == [
+        ("1990-2", 1.25)]
