@@ -199,11 +199,14 @@ def carrier_concentration_by_year(market: DataFrame) -> DataFrame:
             .orderBy("data_source", "year"))
 
 
-def approx_distinct_routes_by_carrier_month(market: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_routes_by_carrier_month(market: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct directed routes per carrier and month (HyperLogLog++).
 
     The sketch merges map-side, so a carrier with a huge share of rows sends
-    one small register array per partition through the shuffle.
+    one small register array per partition through the shuffle. rsd 0.02
+    keeps 4096 registers (3 KB) per group; route counts per carrier and month
+    are bounded by the fixed airport set and stay in the sketch's linear-counting
+    range, where estimates are within a route or two of exact.
     """
     rows = market.where(_dom_or_intl() & F.col("year").isNotNull() & F.col("month").isNotNull()
                         & F.col(NAME).isNotNull() & F.col("origin").isNotNull()
