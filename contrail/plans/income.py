@@ -156,7 +156,7 @@ def repeated_income_filings(raw_income: DataFrame) -> DataFrame:
     return (copies.groupBy(NAME, "year", "quarter")
             .agg(F.sum("_n").alias("filings"),
                  (F.sum("_n") - F.count(F.lit(1))).alias("identical_copies"),
-                 F.size(F.collect_set("source_file")).alias("files"),
+                 F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
                  F.sum(amount * F.col("_n")).cast("decimal(28,2)").alias("net_income"))
             .where(F.col("filings") >= 2)
             .orderBy(NAME, "year", "quarter"))
