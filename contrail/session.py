@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,11 +71,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique path under the shared folder for one run's intermediate data."""
-    return f"{shared_dir(spark)}/contrail-{purpose}-{uuid.uuid4().hex}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make `DataFrame.checkpoint()` write to the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
