@@ -24,6 +24,8 @@ de-duplication jobs write Parquet tables.
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,18 @@ LOADS = ["load_flight_records", "load_market_table", "load_income_filings",
          "market_lines_to_table"]
 TABLES = ["market_rejected_rows", "income_rejected_rows", "dedupe_market_rows"]
 REPORTS = HEADERLESS + TUPLES + MONTHLY + TOTALS + list(INCOME) + ONE_SCAN + LOADS + TABLES
+JOB_MODULES = ["flights", "traffic", "rollups", "income", "analysis", "network", "models"]
+
+
+def other_jobs() -> dict:
+    """Every other job of `contrail.jobs`, runnable from an extract folder."""
+    found = {}
+    for module in JOB_MODULES:
+        jobs = importlib.import_module(f"contrail.jobs.{module}")
+        for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+            if not name.startswith("_") and fn.__module__ == jobs.__name__ and name not in REPORTS:
+                found[name] = fn
+    return found
 
 
 def _flights(spark: SparkSession, args) -> DataFrame:
@@ -148,6 +162,11 @@ def run(spark: SparkSession, args) -> None:
         sinks.write_table(traffic.dedupe_market_rows(_raw_market(spark, args)), out)
     elif name == "income_rejected_rows":
         sinks.write_table(income.income_rejected_rows(_raw_income(spark, args)), out)
+    elif name in other_jobs():
+        if not args.extract:
+            raise SystemExit(f"{name} reads an extract folder: pass --extract")
+        other_jobs()[name](spark, args.extract).write.mode("overwrite") \
+            .option("header", True).options(quote='"', escape='"').csv(out)
     else:
         raise SystemExit(f"unknown report {name}")
 
@@ -166,7 +185,7 @@ def _once(df: DataFrame) -> DataFrame:
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="contrail", description=__doc__.split("\n\n")[0])
-    p.add_argument("report", choices=REPORTS)
+    p.add_argument("report", choices=REPORTS + sorted(other_jobs()))
     p.add_argument("--output", required=True)
     p.add_argument("--flights")
     p.add_argument("--market", nargs="+")
