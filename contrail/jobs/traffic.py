@@ -78,7 +78,8 @@ def market_file_year_mismatch(spark: SparkSession, extract_dir: str) -> DataFram
 
 def read_market_years(spark: SparkSession, extract_dir: str, start: int = 1995,
                       stop: int = 2005) -> DataFrame:
-    return plans.select_market_years(market_records(spark, extract_dir), start, stop)
+    rows = plans.select_market_years(market_records(spark, extract_dir), start, stop)
+    return plans.columns_first(rows, plans.YEAR_FILES_LEAD)
 
 
 def reconcile_source_passenger_totals(spark: SparkSession, extract_dir: str) -> DataFrame:

@@ -194,9 +194,22 @@ def market_load_quality_by_file(raw_market: DataFrame) -> DataFrame:
     return audit_by(raw_market, "source_file", metrics).orderBy("source_file")
 
 
+def columns_first(df: DataFrame, lead: list[str]) -> DataFrame:
+    """All columns of `df`, with `lead` moved to the front in the given order."""
+    return df.select(*lead, *[c for c in df.columns if c not in lead])
+
+
+# Provenance first, then the fields a reviewer of duplicates looks at.
+DEDUPE_LEAD = ["source_file", "loaded_at", "passengers", "unique_carrier_name", "year", "month",
+               "data_source", "origin", "dest"]
+# File name next to the YEAR column, so the two can be compared at a glance.
+YEAR_FILES_LEAD = ["source_file", "year", "passengers", "unique_carrier_name", "month",
+                   "data_source"]
+
+
 def dedupe_market_rows(raw_market: DataFrame) -> DataFrame:
     """One copy of each exactly repeated row, comparing every column."""
-    return raw_market.distinct()
+    return columns_first(raw_market.distinct(), DEDUPE_LEAD)
 
 
 def market_file_year_mismatch(raw_market: DataFrame) -> DataFrame:
@@ -401,7 +414,14 @@ SELECT source_file, COUNT(*) AS rows,
   CAST(SUM(1.0 - 1.0 / copies) AS BIGINT) AS repeated_rows
 FROM r GROUP BY source_file ORDER BY source_file"""
 
-DEDUPE_MARKET_ROWS_SQL = "SELECT DISTINCT * FROM t100_market"
+_ALL_RAW_COLUMNS = MARKET_FIELDS + ["source_file", "loaded_at"]
+
+
+def _lead_sql(lead: list[str]) -> str:
+    return ", ".join(lead + [f'"{c}"' for c in _ALL_RAW_COLUMNS if c not in lead])
+
+
+DEDUPE_MARKET_ROWS_SQL = f"SELECT DISTINCT {_lead_sql(DEDUPE_LEAD)} FROM t100_market"
 
 MARKET_FILE_YEAR_MISMATCH_SQL = f"""
 SELECT source_file, year, COUNT(*) AS rows, SUM({q.num('passengers')}) AS passengers
@@ -411,7 +431,7 @@ GROUP BY 1, 2 ORDER BY 1, 2"""
 
 def read_market_years_sql(start: int, stop: int) -> str:
     names = ", ".join(f"'{n}'" for n in yearly_file_names(start, stop))
-    return f"SELECT * FROM t100_market WHERE source_file IN ({names})"
+    return f"SELECT {_lead_sql(YEAR_FILES_LEAD)} FROM t100_market WHERE source_file IN ({names})"
 
 
 READ_MARKET_YEARS_SQL = read_market_years_sql(1995, 2005)
