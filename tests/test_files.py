@@ -132,3 +132,29 @@ def test_typed_table_prunes_years_and_gives_same_reports(spark, data_root, tmp_p
         some_years.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(year" in buf.getvalue()
     assert some_years.select("year").distinct().count() == 5
+
+
+def test_market_reader_short_rows_and_out_of_range_files(spark, tmp_path):
+    folder = tmp_path / "years"
+    # made-up lines: a short row, a NaN measure, month 13, and a file outside the range
+    short = "5.00,1.00"
+    _write(str(folder / "t100_market_1990.csv"), [
+        market_line(True, passengers="2.00", freight="1.00", mail="1.00", unique_carrier_name="A",
+                    year="1990", month="1", data_source="DU"),
+        market_line(False, passengers="NaN", freight="3.00", mail="1.00", unique_carrier_name="A",
+                    year="1990", month="1", data_source="DU"),
+        market_line(True, passengers="7.00", freight="1.00", mail="1.00", unique_carrier_name="A",
+                    year="1990", month="13", data_source="DU"),
+        short,
+    ])
+    _write(str(folder / "t100_market_1989.csv"), [
+        market_line(True, passengers="100.00", freight="1.00", mail="1.00", unique_carrier_name="A",
+                    year="1989", month="1", data_source="DU")])
+    raw = csv_files.read_market_year_files(spark, str(folder), 1990, 1991)
+    assert raw.count() == 4
+    short_row = raw.where("freight = '1.00' AND passengers = '5.00'").first()
+    assert short_row["mail"] is None and short_row["data_source"] is None
+    market = typed_market(raw)
+    assert as_list(traffic.domestic_monthly_traffic(market).collect()) == [
+        ("1990-01", "A", 2.0, 4.0, 2.0)]
+    assert as_list(traffic.domestic_total_traffic(market).collect()) == [("A", 9.0, 5.0, 3.0)]
