@@ -5,6 +5,9 @@ shuffle keyed by (group, node), so no graph, group or vertex set is ever
 collected to the driver or to one task. Each iteration reads the previous
 state exactly once (every node also sends a message to itself, which carries
 it through the aggregate), so the plan grows linearly between checkpoints.
+The fixed side of each step (adjacency or transitions) is checkpointed
+hash-partitioned on (group, node) with that partitioning on record, so each
+step shuffles only the messages, never the edges.
 Lineage is cut with reliable checkpoints in the session's shared folder
 (`spark.checkpoint.dir`), so a lost executor recomputes at most the
 iterations since the last checkpoint.
@@ -39,6 +42,71 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _checkpoint_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Checkpoint `df` hash-partitioned on `keys`, with that partitioning on record.
+
+    A checkpoint records the partitioning of a static plan only, so this one
+    write runs with adaptive execution off (the previous setting is restored
+    afterwards) and with the session's shuffle partition count. Each step's
+    join then lines up with its message aggregate without another exchange.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _checkpoint(df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                          *keys))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def adjacency_table(links: DataFrame) -> DataFrame:
+    """(g, a, b) for both directions of each (g, a, b) link, self-links left out.
+
+    Checkpointed hash-partitioned on (g, a), the key every step joins on.
+    """
+    return _checkpoint_by(
+        links.unionByName(links.select("g", F.col("b").alias("a"), F.col("a").alias("b")))
+        .where(F.col("a") != F.col("b")).distinct(), "g", "a")
+
+
+def transition_table(weighted: DataFrame, damping: float) -> DataFrame:
+    """(g, node, dst, p) from one (g, src, dst, w) row per edge, p = damping * w / out-weight.
+
+    Checkpointed hash-partitioned on (g, node), the key every step joins on.
+    """
+    out_weight = weighted.groupBy("g", "src").agg(F.sum("w").alias("_out"))
+    return _checkpoint_by(
+        weighted.join(out_weight, ["g", "src"])
+        .select("g", F.col("src").alias("node"), "dst",
+                (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")),
+        "g", "node")
+
+
+def label_step(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """One propagation step: (g, node, label, _moved) from (g, node, label).
+
+    `adjacency` holds (g, a, b) for both directions of every link.
+    """
+    sent = labels.join(adjacency.withColumnRenamed("a", "node"), ["g", "node"], "left")
+    return (sent.selectExpr("g", _LABEL_MESSAGES)
+            .groupBy("g", "to")
+            .agg(F.expr("min(label) AS label"), F.expr("max(old) AS _old"))
+            .selectExpr("g", "to AS node", "label", "label < _old AS _moved"))
+
+
+def rank_step(y: DataFrame, transitions: DataFrame) -> DataFrame:
+    """One power-iteration step: (g, node, _n, _old, y) from (g, node, _n, y).
+
+    `transitions` holds (g, node, dst, p) with p = damping * w / out-weight.
+    """
+    sent = y.join(transitions, ["g", "node"], "left")
+    return (sent.selectExpr("g", "_n", _RANK_MESSAGES)
+            .groupBy("g", "to")
+            .agg(F.expr("sum(amount) AS _in"), F.expr("max(_n) AS _n"), F.expr("max(old) AS _old"))
+            .selectExpr("g", "to AS node", "_n", "_old", "1.0D / _n + _in AS y"))
+
+
 def connected_components(edges: DataFrame, group: str, src: str = "src",
                          dst: str = "dst", max_iterations: int = 500,
                          check_every: int = 4) -> DataFrame:
@@ -50,18 +118,12 @@ def connected_components(edges: DataFrame, group: str, src: str = "src",
     number of iterations is about the largest component diameter.
     """
     links = edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b"))
-    adjacency = _checkpoint(
-        links.unionByName(links.select("g", F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b")).distinct())
+    adjacency = adjacency_table(links)
     labels = _checkpoint(links.select("g", F.col("a").alias("node"))
                          .unionByName(links.select("g", F.col("b").alias("node")))
                          .distinct().withColumn("label", F.col("node")))
     for i in range(1, max_iterations + 1):
-        sent = labels.join(adjacency.withColumnRenamed("a", "node"), ["g", "node"], "left")
-        labels = (sent.selectExpr("g", _LABEL_MESSAGES)
-                  .groupBy("g", "to")
-                  .agg(F.expr("min(label) AS label"), F.expr("max(old) AS _old"))
-                  .selectExpr("g", "to AS node", "label", "label < _old AS _moved"))
+        labels = label_step(labels, adjacency)
         if i % check_every == 0 or i == max_iterations:
             labels = _checkpoint(labels)
             moved = labels.where("_moved").limit(1).count()
@@ -96,22 +158,14 @@ def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str =
     """
     e = (edges.groupBy(F.col(group).alias("g"), F.col(src).alias("src"), F.col(dst).alias("dst"))
          .agg(F.sum(weight).alias("w")))
-    out_weight = e.groupBy("g", "src").agg(F.sum("w").alias("_out"))
-    transitions = _checkpoint(
-        e.join(out_weight, ["g", "src"])
-        .select("g", F.col("src").alias("node"), "dst",
-                (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")))
+    transitions = transition_table(e, damping)
     nodes = (e.select("g", F.col("src").alias("node"))
              .unionByName(e.select("g", F.col("dst").alias("node"))).distinct())
     counts = nodes.groupBy("g").agg(F.count(F.lit(1)).cast("double").alias("_n"))
     y = _checkpoint(nodes.join(counts, "g").select("g", "node", "_n",
                                                    (1.0 / F.col("_n")).alias("y")))
     for i in range(1, max_iterations + 1):
-        sent = y.join(transitions, ["g", "node"], "left")
-        y = (sent.selectExpr("g", "_n", _RANK_MESSAGES)
-             .groupBy("g", "to")
-             .agg(F.expr("sum(amount) AS _in"), F.expr("max(_n) AS _n"), F.expr("max(old) AS _old"))
-             .selectExpr("g", "to AS node", "_n", "_old", "1.0D / _n + _in AS y"))
+        y = rank_step(y, transitions)
         if i % check_every == 0 or i == max_iterations:
             y = _checkpoint(y)
             change = y.agg(F.expr("max(abs(y - _old))")).first()[0]

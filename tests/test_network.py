@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from contrail.jobs import network as jobs
-from contrail.operators.graph import connected_components, weighted_pagerank
+from contrail.operators.graph import (adjacency_table, connected_components, label_step,
+                                      rank_step, transition_table, weighted_pagerank)
 
 
 def _union_find_components(edges):
@@ -93,6 +94,35 @@ def yearly_edges(data_root):
     return by_year
 
 
+def _hash_exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    # Large graphs: neither side of a step's join is broadcast.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_steps_shuffle_only_messages(spark, no_broadcast):
+    links = spark.createDataFrame([(1, "A", "B"), (1, "B", "C"), (2, "X", "Y")],
+                                  "g int, a string, b string")
+    labels = links.selectExpr("g", "a AS node", "a AS label").distinct()
+    once = label_step(labels, adjacency_table(links)).drop("_moved")
+    assert _hash_exchanges(label_step(once, adjacency_table(links))) - _hash_exchanges(once) == 1
+
+    weighted = links.selectExpr("g", "a AS src", "b AS dst", "1.0D AS w")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    transitions = transition_table(weighted, 0.85)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == before
+    y = links.selectExpr("g", "a AS node", "2.0D AS _n", "0.5D AS y").distinct()
+    once = rank_step(y, transitions).drop("_old")
+    assert _hash_exchanges(rank_step(once, transitions)) - _hash_exchanges(once) == 1
+
+
 def test_components_job_matches_union_find(spark, data_root, yearly_edges):
     got = jobs.airport_network_components(spark, os.path.join(data_root, "sf0.001")).collect()
     expected = {}
