@@ -60,6 +60,21 @@ def _checkpoint_by(df: DataFrame, *keys: str) -> DataFrame:
         spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
+def node_ids(links: DataFrame) -> DataFrame:
+    """(g, node, id): each node of each group with a bigint id that follows the nodes' order.
+
+    The distinct nodes are range-sorted on (g, node) and numbered with
+    `monotonically_increasing_id`, which grows with the partition index and
+    with the position inside a partition, so a smaller id means a smaller
+    node within a group. The table is checkpointed so that the ids stay fixed
+    if a partition is ever recomputed.
+    """
+    nodes = (links.select("g", F.col("a").alias("node"))
+             .unionByName(links.select("g", F.col("b").alias("node")))
+             .where(F.col("g").isNotNull() & F.col("node").isNotNull()).distinct())
+    return _checkpoint(nodes.orderBy("g", "node").withColumn("id", F.monotonically_increasing_id()))
+
+
 def adjacency_table(links: DataFrame) -> DataFrame:
     """(g, a, b) for both directions of each (g, a, b) link, self-links left out.
 
@@ -112,16 +127,22 @@ def connected_components(edges: DataFrame, group: str, src: str = "src",
                          check_every: int = 4) -> DataFrame:
     """(group, node, component, component_size) for undirected edges.
 
-    `component` is the smallest node id (by Spark's ordering, code-point
-    order for strings) reachable from the node within its group. Minimum
-    labels propagate along edges until an iteration changes no label; the
-    number of iterations is about the largest component diameter.
+    `component` is the smallest node (by Spark's ordering, code-point order
+    for strings) reachable from the node within its group. Minimum labels
+    propagate along edges until an iteration changes no label; the number of
+    iterations is about the largest component diameter. Nodes travel as
+    order-preserving bigint ids (`node_ids`), so every step aggregates fixed-
+    width values with hash aggregation; names are joined back once at the
+    end. A null group or node end is left out.
     """
     links = edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b"))
-    adjacency = adjacency_table(links)
-    labels = _checkpoint(links.select("g", F.col("a").alias("node"))
-                         .unionByName(links.select("g", F.col("b").alias("node")))
-                         .distinct().withColumn("label", F.col("node")))
+    ids = node_ids(links)
+    id_links = (links
+                .join(ids.select("g", F.col("node").alias("a"), F.col("id").alias("_a")), ["g", "a"])
+                .join(ids.select("g", F.col("node").alias("b"), F.col("id").alias("_b")), ["g", "b"])
+                .select("g", F.col("_a").alias("a"), F.col("_b").alias("b")))
+    adjacency = adjacency_table(id_links)
+    labels = ids.select("g", F.col("id").alias("node"), F.col("id").alias("label"))
     for i in range(1, max_iterations + 1):
         labels = label_step(labels, adjacency)
         if i % check_every == 0 or i == max_iterations:
@@ -133,9 +154,11 @@ def connected_components(edges: DataFrame, group: str, src: str = "src",
         else:
             labels = labels.drop("_moved")
     sizes = labels.groupBy("g", "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, ["g", "label"])
-            .select(F.col("g").alias(group), "node", F.col("label").alias("component"),
-                    "component_size"))
+    names = ids.select("g", F.col("id").alias("node"), F.col("node").alias("_name"))
+    firsts = ids.select("g", F.col("id").alias("label"), F.col("node").alias("_component"))
+    return (labels.join(sizes, ["g", "label"]).join(names, ["g", "node"]).join(firsts, ["g", "label"])
+            .select(F.col("g").alias(group), F.col("_name").alias("node"),
+                    F.col("_component").alias("component"), "component_size"))
 
 
 def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str = "dst",

@@ -67,6 +67,31 @@ def test_components_small_graph(spark):
                    (2, "A"): ("A", 2), (2, "B"): ("A", 2), (2, "C"): ("C", 2), (2, "D"): ("C", 2)}
 
 
+def test_components_random_graph_many_partitions(spark):
+    # Made-up node names in mixed case, so code-point order differs from
+    # case-insensitive order; a few links have a missing end.
+    rng = np.random.default_rng(7)
+    names = [f"{c}{i:03d}" for i in range(60) for c in ("a", "Q")]
+    rows = []
+    for g in (1, 2, 3):
+        for _ in range(70):
+            a, b = rng.choice(len(names), 2)
+            rows.append((g, names[a], names[b]))
+    rows += [(1, "zz", None), (2, None, "a001"), (None, "x", "y")]
+    edges = spark.createDataFrame(rows, "g int, src string, dst string").repartition(5)
+    got = {(r.g, r.node): (r.component, r.component_size)
+           for r in connected_components(edges, "g").collect()}
+    expected = {}
+    for g in (1, 2, 3):
+        links = [(a, b) for gg, a, b in rows if gg == g and a is not None and b is not None]
+        expected.update({(g, n): v for n, v in _union_find_components(links).items()})
+        for gg, a, b in rows:
+            for n in (a, b):
+                if gg == g and n is not None and (g, n) not in expected:
+                    expected[(g, n)] = (n, 1)
+    assert got == expected
+
+
 def test_pagerank_small_graph_with_dangling_node(spark):
     rows = [(1, "A", "B", 3.0), (1, "A", "C", 1.0), (1, "B", "C", 2.0), (1, "C", "A", 1.0),
             (1, "C", "D", 1.0), (2, "X", "Y", 5.0), (2, "Y", "X", 5.0)]
