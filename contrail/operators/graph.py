@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from contrail.session import ensure_checkpoint_dir
 
@@ -197,5 +196,8 @@ def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str =
                 break
         else:
             y = y.drop("_old")
-    total = F.sum("y").over(Window.partitionBy("g"))
-    return y.select(F.col("g").alias(group), "node", (F.col("y") / total).alias("score"))
+    # One total per group (a partial aggregate, then a join) rather than a
+    # window, which would hold each group's nodes in one task.
+    totals = y.groupBy("g").agg(F.sum("y").alias("_total"))
+    return (y.join(totals, "g")
+            .select(F.col("g").alias(group), "node", (F.col("y") / F.col("_total")).alias("score")))
