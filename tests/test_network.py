@@ -104,9 +104,14 @@ def test_pagerank_small_graph_with_dangling_node(spark):
             assert got[(g, node)] == pytest.approx(score, abs=1e-9)
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def yearly_edges(data_root):
-    path = os.path.join(data_root, "sf0.001", "t100_market.parquet")
+def yearly_edges(folder):
+    path = os.path.join(folder, "t100_market.parquet")
     rows = duckdb.sql(f"""
         SELECT CAST(year AS INTEGER), origin, dest, SUM(CAST(passengers AS DOUBLE)) FROM '{path}'
         WHERE regexp_full_match(year, '[0-9]+') AND origin IS NOT NULL AND dest IS NOT NULL
@@ -148,8 +153,8 @@ def test_steps_shuffle_only_messages(spark, no_broadcast):
     assert _hash_exchanges(rank_step(once, transitions)) - _hash_exchanges(once) == 1
 
 
-def test_components_job_matches_union_find(spark, data_root, yearly_edges):
-    got = jobs.airport_network_components(spark, os.path.join(data_root, "sf0.001")).collect()
+def test_components_job_matches_union_find(spark, folder, yearly_edges):
+    got = jobs.airport_network_components(spark, folder).collect()
     expected = {}
     for year, edges in yearly_edges.items():
         for node, comp in _union_find_components([(a, b) for a, b, _ in edges]).items():
@@ -157,8 +162,8 @@ def test_components_job_matches_union_find(spark, data_root, yearly_edges):
     assert {(r.year, r.airport): (r.component, r.component_size) for r in got} == expected
 
 
-def test_rank_job_matches_dense_solve(spark, data_root, yearly_edges):
-    got = jobs.airport_passenger_rank(spark, os.path.join(data_root, "sf0.001")).collect()
+def test_rank_job_matches_dense_solve(spark, folder, yearly_edges):
+    got = jobs.airport_passenger_rank(spark, folder).collect()
     assert len(got) == sum(len({n for a, b, _ in e for n in (a, b)}) for e in yearly_edges.values())
     scores = {(r.year, r.airport): r.score for r in got}
     for year, edges in yearly_edges.items():
