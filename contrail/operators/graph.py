@@ -7,7 +7,10 @@ state exactly once (every node also sends a message to itself, which carries
 it through the aggregate), so the plan grows linearly between checkpoints.
 The fixed side of each step (adjacency or transitions) is checkpointed
 hash-partitioned on (group, node) with that partitioning on record, so each
-step shuffles only the messages, never the edges.
+step shuffles only the messages, never the edges. The loop's partition count
+follows the size of the edge list (`rows_per_partition`), not the session's
+shuffle setting, which is sized for the raw input and would give a small
+graph far too many tasks per step.
 Lineage is cut with reliable checkpoints in the session's shared folder
 (`spark.checkpoint.dir`), so a lost executor recomputes at most the
 iterations since the last checkpoint.
@@ -15,6 +18,9 @@ iterations since the last checkpoint.
 
 from __future__ import annotations
 
+import contextlib
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,22 +47,38 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _checkpoint_by(df: DataFrame, *keys: str) -> DataFrame:
+@contextlib.contextmanager
+def _session_settings(spark, settings: dict[str, str]):
+    """Apply `settings` to the session for the block, then restore the previous values."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _loop_partitions(rows: int, rows_per_partition: int) -> int:
+    return max(1, math.ceil(rows / rows_per_partition))
+
+
+def loop_settings(partitions: int) -> dict[str, str]:
+    """Session settings under which each step's aggregate has `partitions` partitions."""
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
+def _checkpoint_by(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
     """Checkpoint `df` hash-partitioned on `keys`, with that partitioning on record.
 
     A checkpoint records the partitioning of a static plan only, so this one
     write runs with adaptive execution off (the previous setting is restored
-    afterwards) and with the session's shuffle partition count. Each step's
-    join then lines up with its message aggregate without another exchange.
+    afterwards). Steps planned under `loop_settings(partitions)` then join it
+    with their message aggregate without another exchange.
     """
-    spark = df.sparkSession
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return _checkpoint(df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                          *keys))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
+    with _session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return _checkpoint(df.repartition(partitions, *keys))
 
 
 def node_ids(links: DataFrame) -> DataFrame:
@@ -74,27 +96,29 @@ def node_ids(links: DataFrame) -> DataFrame:
     return _checkpoint(nodes.orderBy("g", "node").withColumn("id", F.monotonically_increasing_id()))
 
 
-def adjacency_table(links: DataFrame) -> DataFrame:
+def adjacency_table(links: DataFrame, partitions: int) -> DataFrame:
     """(g, a, b) for both directions of each (g, a, b) link, self-links left out.
 
-    Checkpointed hash-partitioned on (g, a), the key every step joins on.
+    Checkpointed in `partitions` hash partitions on (g, a), the key every
+    step joins on.
     """
     return _checkpoint_by(
         links.unionByName(links.select("g", F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b")).distinct(), "g", "a")
+        .where(F.col("a") != F.col("b")).distinct(), partitions, "g", "a")
 
 
-def transition_table(weighted: DataFrame, damping: float) -> DataFrame:
+def transition_table(weighted: DataFrame, damping: float, partitions: int) -> DataFrame:
     """(g, node, dst, p) from one (g, src, dst, w) row per edge, p = damping * w / out-weight.
 
-    Checkpointed hash-partitioned on (g, node), the key every step joins on.
+    Checkpointed in `partitions` hash partitions on (g, node), the key every
+    step joins on.
     """
     out_weight = weighted.groupBy("g", "src").agg(F.sum("w").alias("_out"))
     return _checkpoint_by(
         weighted.join(out_weight, ["g", "src"])
         .select("g", F.col("src").alias("node"), "dst",
                 (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")),
-        "g", "node")
+        partitions, "g", "node")
 
 
 def label_step(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
@@ -123,7 +147,7 @@ def rank_step(y: DataFrame, transitions: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, group: str, src: str = "src",
                          dst: str = "dst", max_iterations: int = 500,
-                         check_every: int = 4) -> DataFrame:
+                         check_every: int = 4, rows_per_partition: int = 1 << 21) -> DataFrame:
     """(group, node, component, component_size) for undirected edges.
 
     `component` is the smallest node (by Spark's ordering, code-point order
@@ -136,22 +160,25 @@ def connected_components(edges: DataFrame, group: str, src: str = "src",
     """
     links = edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b"))
     ids = node_ids(links)
-    id_links = (links
-                .join(ids.select("g", F.col("node").alias("a"), F.col("id").alias("_a")), ["g", "a"])
-                .join(ids.select("g", F.col("node").alias("b"), F.col("id").alias("_b")), ["g", "b"])
-                .select("g", F.col("_a").alias("a"), F.col("_b").alias("b")))
-    adjacency = adjacency_table(id_links)
+    id_links = _checkpoint(
+        links
+        .join(ids.select("g", F.col("node").alias("a"), F.col("id").alias("_a")), ["g", "a"])
+        .join(ids.select("g", F.col("node").alias("b"), F.col("id").alias("_b")), ["g", "b"])
+        .select("g", F.col("_a").alias("a"), F.col("_b").alias("b")))
+    partitions = _loop_partitions(2 * id_links.count() + ids.count(), rows_per_partition)
+    adjacency = adjacency_table(id_links, partitions)
     labels = ids.select("g", F.col("id").alias("node"), F.col("id").alias("label"))
-    for i in range(1, max_iterations + 1):
-        labels = label_step(labels, adjacency)
-        if i % check_every == 0 or i == max_iterations:
-            labels = _checkpoint(labels)
-            moved = labels.where("_moved").limit(1).count()
-            labels = labels.drop("_moved")
-            if moved == 0:
-                break
-        else:
-            labels = labels.drop("_moved")
+    with _session_settings(edges.sparkSession, loop_settings(partitions)):
+        for i in range(1, max_iterations + 1):
+            labels = label_step(labels, adjacency)
+            if i % check_every == 0 or i == max_iterations:
+                labels = _checkpoint(labels)
+                moved = labels.where("_moved").limit(1).count()
+                labels = labels.drop("_moved")
+                if moved == 0:
+                    break
+            else:
+                labels = labels.drop("_moved")
     sizes = labels.groupBy("g", "label").agg(F.count(F.lit(1)).alias("component_size"))
     names = ids.select("g", F.col("id").alias("node"), F.col("node").alias("_name"))
     firsts = ids.select("g", F.col("id").alias("label"), F.col("node").alias("_component"))
@@ -162,7 +189,8 @@ def connected_components(edges: DataFrame, group: str, src: str = "src",
 
 def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str = "dst",
                       weight: str = "weight", damping: float = 0.85, tolerance: float = 1e-12,
-                      max_iterations: int = 1000, check_every: int = 10) -> DataFrame:
+                      max_iterations: int = 1000, check_every: int = 10,
+                      rows_per_partition: int = 1 << 21) -> DataFrame:
     """(group, node, score): stationary vector of a weighted random walk per group.
 
     With probability `damping` the walk follows an out-edge chosen in
@@ -178,24 +206,27 @@ def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str =
     and one aggregate per node. Iteration stops when the largest change of y
     over one step, measured every `check_every` steps, is below `tolerance`.
     """
-    e = (edges.groupBy(F.col(group).alias("g"), F.col(src).alias("src"), F.col(dst).alias("dst"))
-         .agg(F.sum(weight).alias("w")))
-    transitions = transition_table(e, damping)
+    e = _checkpoint(
+        edges.groupBy(F.col(group).alias("g"), F.col(src).alias("src"), F.col(dst).alias("dst"))
+        .agg(F.sum(weight).alias("w")))
+    partitions = _loop_partitions(e.count(), rows_per_partition)
+    transitions = transition_table(e, damping, partitions)
     nodes = (e.select("g", F.col("src").alias("node"))
              .unionByName(e.select("g", F.col("dst").alias("node"))).distinct())
     counts = nodes.groupBy("g").agg(F.count(F.lit(1)).cast("double").alias("_n"))
     y = _checkpoint(nodes.join(counts, "g").select("g", "node", "_n",
                                                    (1.0 / F.col("_n")).alias("y")))
-    for i in range(1, max_iterations + 1):
-        y = rank_step(y, transitions)
-        if i % check_every == 0 or i == max_iterations:
-            y = _checkpoint(y)
-            change = y.agg(F.expr("max(abs(y - _old))")).first()[0]
-            y = y.drop("_old")
-            if change is None or change < tolerance:
-                break
-        else:
-            y = y.drop("_old")
+    with _session_settings(edges.sparkSession, loop_settings(partitions)):
+        for i in range(1, max_iterations + 1):
+            y = rank_step(y, transitions)
+            if i % check_every == 0 or i == max_iterations:
+                y = _checkpoint(y)
+                change = y.agg(F.expr("max(abs(y - _old))")).first()[0]
+                y = y.drop("_old")
+                if change is None or change < tolerance:
+                    break
+            else:
+                y = y.drop("_old")
     # One total per group (a partial aggregate, then a join) rather than a
     # window, which would hold each group's nodes in one task.
     totals = y.groupBy("g").agg(F.sum("y").alias("_total"))

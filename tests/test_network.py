@@ -11,7 +11,8 @@ import pytest
 
 from contrail.jobs import network as jobs
 from contrail.operators.graph import (adjacency_table, connected_components, label_step,
-                                      rank_step, transition_table, weighted_pagerank)
+                                      loop_settings, rank_step, transition_table,
+                                      weighted_pagerank)
 
 
 def _union_find_components(edges):
@@ -140,17 +141,34 @@ def no_broadcast(spark):
 def test_steps_shuffle_only_messages(spark, no_broadcast):
     links = spark.createDataFrame([(1, "A", "B"), (1, "B", "C"), (2, "X", "Y")],
                                   "g int, a string, b string")
-    labels = links.selectExpr("g", "a AS node", "a AS label").distinct()
-    once = label_step(labels, adjacency_table(links)).drop("_moved")
-    assert _hash_exchanges(label_step(once, adjacency_table(links))) - _hash_exchanges(once) == 1
-
     weighted = links.selectExpr("g", "a AS src", "b AS dst", "1.0D AS w")
     before = spark.conf.get("spark.sql.adaptive.enabled")
-    transitions = transition_table(weighted, 0.85)
+    adjacency = adjacency_table(links, 3)
+    transitions = transition_table(weighted, 0.85, 3)
     assert spark.conf.get("spark.sql.adaptive.enabled") == before
-    y = links.selectExpr("g", "a AS node", "2.0D AS _n", "0.5D AS y").distinct()
-    once = rank_step(y, transitions).drop("_old")
-    assert _hash_exchanges(rank_step(once, transitions)) - _hash_exchanges(once) == 1
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for key, value in loop_settings(3).items():
+            spark.conf.set(key, value)
+        labels = links.selectExpr("g", "a AS node", "a AS label").distinct()
+        once = label_step(labels, adjacency).drop("_moved")
+        assert _hash_exchanges(label_step(once, adjacency)) - _hash_exchanges(once) == 1
+        y = links.selectExpr("g", "a AS node", "2.0D AS _n", "0.5D AS y").distinct()
+        once = rank_step(y, transitions).drop("_old")
+        assert _hash_exchanges(rank_step(once, transitions)) - _hash_exchanges(once) == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
+
+
+def test_loops_restore_session_settings(spark):
+    edges = spark.createDataFrame([(1, "A", "B", 1.0), (1, "B", "A", 2.0)],
+                                  "g int, src string, dst string, w double")
+    saved = (spark.conf.get("spark.sql.shuffle.partitions"),
+             spark.conf.get("spark.sql.adaptive.enabled"))
+    connected_components(edges, "g").collect()
+    weighted_pagerank(edges, "g", weight="w").collect()
+    assert (spark.conf.get("spark.sql.shuffle.partitions"),
+            spark.conf.get("spark.sql.adaptive.enabled")) == saved
 
 
 def test_components_job_matches_union_find(spark, folder, yearly_edges):
