@@ -10,7 +10,9 @@ hash-partitioned on (group, node) with that partitioning on record, so each
 step shuffles only the messages, never the edges. The loop's partition count
 follows the size of the edge list (`rows_per_partition`), not the session's
 shuffle setting, which is sized for the raw input and would give a small
-graph far too many tasks per step.
+graph far too many tasks per step. That count is set on the session while
+the loop runs and restored afterwards, so queries that other threads plan on
+the same session meanwhile see it too.
 Lineage is cut with reliable checkpoints in the session's shared folder
 (`spark.checkpoint.dir`), so a lost executor recomputes at most the
 iterations since the last checkpoint.
