@@ -11,7 +11,7 @@ import pytest
 
 from contrail.jobs import network as jobs
 from contrail.operators.graph import (adjacency_table, connected_components, label_step,
-                                      loop_settings, rank_step, transition_table,
+                                      loop_settings, node_ids, rank_step, transition_table,
                                       weighted_pagerank)
 
 
@@ -93,6 +93,28 @@ def test_components_random_graph_many_partitions(spark):
     assert got == expected
 
 
+def test_node_ids_follow_node_order(spark):
+    # Made-up names; several range partitions, so ids span partition indexes.
+    names = [f"{c}{i:04d}" for i in range(400) for c in ("b", "A", "_")]
+    links = (spark.createDataFrame([(i % 3, n, names[(i * 7) % len(names)])
+                                    for i, n in enumerate(names)], "g int, a string, b string")
+             .repartition(7))
+    settings = {"spark.sql.shuffle.partitions": "6",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = node_ids(links).collect()
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert len({r.id for r in rows}) == len(rows)
+    assert len({r.id >> 33 for r in rows}) > 1  # the upper bits hold the partition index
+    assert [(r.g, r.node) for r in sorted(rows, key=lambda r: r.id)] == sorted(
+        (r.g, r.node) for r in rows)
+
+
 def test_pagerank_small_graph_with_dangling_node(spark):
     rows = [(1, "A", "B", 3.0), (1, "A", "C", 1.0), (1, "B", "C", 2.0), (1, "C", "A", 1.0),
             (1, "C", "D", 1.0), (2, "X", "Y", 5.0), (2, "Y", "X", 5.0)]
