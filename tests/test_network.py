@@ -82,6 +82,10 @@ def test_components_random_graph_many_partitions(spark):
     edges = spark.createDataFrame(rows, "g int, src string, dst string").repartition(5)
     got = {(r.g, r.node): (r.component, r.component_size)
            for r in connected_components(edges, "g").collect()}
+    # Small partitions: each step joins several pre-partitioned pieces.
+    split = {(r.g, r.node): (r.component, r.component_size)
+             for r in connected_components(edges, "g", rows_per_partition=40).collect()}
+    assert split == got
     expected = {}
     for g in (1, 2, 3):
         links = [(a, b) for gg, a, b in rows if gg == g and a is not None and b is not None]
@@ -121,10 +125,14 @@ def test_pagerank_small_graph_with_dangling_node(spark):
     got = {(r.g, r.node): r.score for r in
            weighted_pagerank(spark.createDataFrame(rows, "g int, src string, dst string, w double"),
                              "g", weight="w").collect()}
+    split = {(r.g, r.node): r.score for r in
+             weighted_pagerank(spark.createDataFrame(rows, "g int, src string, dst string, w double"),
+                               "g", weight="w", rows_per_partition=2).collect()}
     for g in (1, 2):
         expected = _dense_pagerank([(a, b, w) for gg, a, b, w in rows if gg == g])
         for node, score in expected.items():
             assert got[(g, node)] == pytest.approx(score, abs=1e-9)
+            assert split[(g, node)] == pytest.approx(score, abs=1e-9)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
