@@ -1,86 +1,32 @@
 """Graph algorithms on edge DataFrames, one independent graph per group key.
 
-Both algorithms iterate DataFrame joins and aggregates: every iteration is a
-shuffle keyed by (group, node), so no graph, group or vertex set is ever
-collected to the driver or to one task. Each iteration reads the previous
-state exactly once (every node also sends a message to itself, which carries
-it through the aggregate), so the plan grows linearly between checkpoints.
-The fixed side of each step (adjacency or transitions) is checkpointed
-hash-partitioned on (group, node) with that partitioning on record, so each
-step shuffles only the messages, never the edges. The loop's partition count
-follows the size of the edge list (`rows_per_partition`), not the session's
-shuffle setting, which is sized for the raw input and would give a small
-graph far too many tasks per step. That count is set on the session while
-the loop runs and restored afterwards, so queries that other threads plan on
-the same session meanwhile see it too.
-Lineage is cut with reliable checkpoints in the session's shared folder
-(`spark.checkpoint.dir`), so a lost executor recomputes at most the
-iterations since the last checkpoint.
+Both algorithms repeat joins and aggregates keyed by node until a step changes
+nothing more, so no graph, group or vertex set is ever collected to the driver
+or to one task. Lineage is cut with reliable checkpoints in the session's shared
+folder (`spark.checkpoint.dir`), so a lost executor recomputes at most the steps
+since the last checkpoint. Steps are plain joins and partial aggregates, which
+adaptive execution sizes from the edges left and splits where one node has a
+large share of them.
 """
 
 from __future__ import annotations
 
-import contextlib
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from contrail.session import ensure_checkpoint_dir
 
 
-# Messages of one propagation step, as SQL text: every node keeps its own label
-# (the `old` field) and offers it to each neighbour.
-_LABEL_MESSAGES = """inline(filter(array(
-    named_struct('to', node, 'label', label, 'old', label),
-    CASE WHEN b IS NOT NULL THEN named_struct('to', b, 'label', label, 'old', CAST(NULL AS STRING)) END),
-  m -> m IS NOT NULL))"""
-
-# Messages of one power-iteration step: every node keeps its place (amount 0,
-# carrying its current value as `old`) and sends y * p along each out-edge.
-_RANK_MESSAGES = """inline(filter(array(
-    named_struct('to', node, 'amount', 0.0D, 'old', y),
-    CASE WHEN dst IS NOT NULL THEN named_struct('to', dst, 'amount', y * p, 'old', CAST(NULL AS DOUBLE)) END),
-  m -> m IS NOT NULL))"""
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-@contextlib.contextmanager
-def _session_settings(spark, settings: dict[str, str]):
-    """Apply `settings` to the session for the block, then restore the previous values."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
-def _loop_partitions(rows: int, rows_per_partition: int) -> int:
-    return max(1, math.ceil(rows / rows_per_partition))
-
-
-def loop_settings(partitions: int) -> dict[str, str]:
-    """Session settings under which each step's aggregate has `partitions` partitions."""
-    return {"spark.sql.shuffle.partitions": str(partitions)}
-
-
-def _checkpoint_by(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
-    """Checkpoint `df` hash-partitioned on `keys`, with that partitioning on record.
-
-    A checkpoint records the partitioning of a static plan only, so this one
-    write runs with adaptive execution off (the previous setting is restored
-    afterwards). Steps planned under `loop_settings(partitions)` then join it
-    with their message aggregate without another exchange.
-    """
-    with _session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return _checkpoint(df.repartition(partitions, *keys))
+def _observed_checkpoint(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+    """Checkpoint `df` and return the aggregates `metrics` of its rows from the same job."""
+    observation = Observation()
+    saved = _checkpoint(df.observe(observation, *metrics))
+    return saved, observation.get
 
 
 def node_ids(links: DataFrame) -> DataFrame:
@@ -98,101 +44,93 @@ def node_ids(links: DataFrame) -> DataFrame:
     return _checkpoint(nodes.orderBy("g", "node").withColumn("id", F.monotonically_increasing_id()))
 
 
-def adjacency_table(links: DataFrame, partitions: int) -> DataFrame:
-    """(g, a, b) for both directions of each (g, a, b) link, self-links left out.
-
-    Checkpointed in `partitions` hash partitions on (g, a), the key every
-    step joins on.
-    """
-    return _checkpoint_by(
-        links.unionByName(links.select("g", F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b")).distinct(), partitions, "g", "a")
-
+def _link_neighbours(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest node it sees."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("_least"))
+    return (both.join(least, "a").where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
 
-def transition_table(weighted: DataFrame, damping: float, partitions: int) -> DataFrame:
-    """(g, node, dst, p) from one (g, src, dst, w) row per edge, p = damping * w / out-weight.
 
-    Checkpointed in `partitions` hash partitions on (g, node), the key every
-    step joins on.
-    """
-    out_weight = weighted.groupBy("g", "src").agg(F.sum("w").alias("_out"))
-    return _checkpoint_by(
-        weighted.join(out_weight, ["g", "src"])
-        .select("g", F.col("src").alias("node"), "dst",
-                (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")),
-        partitions, "g", "node")
+def _link_upwards(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("_least"))
+    return (links.join(least, "a")
+            .select(F.explode(F.array("a", "b")).alias("a"), F.col("_least").alias("b"))
+            .where(F.col("a") != F.col("b")).distinct())
 
 
-def label_step(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """One propagation step: (g, node, label, _moved) from (g, node, label).
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, component) of every node of the undirected bigint links (a, b).
 
-    `adjacency` holds (g, a, b) for both directions of every link.
+    `component` is the smallest node reachable. Each round links nodes to ever
+    smaller nodes of their component, first among neighbours and then upwards,
+    until every node is linked to the smallest alone. Distances shrink by a
+    factor per round, so a chain of n nodes takes about log n rounds. Links with
+    a null end are left out; a node linked only to itself is its own component.
     """
-    sent = labels.join(adjacency.withColumnRenamed("a", "node"), ["g", "node"], "left")
-    return (sent.selectExpr("g", _LABEL_MESSAGES)
-            .groupBy("g", "to")
-            .agg(F.expr("min(label) AS label"), F.expr("max(old) AS _old"))
-            .selectExpr("g", "to AS node", "label", "label < _old AS _moved"))
-
-
-def rank_step(y: DataFrame, transitions: DataFrame) -> DataFrame:
-    """One power-iteration step: (g, node, _n, _old, y) from (g, node, _n, y).
-
-    `transitions` holds (g, node, dst, p) with p = damping * w / out-weight.
-    """
-    sent = y.join(transitions, ["g", "node"], "left")
-    return (sent.selectExpr("g", "_n", _RANK_MESSAGES)
-            .groupBy("g", "to")
-            .agg(F.expr("sum(amount) AS _in"), F.expr("max(_n) AS _n"), F.expr("max(old) AS _old"))
-            .selectExpr("g", "to AS node", "_n", "_old", "1.0D / _n + _in AS y"))
+    links = _checkpoint(links.where("a IS NOT NULL AND b IS NOT NULL")
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    current, before = links.where("a > b"), None
+    state = (F.count(F.lit(1)).alias("links"),
+             F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")).alias("hash"))
+    while True:
+        current, after = _observed_checkpoint(_link_upwards(_link_neighbours(current)), *state)
+        if after == before:
+            break
+        before = after
+    roots = current.select(F.col("b").alias("node")).unionByName(links.where("a = b").selectExpr("a AS node"))
+    return (current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .unionByName(roots.select("node", F.col("node").alias("component")))
+            .groupBy("node").agg(F.min("component").alias("component")))
 
 
 def connected_components(edges: DataFrame, group: str, src: str = "src",
-                         dst: str = "dst", max_iterations: int = 500,
-                         check_every: int = 4, rows_per_partition: int = 1 << 21) -> DataFrame:
+                         dst: str = "dst") -> DataFrame:
     """(group, node, component, component_size) for undirected edges.
 
     `component` is the smallest node (by Spark's ordering, code-point order
-    for strings) reachable from the node within its group. Minimum labels
-    propagate along edges until an iteration changes no label; the number of
-    iterations is about the largest component diameter. Nodes travel as
-    order-preserving bigint ids (`node_ids`), so every step aggregates fixed-
-    width values with hash aggregation; names are joined back once at the
-    end. A null group or node end is left out.
+    for strings) reachable from the node within its group. Nodes travel as
+    order-preserving bigint ids (`node_ids`), which differ between groups, so
+    one pass over all links serves every group; names are joined back once at
+    the end. A null group or node end is left out.
     """
     links = edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b"))
     ids = node_ids(links)
-    id_links = _checkpoint(
-        links
-        .join(ids.select("g", F.col("node").alias("a"), F.col("id").alias("_a")), ["g", "a"])
-        .join(ids.select("g", F.col("node").alias("b"), F.col("id").alias("_b")), ["g", "b"])
-        .select("g", F.col("_a").alias("a"), F.col("_b").alias("b")))
-    partitions = _loop_partitions(2 * id_links.count() + ids.count(), rows_per_partition)
-    adjacency = adjacency_table(id_links, partitions)
-    labels = ids.select("g", F.col("id").alias("node"), F.col("id").alias("label"))
-    with _session_settings(edges.sparkSession, loop_settings(partitions)):
-        for i in range(1, max_iterations + 1):
-            labels = label_step(labels, adjacency)
-            if i % check_every == 0 or i == max_iterations:
-                labels = _checkpoint(labels)
-                moved = labels.where("_moved").limit(1).count()
-                labels = labels.drop("_moved")
-                if moved == 0:
-                    break
-            else:
-                labels = labels.drop("_moved")
-    sizes = labels.groupBy("g", "label").agg(F.count(F.lit(1)).alias("component_size"))
-    names = ids.select("g", F.col("id").alias("node"), F.col("node").alias("_name"))
-    firsts = ids.select("g", F.col("id").alias("label"), F.col("node").alias("_component"))
-    return (labels.join(sizes, ["g", "label"]).join(names, ["g", "node"]).join(firsts, ["g", "label"])
-            .select(F.col("g").alias(group), F.col("_name").alias("node"),
+    id_links = (links
+                .join(ids.select("g", F.col("node").alias("a"), F.col("id").alias("_a")), ["g", "a"])
+                .join(ids.select("g", F.col("node").alias("b"), F.col("id").alias("_b")), ["g", "b"])
+                .select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    labels = _checkpoint(component_labels(id_links).withColumnRenamed("node", "_id"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    names = ids.select("g", "node", F.col("id").alias("_id"))
+    firsts = ids.select(F.col("node").alias("_component"), F.col("id").alias("component"))
+    return (labels.join(sizes, "component").join(firsts, "component")
+            .join(names, "_id")
+            .select(F.col("g").alias(group), "node",
                     F.col("_component").alias("component"), "component_size"))
 
 
+def rank_step(y: DataFrame, transitions: DataFrame) -> DataFrame:
+    """One power-iteration step: (g, node, _n, _old, y) from (g, node, _n, y).
+
+    `transitions` holds (g, node, dst, p) with p = damping * w / out-weight. Every
+    node keeps its place with a message of amount 0 that carries its current value,
+    and sends y * p along each out-edge.
+    """
+    kept = F.struct(F.col("node").alias("to"), F.lit(0.0).alias("amount"), F.col("y").alias("old"))
+    sent = F.struct(F.col("dst").alias("to"), (F.col("y") * F.col("p")).alias("amount"),
+                    F.lit(None).cast("double").alias("old"))
+    messages = F.when(F.col("dst").isNull(), F.array(kept)).otherwise(F.array(kept, sent))
+    return (y.join(transitions, ["g", "node"], "left").select("g", "_n", F.inline(messages))
+            .groupBy("g", "to")
+            .agg(F.sum("amount").alias("_in"), F.max("_n").alias("_n"), F.max("old").alias("_old"))
+            .select("g", F.col("to").alias("node"), "_n", "_old", (1.0 / F.col("_n") + F.col("_in")).alias("y")))
+
+
 def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str = "dst",
                       weight: str = "weight", damping: float = 0.85, tolerance: float = 1e-12,
-                      max_iterations: int = 1000, check_every: int = 10,
-                      rows_per_partition: int = 1 << 21) -> DataFrame:
+                      check_every: int = 10) -> DataFrame:
     """(group, node, score): stationary vector of a weighted random walk per group.
 
     With probability `damping` the walk follows an out-edge chosen in
@@ -205,30 +143,29 @@ def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str =
     y = damping * P'^T y + 1/N (P' the transition matrix with those nodes'
     rows left empty), scaled to sum 1 per group. Iterating that system needs
     no group-wide sum per step: each step is one join with the transitions
-    and one aggregate per node. Iteration stops when the largest change of y
-    over one step, measured every `check_every` steps, is below `tolerance`.
+    and one aggregate per node. The largest change of y shrinks by `damping` at
+    every step at least; iteration ends once it is below `tolerance`, measured
+    in the job that writes every `check_every`-th step.
     """
     e = _checkpoint(
         edges.groupBy(F.col(group).alias("g"), F.col(src).alias("src"), F.col(dst).alias("dst"))
         .agg(F.sum(weight).alias("w")))
-    partitions = _loop_partitions(e.count(), rows_per_partition)
-    transitions = transition_table(e, damping, partitions)
+    out_weight = e.groupBy("g", "src").agg(F.sum("w").alias("_out"))
+    transitions = _checkpoint(
+        e.join(out_weight, ["g", "src"])
+        .select("g", F.col("src").alias("node"), "dst",
+                (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")))
     nodes = (e.select("g", F.col("src").alias("node"))
              .unionByName(e.select("g", F.col("dst").alias("node"))).distinct())
     counts = nodes.groupBy("g").agg(F.count(F.lit(1)).cast("double").alias("_n"))
     y = _checkpoint(nodes.join(counts, "g").select("g", "node", "_n",
                                                    (1.0 / F.col("_n")).alias("y")))
-    with _session_settings(edges.sparkSession, loop_settings(partitions)):
-        for i in range(1, max_iterations + 1):
-            y = rank_step(y, transitions)
-            if i % check_every == 0 or i == max_iterations:
-                y = _checkpoint(y)
-                change = y.agg(F.expr("max(abs(y - _old))")).first()[0]
-                y = y.drop("_old")
-                if change is None or change < tolerance:
-                    break
-            else:
-                y = y.drop("_old")
+    change = 1.0
+    while change is not None and change >= tolerance:
+        for _ in range(check_every):
+            y = rank_step(y.drop("_old"), transitions)
+        y, seen = _observed_checkpoint(y, F.max(F.abs(F.col("y") - F.col("_old"))).alias("change"))
+        change = seen["change"]
     # One total per group (a partial aggregate, then a join) rather than a
     # window, which would hold each group's nodes in one task.
     totals = y.groupBy("g").agg(F.sum("y").alias("_total"))
