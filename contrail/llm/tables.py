@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import shared_dir
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder name below `spark.checkpoint.dir` that nothing uses yet.
+
+    Clear `llm-tables` in the shared folder once no job is running.
+    """
+    return f"{shared_dir(spark)}/llm-tables/{name}-{uuid.uuid4().hex}"
+
+
 def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write `frame` as Parquet below `spark.checkpoint.dir` and read it back.
+    """Write `frame` as Parquet to a new shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and read only the
-    columns they use. Each call writes a new folder; clear `llm-tables` in the
-    shared folder once no job is running.
+    columns they use.
     """
-    spark = frame.sparkSession
-    path = f"{shared_dir(spark)}/llm-tables/{name}-{uuid.uuid4().hex}"
+    path = new_folder(frame.sparkSession, name)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
