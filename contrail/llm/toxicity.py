@@ -11,6 +11,7 @@ inflected forms share what was learned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -47,22 +48,25 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([ranges.of(begin, np.minimum(begin + n, end)) for n in PREFIX_BYTES]))
 
 
-def _distinct_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(text index, feature hash), each pair once."""
-    found = []
-    for start, part in slices(pa.array(texts, pa.large_string())):
+def _distinct_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(text index, feature hash), each pair once, piece by piece."""
+    for start, part in slices(texts):
         rows, features = word_features(part)
         order = np.lexsort((features, rows))
         rows, features = rows[order], features[order]
         new = np.ones(len(rows), dtype=bool)
         new[1:] = (rows[1:] != rows[:-1]) | (features[1:] != features[:-1])
-        found.append((rows[new] + start, features[new]))
-    if not found:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+        yield rows[new] + start, features[new]
+
 
+def _known(features: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which features are among the given ascending hashes, and where."""
+    place = np.minimum(np.searchsorted(among, features), len(among) - 1)
+    hit = among[place] == features
+    return hit, place[hit]
 
-def fit(toxic: list[str | None], unlabelled: list[str | None], prior: float,
+
+def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float,
         max_features: int = 20_000, steps: int = 300, penalty: float = 1e-4) -> ToxicityModel:
     """Train a logistic classifier by non-negative positive-unlabelled risk.
 
@@ -73,23 +77,26 @@ def fit(toxic: list[str | None], unlabelled: list[str | None], prior: float,
     prior = float(np.clip(prior, 1e-3, 0.999))
     bias = float(np.log(prior / (1 - prior)))
     nothing = ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), bias)
-    if not toxic or not unlabelled:
+    if not len(toxic) or not len(unlabelled):
+        return nothing
+    known, counts = np.unique(np.concatenate([f for _, f in _distinct_features(toxic)]), return_counts=True)
+    if not len(known):
         return nothing
-    rows, hashes = _distinct_features([*toxic, *unlabelled])
-    known, index = np.unique(hashes, return_inverse=True)
-    positive = rows < len(toxic)
-    in_toxic = np.bincount(index[positive], minlength=len(known)) / len(toxic)
-    in_rest = np.bincount(index[~positive], minlength=len(known)) / len(unlabelled)
+    in_toxic, in_rest = counts / len(toxic), np.zeros(len(known))
+    for _, features in _distinct_features(unlabelled):
+        in_rest += np.bincount(_known(features, known)[1], minlength=len(known)) / len(unlabelled)
     error = np.sqrt((in_toxic + 1 / len(toxic)) / len(toxic) + (in_rest + 1 / len(unlabelled)) / len(unlabelled))
     excess = (in_toxic - in_rest) / error
     chosen = np.sort(np.argsort(-excess, kind="stable")[:max_features])
     chosen = chosen[(excess[chosen] > 2.5) & (in_toxic[chosen] > 2 * in_rest[chosen])]
     if not len(chosen):
         return nothing
-    place = np.full(len(known), -1)
-    place[chosen] = np.arange(len(chosen))
-    used = place[index] >= 0
-    rows, index = rows[used], place[index[used]]
+    known, found = known[chosen], []
+    for first, texts in ((0, toxic), (len(toxic), unlabelled)):
+        for rows, features in _distinct_features(texts):
+            hit, place = _known(features, known)
+            found.append((rows[hit] + first, place))
+    rows, index = (np.concatenate(x) for x in zip(*found, strict=True))
 
     share = np.where(np.arange(len(toxic) + len(unlabelled)) < len(toxic), 1 / len(toxic), 1 / len(unlabelled))
     is_toxic = np.arange(len(share)) < len(toxic)
@@ -109,7 +116,7 @@ def fit(toxic: list[str | None], unlabelled: list[str | None], prior: float,
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         weights = weights - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel(known[chosen], weights[:-1], float(weights[-1]))
+    return ToxicityModel(known, weights[:-1], float(weights[-1]))
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -118,9 +125,8 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     for start, part in slices(texts):
         if len(model.features):
             rows, features = word_features(part)
-            place = np.minimum(np.searchsorted(model.features, features), len(model.features) - 1)
-            hit = model.features[place] == features
-            pairs = np.unique(rows[hit] * len(model.features) + place[hit])
+            hit, place = _known(features, model.features)
+            pairs = np.unique(rows[hit] * len(model.features) + place)
             scores[start:start + len(part)] += np.bincount(
                 pairs // len(model.features), model.weights[pairs % len(model.features)], len(part))
     return 1 / (1 + np.exp(-np.clip(scores, -500, 500)))
@@ -140,7 +146,7 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 8_000, max_unlabelled: int = 16_000,
-          max_chars: int = 60_000_000) -> ToxicityModel:
+          max_chars: int = 30_000_000) -> ToxicityModel:
     """Fit on a bounded sample of the documents whose labels are not held out.
 
     The sample holds at most `max_toxic` confirmed toxic texts and `max_unlabelled`
@@ -151,7 +157,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 8_000, max_unlabe
     usable = labels.where(~held_out()).where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     toxic_share = usable.agg(F.avg("toxic")).first()[0]
     if toxic_share is None:
-        return fit([], [], 0.01)
+        return fit(pa.array([]), pa.array([]), 0.01)
     open_docs = docs.where(~held_out()).select("doc_id", F.char_length("text").alias("chars"))
     order = F.xxhash64(F.col("doc_id"), F.lit(7))
 
@@ -171,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 8_000, max_unlabe
                   "_toxic": pa.array([True] * len(toxic_ids) + [False] * len(other_ids))}))
     sample = (docs.select(F.col("doc_id").alias("_id"), "text").join(F.broadcast(wanted), "_id")
               .select("_toxic", "text").toArrow())
-    parts = {flag: sample.filter(pa.compute.equal(sample["_toxic"], flag))["text"].to_pylist()
+    parts = {flag: sample.filter(pa.compute.equal(sample["_toxic"], flag))["text"].combine_chunks()
              for flag in (True, False)}
     return fit(parts[True], parts[False], toxic_share)
 
