@@ -49,7 +49,7 @@ def _link_neighbours(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("_least"))
     return (both.join(least, "a").where(F.col("b") > F.col("a"))
-            .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
+            .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")))
 
 
 def _link_upwards(links: DataFrame) -> DataFrame:
