@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.key_filter import key_filter
 from contrail.llm.tables import written
 from contrail.llm.words import RangeHashes, mix, slices, split_words
 from contrail.operators.graph import component_labels
@@ -113,12 +114,18 @@ def candidate_links(classes: DataFrame, least: float) -> DataFrame:
     `classes` holds (id, bands, bits). Every document of a band is compared with the
     band's leader; those unlike it are compared with the rest of the band.
     """
-    members = classes.select("id", "bits", F.explode("bands").alias("band"))
-    leaders = (members.groupBy("band").agg(F.min_by(F.struct("id", "bits"), "id").alias("_leader"), F.count(F.lit(1)).alias("_n"))
-               .where("_n > 1").select("band", "_n", F.col("_leader.id").alias("leader"), F.col("_leader.bits").alias("leader_bits")))
-    met = written(members.join(leaders, "band").where("id != leader").select(
-        "band", "_n", "id", "leader", "bits",
-        (estimated_similarity("bits", "leader_bits") >= least).alias("alike")), "near-copy-bands")
+    members = classes.select("id", F.explode("bands").alias("band"))
+    leaders = written(members.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("_n"))
+                      .where("_n > 1"), "near-copy-leaders")
+    # Few documents meet any other; only these need their bits.
+    shared = written(members.where(key_filter(leaders, "band")("band")).join(leaders, "band")
+                     .where("id != leader"), "near-copy-bands")
+    bits = classes.select("id", "bits")
+    met = written(
+        shared.join(bits, "id")
+        .join(bits.select(F.col("id").alias("leader"), F.col("bits").alias("leader_bits")), "leader")
+        .select("band", "_n", "id", "leader", "bits",
+                (estimated_similarity("bits", "leader_bits") >= least).alias("alike")), "near-copy-meetings")
     unlike = met.where("NOT alike AND _n > 2").select("band", F.col("id").alias("a"), F.col("bits").alias("a_bits"))
     others = met.where("_n > 2").select("band", F.col("id").alias("b"), F.col("bits").alias("b_bits"), "alike")
     rest = unlike.join(others, (unlike["band"] == others["band"]) & (F.col("a") != F.col("b"))
@@ -194,7 +201,8 @@ def confirmed_links(docs: DataFrame, families: DataFrame, words_each: int, perce
 
     blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
     placed = families.join(blocks, "family").select("id", "family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
-    sets = written(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(placed, "id")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    sets = written(texts.where(key_filter(families, "id")("id")).join(placed, "id")
                    .mapInArrow(run, "id bigint, family bigint, block bigint, shingles binary"), "near-copy-sets")
     links = written(_compare(sets.withColumn("asked", F.lit(False)), percent), "near-copy-links")
     large = blocks.where("blocks > 1")

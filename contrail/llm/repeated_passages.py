@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from contrail.llm.key_filter import key_filter
 from contrail.llm.tables import written
 from contrail.llm.words import RangeHashes, slices, split_words
 
@@ -75,12 +76,13 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
                     "place": pa.array(place, pa.int32()), "hash": pa.array(hashes.view(np.int64))})
 
     marks = written(texts.mapInArrow(find, "doc_id bigint, version bigint, place int, hash bigint"), "passage-marks")
-    here = F.struct("doc_id", "version", "place")
-    firsts = (marks.groupBy("hash").agg(F.min(here).alias("source"), F.max(here).alias("_last"))
-              .where("source != _last").select("hash", "source"))
-    pairs = (marks.join(firsts, "hash").where(here != F.col("source"))
-             .groupBy("doc_id", "version", F.col("source.doc_id").alias("from_id"), F.col("source.version").alias("from_version"))
-             .agg(F.collect_set(F.struct("place", F.col("source.place").alias("source"))).alias("places")))
+    repeated = written(marks.groupBy("hash").count().where("count > 1").select("hash"), "passage-hashes")
+    marks = marks.where(key_filter(repeated, "hash")("hash")).join(repeated, "hash")
+    marks = written(marks.select("hash", F.struct("doc_id", "version", "place").alias("here")), "passage-repeats")
+    firsts = marks.groupBy("hash").agg(F.min("here").alias("source"))
+    pairs = (marks.join(firsts, "hash").where("here != source")
+             .groupBy("here.doc_id", "here.version", F.col("source.doc_id").alias("from_id"), F.col("source.version").alias("from_version"))
+             .agg(F.collect_set(F.struct("here.place", F.col("source.place").alias("source"))).alias("places")))
     pairs = written(pairs, "passage-pairs")
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +100,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 "runs": pa.array([[{"begin": a, "end": b} for a, b in runs] for runs in found],
                                  pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))})
 
-    sources = texts.select(F.col("doc_id").alias("from_id"), F.col("version").alias("from_version"),
+    is_source = key_filter(pairs, "from_id", "from_version")("doc_id", "version")
+    is_later = key_filter(pairs, "doc_id", "version")("doc_id", "version")
+    sources = texts.where(is_source).select(F.col("doc_id").alias("from_id"), F.col("version").alias("from_version"),
                               F.col("text").alias("from_text"))
-    runs = (pairs.join(sources, ["from_id", "from_version"]).join(texts, ["doc_id", "version"])
+    runs = (pairs.join(sources, ["from_id", "from_version"]).join(texts.where(is_later), ["doc_id", "version"])
             .select("doc_id", "version", "text", "from_text", "places")
             .mapInArrow(follow, "doc_id bigint, version bigint, runs array<struct<begin: int, end: int>>"))
     return (runs.where(F.size("runs") > 0).groupBy("doc_id", "version")
@@ -144,13 +148,14 @@ def cut_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Texts without such passages, null ones included, come back as they are. A document
     that repeats an earlier one from end to end comes back empty.
     """
-    runs = repeated_runs(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "runs")
+    runs = written(repeated_runs(docs, min_words).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "runs"), "passage-runs")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("_id"),
                        F.xxhash64("text").alias("_version"))
-    joined = rows.join(runs, ["_id", "_version"], "left")
-    cut = joined.where("runs IS NOT NULL").select("row", _without_runs("row.text", "runs").alias("_cut"))
-    whole = joined.where("runs IS NULL").select("row", "row.text", F.lit(0).cast("long").alias("removed_words"))
-    return cut.select("row", "_cut.*").unionByName(whole)
+    rows = rows.withColumn("_listed", key_filter(runs, "_id", "_version")("_id", "_version"))
+    joined = rows.where("_listed").join(runs, ["_id", "_version"], "left")
+    cut = joined.select("row", _without_runs("row.text", "runs").alias("_cut")).select("row", "_cut.*")
+    return cut.unionByName(rows.where("NOT _listed").select("row", "row.text", F.lit(0).cast("long").alias("removed_words")))
 
 
 def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
