@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.typing import typed_flights, typed_income, typed_market
 from contrail.plans import flights, income, rollups, traffic
-from contrail.session import build_session, ensure_checkpoint_dir
+from contrail.session import build_session, ensure_checkpoint_dir, sizing_conf
 from contrail.sources import csv_files, extracts, sinks
 
 HEADERLESS = ["cancellations_by_date", "cancellations_by_state", "cancellation_rate_by_date",
@@ -89,8 +89,7 @@ def _lines(spark: SparkSession, args, by_year: bool) -> DataFrame:
         paths = (csv_files.market_year_paths(args.market_dir, args.start, args.stop) if by_year
                  else args.market_dir)
         return csv_files.read_text_lines(spark, paths)
-    lines = extracts.market_lines(spark, args.extract)
-    return rollups.select_line_years(lines, args.start, args.stop) if by_year else lines
+    return extracts.market_lines(spark, args.extract)
 
 
 def run(spark: SparkSession, args) -> None:
@@ -101,7 +100,7 @@ def run(spark: SparkSession, args) -> None:
         by_year = name != "passengers_by_region_carrier_month"
         lines = _lines(spark, args, by_year)
         report = (getattr(rollups, name)(lines) if not by_year
-                  else getattr(rollups, name)(lines, args.start, args.stop))
+                  else getattr(rollups, name)(lines, args.start, args.stop, check_missing=not args.market_dir))
         sinks.write_tuples(report, out)
     elif name in MONTHLY:
         report = getattr(traffic, name)(typed_market(_raw_market(spark, args)), args.carrier)
@@ -124,7 +123,8 @@ def run(spark: SparkSession, args) -> None:
                         F.col("value2").alias("avg_arr_delay")]
             else:
                 key = "key_date" if report.endswith("by_date") else "key_state"
-                cols = [F.col(key), F.col("value1")]
+                whole = report.startswith("cancellations")
+                cols = [F.col(key), F.col("value1").cast("long") if whole else F.col("value1")]
             sinks.write_csv_parts(part.select(*cols).orderBy(cols[0]), f"{out}/{report}")
     elif name == "carrier_traffic_reports_one_scan":
         one = _once(traffic.carrier_traffic_reports_one_scan(typed_market(_raw_market(spark, args))))
@@ -150,8 +150,7 @@ def run(spark: SparkSession, args) -> None:
     elif name == "load_flight_records":
         sinks.write_table(_flights(spark, args), out)
     elif name == "load_market_table":
-        sinks.write_table(typed_market(_raw_market(spark, args)), out, ["year"],
-                          replace_partitions_only=args.replace_years_only)
+        sinks.write_table(typed_market(_raw_market(spark, args)), out, ["year"], only=args.replace_year)
     elif name == "load_income_filings":
         sinks.write_table(typed_income(_raw_income(spark, args)), out)
     elif name == "market_lines_to_table":
@@ -195,14 +194,18 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--carrier")
     p.add_argument("--start", type=int, default=1990)
     p.add_argument("--stop", type=int, default=2020)
-    p.add_argument("--replace-years-only", action="store_true")
+    p.add_argument("--replace-year", type=int, help="load_market_table: replace this year alone, with its rows "
+                   "from all given files; files of neighbouring years may hold some")
+    p.add_argument("--shared-folder", help="folder that all machines share, for jobs that work in steps")
+    p.add_argument("--input-bytes", type=int, help="size of the input, to size partitions by")
     p.add_argument("--master")
     return p.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(sys.argv[1:] if argv is None else argv)
-    spark = build_session(f"contrail-{args.report}", master=args.master)
+    spark = build_session(f"contrail-{args.report}", master=args.master, shared_folder=args.shared_folder,
+                          conf=sizing_conf(args.input_bytes) if args.input_bytes else None)
     run(spark, args)
 
 

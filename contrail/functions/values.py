@@ -14,12 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction, or a
-# bare fraction. No exponent, no white space, no NaN or Infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# bare fraction. No exponent, no white space (a final line feed included), no NaN or Infinity.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # A money amount: a decimal number with at most two digits after the point.
-CENTS_PATTERN = r"^[+-]?([0-9]+([.][0-9]{0,2})?|[.][0-9]{1,2})$"
+CENTS_PATTERN = r"^[+-]?([0-9]+([.][0-9]{0,2})?|[.][0-9]{1,2})\z"
 # An integer: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 _INF = float("inf")
 
@@ -28,6 +28,11 @@ def _quoted(name: str) -> str:
     return f"`{name}`"
 
 
+def _literal(pattern: str) -> str:
+    """A pattern as a SQL string, in which a backslash is written twice."""
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
 # --- the rules as Spark SQL expression text -------------------------------------------
 # Building a typed projection from SQL text costs one call into the JVM per
 # column instead of one per operator, which keeps wide projections cheap to plan.
@@ -36,20 +41,20 @@ def _quoted(name: str) -> str:
 def number_sql(name: str) -> str:
     """SQL text of `to_number` for a column name."""
     c = _quoted(name)
-    return (f"CASE WHEN {c} RLIKE '{DECIMAL_PATTERN}' AND abs(try_cast({c} AS DOUBLE)) < "
+    return (f"CASE WHEN {c} RLIKE {_literal(DECIMAL_PATTERN)} AND abs(try_cast({c} AS DOUBLE)) < "
             f"CAST('Infinity' AS DOUBLE) THEN try_cast({c} AS DOUBLE) END")
 
 
 def cents_sql(name: str) -> str:
     """SQL text of `to_cents` for a column name."""
     c = _quoted(name)
-    return f"CASE WHEN {c} RLIKE '{CENTS_PATTERN}' THEN try_cast({c} AS DECIMAL(18,2)) END"
+    return f"CASE WHEN {c} RLIKE {_literal(CENTS_PATTERN)} THEN try_cast({c} AS DECIMAL(18,2)) END"
 
 
 def int_sql(name: str) -> str:
     """SQL text of `to_int` for a column name."""
     c = _quoted(name)
-    return f"CASE WHEN {c} RLIKE '{INTEGER_PATTERN}' THEN try_cast({c} AS INT) END"
+    return f"CASE WHEN {c} RLIKE {_literal(INTEGER_PATTERN)} THEN try_cast({c} AS INT) END"
 
 
 def month_sql(name: str) -> str:

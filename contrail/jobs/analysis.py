@@ -60,3 +60,11 @@ def carrier_concentration_by_year(spark: SparkSession, extract_dir: str) -> Data
 
 def international_passengers_by_country_year(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.international_passengers_by_country_year(_market(spark, extract_dir))
+
+
+def passenger_miles_by_carrier_year(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.passenger_miles_by_carrier_year(_market(spark, extract_dir))
+
+
+def carrier_share_by_airport_pair_year(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.carrier_share_by_airport_pair_year(_market(spark, extract_dir))

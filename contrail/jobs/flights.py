@@ -84,3 +84,11 @@ def cancellations_by_origin_airport(spark: SparkSession, extract_dir: str) -> Da
 
 def delays_by_day_of_week(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.delays_by_day_of_week(_flights(spark, extract_dir))
+
+
+def on_time_share_by_carrier_month(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.on_time_share_by_carrier_month(_flights(spark, extract_dir))
+
+
+def delays_and_cancellations_by_route(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.delays_and_cancellations_by_route(_flights(spark, extract_dir))

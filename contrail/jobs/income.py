@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators.typing import typed_income
 from contrail.plans import income as plans
-from contrail.sources.extracts import income_records
+from contrail.sources.extracts import income_records, read_extract
 
 DEFAULT_CARRIER = plans.DEFAULT_CARRIER
 
@@ -61,3 +61,8 @@ def income_rejected_rows(spark: SparkSession, extract_dir: str) -> DataFrame:
 def reconcile_income_totals(spark: SparkSession, extract_dir: str,
                             carrier: str = DEFAULT_CARRIER) -> DataFrame:
     return plans.reconcile_income_totals(_income(spark, extract_dir), carrier)
+
+
+def net_income_by_quarter_p11(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Net income per quarter of the carriers that file Schedule P-1.1."""
+    return plans.net_income_by_quarter(typed_income(read_extract(spark, extract_dir, "p11_income")))

@@ -169,6 +169,33 @@ def busiest_airport_pairs_by_year(market: DataFrame, k: int = 10) -> DataFrame:
             .orderBy("year", "rank"))
 
 
+def passenger_miles_by_carrier_year(market: DataFrame) -> DataFrame:
+    """Passengers, passenger-miles and mean miles per passenger of each carrier and year.
+
+    Rows without passengers or distance are left out; unnamed traffic is a group.
+    """
+    rows = market.where("year IS NOT NULL AND passengers IS NOT NULL AND distance IS NOT NULL")
+    totals = rows.groupBy(NAME, "year").agg(
+        F.sum("passengers").alias("passengers"),
+        F.sum(F.col("passengers") * F.col("distance")).alias("passenger_miles"))
+    return (totals.withColumn("avg_miles", F.try_divide("passenger_miles", "passengers"))
+            .orderBy(NAME, "year"))
+
+
+def carrier_share_by_airport_pair_year(market: DataFrame) -> DataFrame:
+    """Each named carrier's share of the passengers between two airports per year.
+
+    Both directions count together; unnamed traffic counts in the pair's total only.
+    """
+    rows = market.where("year IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL AND passengers IS NOT NULL")
+    carriers = (rows.groupBy("year", F.least("origin", "dest").alias("airport_a"),
+                             F.greatest("origin", "dest").alias("airport_b"), NAME)
+                .agg(F.sum("passengers").alias("passengers")))
+    total = F.sum("passengers").over(Window.partitionBy("year", "airport_a", "airport_b"))
+    return (carriers.withColumn("share", F.try_divide(F.col("passengers"), total))
+            .where(F.col(NAME).isNotNull()).orderBy("year", "airport_a", "airport_b", NAME))
+
+
 def cargo_carriers_by_year(market: DataFrame) -> DataFrame:
     """Named carriers whose valid passengers add to 0 in a year while freight is positive."""
     yearly = (market.where(F.col("year").isNotNull() & F.col(NAME).isNotNull())
@@ -199,20 +226,19 @@ def carrier_concentration_by_year(market: DataFrame) -> DataFrame:
             .orderBy("data_source", "year"))
 
 
-def approx_distinct_routes_by_carrier_month(market: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct directed routes per carrier and month (HyperLogLog++).
+def approx_distinct_routes_by_carrier_month(market: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct directed routes per carrier and month (HLL sketch).
 
-    The sketch merges map-side, so a carrier with a huge share of rows sends
-    one small register array per partition through the shuffle. rsd 0.02
-    keeps 4096 registers (3 KB) per group; route counts per carrier and month
-    are bounded by the fixed airport set and stay in the sketch's linear-counting
-    range, where estimates are within a route or two of exact.
+    Sketches list small sets exactly and merge map-side, so groups of a few routes
+    cost little and a carrier with a huge share of rows sends one sketch per
+    partition through the shuffle. 2^14 registers keep the error of large groups
+    near 1 percent.
     """
     rows = market.where(_dom_or_intl() & F.col("year").isNotNull() & F.col("month").isNotNull()
                         & F.col(NAME).isNotNull() & F.col("origin").isNotNull()
                         & F.col("dest").isNotNull())
     return (rows.groupBy(year_month_padded("year", "month").alias("period"), NAME)
-            .agg(F.approx_count_distinct(F.struct("origin", "dest"), rsd).alias("routes"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat_ws(">", "origin", "dest"), lg_registers)).alias("routes"))
             .orderBy("period", NAME))
 
 

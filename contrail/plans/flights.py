@@ -141,6 +141,26 @@ def cancellations_by_date_state(flights: DataFrame) -> DataFrame:
                  _rate().alias("cancellation_rate")))
 
 
+def on_time_share_by_carrier_month(flights: DataFrame, minutes: int = 15) -> DataFrame:
+    """Share of each carrier's flights per month that arrive at most `minutes` late."""
+    counts = (flights.where("arr_delay IS NOT NULL")
+              .groupBy("unique_carrier", F.date_format("fl_date", "yyyy-MM").alias("month"))
+              .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("arr_delay") <= minutes).alias("on_time")))
+    return (counts.withColumn("on_time_share", F.col("on_time") / F.col("flights"))
+            .orderBy("unique_carrier", "month"))
+
+
+def delays_and_cancellations_by_route(flights: DataFrame) -> DataFrame:
+    """Flights, cancellations and mean delays (rows with both delays) per directed route."""
+    both = F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull()
+    return (flights.groupBy("origin", "dest")
+            .agg(F.count(F.lit(1)).alias("flights"), F.sum(F.col("cancelled").cast("long")).alias("cancellations"),
+                 F.avg("cancelled").alias("cancellation_rate"),
+                 F.avg(F.when(both, F.col("dep_delay"))).alias("avg_dep_delay"),
+                 F.avg(F.when(both, F.col("arr_delay"))).alias("avg_arr_delay"))
+            .orderBy("origin", "dest"))
+
+
 def delays_by_state(flights: DataFrame) -> DataFrame:
     """Rows with both delays, and their mean delays, per state text."""
     return (_with_both_delays(flights).groupBy("state")

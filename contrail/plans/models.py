@@ -9,6 +9,8 @@ place.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -49,12 +51,18 @@ def cancellation_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipel
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                           maxIter=max_iter),
+                           maxIter=max_iter, weightCol="flights"),
     ])
 
 
 def fit_cancellation_model(examples: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return cancellation_pipeline(reg_param).fit(examples)
+    """Fit on counted groups of equal features and label, which is the same fit on far fewer rows."""
+    groups = examples.groupBy(*RISK_FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("flights"))
+    model = cancellation_pipeline(reg_param).fit(groups)
+    fitted = model.stages[-1]
+    if fitted.summary.totalIterations >= fitted.getMaxIter():
+        warnings.warn("the cancellation model has not converged", stacklevel=2)
+    return model
 
 
 def score_cancellation_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -70,13 +78,13 @@ def cancellation_risk_model(flights: DataFrame, holdout_fraction: float = 0.2,
                             seed: int = 42) -> DataFrame:
     """Train on a random share of flights and score the held-out rest.
 
-    The split is Spark's seeded `randomSplit`, so it is repeatable for a
-    given input and partitioning; every held-out flight gets a probability.
+    A hash of the row decides, so equal rows fall on the same side and the split does
+    not depend on partitioning; every held-out flight gets a probability.
     """
     examples = cancellation_examples(flights)
-    train, held_out = examples.randomSplit([1.0 - holdout_fraction, holdout_fraction], seed)
-    model = fit_cancellation_model(train)
-    return score_cancellation_risk(model, held_out)
+    held_out = F.pmod(F.xxhash64(*examples.columns, F.lit(seed)), F.lit(10_000)) < holdout_fraction * 10_000
+    model = fit_cancellation_model(examples.where(~held_out))
+    return score_cancellation_risk(model, examples.where(held_out))
 
 
 # --- passenger forecast -----------------------------------------------------------------

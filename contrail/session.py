@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +21,18 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "contrail", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with contrail's defaults plus `conf`."""
+                  conf: dict[str, str] | None = None, shared_folder: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with contrail's defaults plus `conf`.
+
+    `shared_folder` becomes `spark.checkpoint.dir`, the folder all machines of the
+    cluster share; jobs that work in steps need one from here or from Spark's own
+    configuration.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    shared = {"spark.checkpoint.dir": shared_folder} if shared_folder else {}
+    for key, value in {**DEFAULT_CONF, **shared, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -50,24 +55,16 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str,
     }
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
     Streaming progress, checkpoints and intermediate tables live here so that
-    they survive the loss of any executor. On a cluster the setting is
-    required. Only a single-machine (`local[...]`) session without the setting
-    gets a fresh private folder, which is then recorded in the session.
+    they survive the loss of any executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not _is_local(spark):
-            raise RuntimeError("spark.checkpoint.dir is not set; contrail needs a shared folder")
-        path = tempfile.mkdtemp(prefix="contrail-shared-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        raise RuntimeError("this job works in steps and needs a folder that all machines share: "
+                           "set spark.checkpoint.dir or pass shared_folder to build_session")
     return path.rstrip("/")
 
 

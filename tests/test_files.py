@@ -103,14 +103,21 @@ def test_tuple_lines(spark, tmp_path):
     assert [r[0] for r in got] == ["(D,,,3)", "(D,Acme Air, LLC,1990-1,15)"]
 
 
-def test_partitioned_table_replaces_only_reloaded_years(spark, tmp_path):
-    df = spark.createDataFrame([(1990, 1.0), (1991, 2.0)], "year int, v double")
+def test_reload_of_one_year_leaves_its_neighbours_whole(spark, tmp_path):
+    df = spark.createDataFrame([(1994, 1.0), (1995, 2.0), (1995, 3.0), (1996, 4.0)], "year int, v double")
     out = str(tmp_path / "table")
     sinks.write_table(df, out, ["year"])
-    sinks.write_table(spark.createDataFrame([(1991, 5.0)], "year int, v double"), out, ["year"],
-                      replace_partitions_only=True)
+    # The yearly file also holds a row of each neighbouring year.
+    reload = spark.createDataFrame([(1994, 9.0), (1995, 5.0), (1996, 9.0)], "year int, v double")
+    sinks.write_table(reload, out, ["year"], only=1995)
     got = as_set(spark.read.parquet(out).select("year", "v").collect())
-    assert got == as_set([(1990, 1.0), (1991, 5.0)])
+    assert got == as_set([(1994, 1.0), (1995, 5.0), (1996, 4.0)])
+
+
+def test_partitioned_table_has_few_files_per_year(spark, tmp_path):
+    out = str(tmp_path / "table")
+    sinks.write_table(spark.range(0, 400, 1, 16).selectExpr("cast(1990 + id % 4 AS int) AS year", "id"), out, ["year"])
+    assert len(glob.glob(f"{out}/year=*/part-*")) == 4
 
 
 def test_typed_table_prunes_years_and_gives_same_reports(spark, data_root, tmp_path):

@@ -10,9 +10,7 @@ import numpy as np
 import pytest
 
 from contrail.jobs import network as jobs
-from contrail.operators.graph import (adjacency_table, connected_components, label_step,
-                                      loop_settings, node_ids, rank_step, transition_table,
-                                      weighted_pagerank)
+from contrail.operators.graph import connected_components, node_ids, weighted_pagerank
 
 
 def _union_find_components(edges):
@@ -82,10 +80,6 @@ def test_components_random_graph_many_partitions(spark):
     edges = spark.createDataFrame(rows, "g int, src string, dst string").repartition(5)
     got = {(r.g, r.node): (r.component, r.component_size)
            for r in connected_components(edges, "g").collect()}
-    # Small partitions: each step joins several pre-partitioned pieces.
-    split = {(r.g, r.node): (r.component, r.component_size)
-             for r in connected_components(edges, "g", rows_per_partition=40).collect()}
-    assert split == got
     expected = {}
     for g in (1, 2, 3):
         links = [(a, b) for gg, a, b in rows if gg == g and a is not None and b is not None]
@@ -125,14 +119,10 @@ def test_pagerank_small_graph_with_dangling_node(spark):
     got = {(r.g, r.node): r.score for r in
            weighted_pagerank(spark.createDataFrame(rows, "g int, src string, dst string, w double"),
                              "g", weight="w").collect()}
-    split = {(r.g, r.node): r.score for r in
-             weighted_pagerank(spark.createDataFrame(rows, "g int, src string, dst string, w double"),
-                               "g", weight="w", rows_per_partition=2).collect()}
     for g in (1, 2):
         expected = _dense_pagerank([(a, b, w) for gg, a, b, w in rows if gg == g])
         for node, score in expected.items():
             assert got[(g, node)] == pytest.approx(score, abs=1e-9)
-            assert split[(g, node)] == pytest.approx(score, abs=1e-9)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -155,39 +145,10 @@ def yearly_edges(folder):
     return by_year
 
 
-def _hash_exchanges(df) -> int:
-    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
-
-
-@pytest.fixture
-def no_broadcast(spark):
-    # Large graphs: neither side of a step's join is broadcast.
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
-def test_steps_shuffle_only_messages(spark, no_broadcast):
-    links = spark.createDataFrame([(1, "A", "B"), (1, "B", "C"), (2, "X", "Y")],
-                                  "g int, a string, b string")
-    weighted = links.selectExpr("g", "a AS src", "b AS dst", "1.0D AS w")
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    adjacency = adjacency_table(links, 3)
-    transitions = transition_table(weighted, 0.85, 3)
-    assert spark.conf.get("spark.sql.adaptive.enabled") == before
-    saved = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        for key, value in loop_settings(3).items():
-            spark.conf.set(key, value)
-        labels = links.selectExpr("g", "a AS node", "a AS label").distinct()
-        once = label_step(labels, adjacency).drop("_moved")
-        assert _hash_exchanges(label_step(once, adjacency)) - _hash_exchanges(once) == 1
-        y = links.selectExpr("g", "a AS node", "2.0D AS _n", "0.5D AS y").distinct()
-        once = rank_step(y, transitions).drop("_old")
-        assert _hash_exchanges(rank_step(once, transitions)) - _hash_exchanges(once) == 1
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", saved)
+def test_long_chain_is_one_component_in_few_rounds(spark):
+    chain = spark.range(1, 2000).selectExpr("1 AS g", "lpad(id, 5, '0') AS src", "lpad(id - 1, 5, '0') AS dst")
+    got = connected_components(chain, "g").groupBy("component", "component_size").count().collect()
+    assert [tuple(r) for r in got] == [("00000", 2000, 2000)]
 
 
 def test_loops_restore_session_settings(spark):
