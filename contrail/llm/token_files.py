@@ -8,6 +8,7 @@ can be read by itself, so readers split the work as they like.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -34,7 +35,7 @@ _BLOCKS = """part int, part_start long, n_tokens long, doc_ids array<bigint>, do
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer and remembers the pieces it has seen."""
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -53,6 +54,12 @@ class PieceEncoder:
         return [b"".join([*map(self.known.__getitem__, pieces), end]) for pieces in split]
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str) -> PieceEncoder:
+    """One encoder per worker process, so that tasks share what it remembers."""
+    return PieceEncoder(definition)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """(doc_id, ids) with the ids of every whole text as little-endian 32-bit integers.
 
@@ -63,7 +70,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
             for start, texts in slices(batch["text"]):
                 ids = encoder.encode([t or "" for t in texts.to_pylist()], end_id)
