@@ -100,7 +100,9 @@ def connected_components(edges: DataFrame, group: str, src: str = "src",
     id_links = (links
                 .join(ids.select("g", F.col("node").alias("a"), F.col("id").alias("_a")), ["g", "a"])
                 .join(ids.select("g", F.col("node").alias("b"), F.col("id").alias("_b")), ["g", "b"])
-                .select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+                .select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+                # A node whose only links lack their other end is a component by itself.
+                .unionByName(ids.select(F.col("id").alias("a"), F.col("id").alias("b"))))
     labels = _checkpoint(component_labels(id_links).withColumnRenamed("node", "_id"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     names = ids.select("g", "node", F.col("id").alias("_id"))
