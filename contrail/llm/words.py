@@ -90,7 +90,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, begin, np.flatnonzero(last) + 1, np.searchsorted(begin, offsets))
 
 
-def slices(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column into pieces of about `max_bytes`, never inside a text; yields the
     position of each piece's first row with the piece. Keeps the arrays built per
     piece small, whatever the batch size."""
