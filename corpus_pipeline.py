@@ -14,7 +14,12 @@ from contrail.llm.tables import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier trained on the folder's labels does not find toxic."""
+    """Documents that a classifier trained on the folder's labels does not find toxic.
+
+    From here on the session hands Python at most 1,000 rows at once, as whole texts are
+    long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return toxicity.drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
