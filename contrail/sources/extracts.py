@@ -68,3 +68,11 @@ def typed_market_table(spark: SparkSession, table_path: str, start: int | None =
     if stop is not None:
         table = table.where(F.col("year") < stop)
     return table
+
+
+def flight_legs(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return read_extract(spark, extract_dir, "flight_legs")
+
+
+def segment_records(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return read_extract(spark, extract_dir, "t100_segment")
