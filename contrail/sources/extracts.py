@@ -1,7 +1,8 @@
 """The Parquet extracts: one file per raw table in an extract folder.
 
 An extract folder holds `flight_records.parquet`, `t100_market.parquet`,
-`p12_income.parquet` and `market_lines.parquet`, each the raw text of the
+`p12_income.parquet`, `market_lines.parquet`, `flight_legs.parquet` and
+`t100_segment.parquet`, each the raw text of the
 source files plus the loader's `source_file` (and `loaded_at`) columns.
 Reading goes through `spark.read.parquet`, so column pruning and filter
 push-down reach the scan.
