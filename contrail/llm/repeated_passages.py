@@ -3,8 +3,9 @@
 Passages seldom begin and end with a line, so texts are compared as rows of words,
 whatever their line breaks. Of all short runs of words, winnowing keeps as fingerprints
 the one with the smallest hash in every window; two equal passages of `min_words` words
-always share one. Equal fingerprints say where to look, the passages around them are
-followed to both ends, and the later copy goes.
+always share one. Equal fingerprints say where to look. There, every passage of exactly
+`min_words` words is compared with all others, so that a text which shares less than that
+cannot hide one which shares it all; every copy but the first goes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from contrail.llm.key_filter import key_filter
 from contrail.llm.tables import written
-from contrail.llm.words import RangeHashes, slices, split_words
+from contrail.llm.words import RangeHashes, mix, slices, split_words
 
 RUN_WORDS = 16
 
@@ -43,17 +44,30 @@ def fingerprints(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarra
     return text[chosen], chosen - words.rows[text[chosen]], hashes[chosen]
 
 
-def _matching_runs(later: np.ndarray, earlier: np.ndarray, places: np.ndarray, sources: np.ndarray,
-                   min_words: int) -> list[tuple[int, int]]:
-    """Word ranges of `later` that equal text of `earlier` around the given places."""
-    runs, shifts = [], places - sources
-    for shift in np.unique(shifts):
-        low, high = max(shift, 0), min(len(later), len(earlier) + shift)
-        breaks = np.flatnonzero(later[low:high] != earlier[low - shift:high - shift]) + low
-        after = np.unique(np.searchsorted(breaks, places[shifts == shift]))
-        edges = np.concatenate([[low - 1], breaks, [high]])
-        runs += [(int(edges[i]) + 1, int(edges[i + 1])) for i in after if edges[i + 1] - edges[i] - 1 >= min_words]
-    return runs
+def _passages(texts: pa.Array, places: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
+    """(text index, word position, hash, second hash, again) of every passage of `min_words`
+    words around a fingerprint at the given places; `again` if the text held it before."""
+    words = split_words(texts)
+    hashes = words.hashes()
+    text = np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy())
+    at = places.flatten().to_numpy() + words.rows[text]
+    change = np.zeros(len(hashes) + 1, dtype=np.int64)
+    np.add.at(change, np.maximum(at - min_words + RUN_WORDS, words.rows[text]), 1)
+    np.add.at(change, np.minimum(at, words.rows[text + 1] - min_words) + 1, -1)
+    begin = np.flatnonzero(np.cumsum(change))
+    text = np.searchsorted(words.rows, begin, side="right") - 1
+    one, two = (RangeHashes(h).of(begin, begin + min_words) for h in (hashes, mix(hashes)))
+    order = np.lexsort((two, one, text))  # keeps equal passages in the order of the text
+    again = np.zeros(len(begin), dtype=bool)
+    again[order[1:]] = np.all([x[order[1:]] == x[order[:-1]] for x in (text, one, two)], axis=0)
+    return text, begin - words.rows[text], one, two, again
+
+
+def _joined(places: np.ndarray, min_words: int) -> list[dict]:
+    """The word ranges covered by passages that begin at the given places."""
+    places = np.sort(places)
+    gaps = np.flatnonzero(np.diff(places) > min_words) + 1
+    return [{"begin": int(part[0]), "end": int(part[-1]) + min_words} for part in np.split(places, gaps)]
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -78,37 +92,36 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     marks = written(texts.mapInArrow(find, "doc_id bigint, version bigint, place int, hash bigint"), "passage-marks")
     repeated = written(marks.groupBy("hash").count().where("count > 1").select("hash"), "passage-hashes")
     marks = marks.where(key_filter(repeated, "hash")("hash")).join(repeated, "hash")
-    marks = written(marks.select("hash", F.struct("doc_id", "version", "place").alias("here")), "passage-repeats")
-    firsts = marks.groupBy("hash").agg(F.min("here").alias("source"))
-    pairs = (marks.join(firsts, "hash").where("here != source")
-             .groupBy("here.doc_id", "here.version", F.col("source.doc_id").alias("from_id"), F.col("source.version").alias("from_version"))
-             .agg(F.collect_set(F.struct("here.place", F.col("source.place").alias("source"))).alias("places")))
-    pairs = written(pairs, "passage-pairs")
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Numbers that follow the order of the documents keep the rows of passages short.
+    numbered = written(marks.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
+                       .orderBy("doc_id", "version").withColumn("document", F.monotonically_increasing_id()), "passage-places")
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, part in slices(batch["text"]):
+                text, place, one, two, again = _passages(part, batch["places"].slice(start, len(part)), min_words)
+                yield pa.record_batch({
+                    "document": batch["document"].take(pa.array(text + start)), "place": pa.array(place, pa.int32()),
+                    "one": pa.array(one.view(np.int64)), "two": pa.array(two.view(np.int64)), "again": pa.array(again)})
+
+    is_marked = key_filter(numbered, "doc_id", "version")("doc_id", "version")
+    passages = written(texts.where(is_marked).join(numbered, ["doc_id", "version"]).select("document", "text", "places")
+                       .mapInArrow(spell_out, "document bigint, place int, one bigint, two bigint, again boolean"), "passages")
+    firsts = (passages.groupBy("one", "two").agg(F.min("document").alias("first"), F.max("document").alias("last"))
+              .where("first < last").select("one", "two", "first"))
+    later = (passages.where("NOT again").join(firsts, ["one", "two"]).where("document > first")
+             .unionByName(passages.where("again"), allowMissingColumns=True))
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for later, earlier, places in zip(batch["text"], batch["from_text"], batch["places"], strict=True):
-                both = split_words(pa.array([later.as_py(), earlier.as_py()]))
-                hashes = both.hashes()
-                flat = places.values
-                found.append(_matching_runs(
-                    hashes[:both.rows[1]], hashes[both.rows[1]:], flat.field("place").to_numpy().astype(np.int64),
-                    flat.field("source").to_numpy().astype(np.int64), min_words))
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "version": batch["version"],
-                "runs": pa.array([[{"begin": a, "end": b} for a, b in runs] for runs in found],
+                "document": batch["document"],
+                "runs": pa.array([_joined(p.values.to_numpy(), min_words) for p in batch["places"]],
                                  pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))})
 
-    is_source = key_filter(pairs, "from_id", "from_version")("doc_id", "version")
-    is_later = key_filter(pairs, "doc_id", "version")("doc_id", "version")
-    sources = texts.where(is_source).select(F.col("doc_id").alias("from_id"), F.col("version").alias("from_version"),
-                              F.col("text").alias("from_text"))
-    runs = (pairs.join(sources, ["from_id", "from_version"]).join(texts.where(is_later), ["doc_id", "version"])
-            .select("doc_id", "version", "text", "from_text", "places")
-            .mapInArrow(follow, "doc_id bigint, version bigint, runs array<struct<begin: int, end: int>>"))
-    return (runs.where(F.size("runs") > 0).groupBy("doc_id", "version")
-            .agg(F.flatten(F.collect_set("runs")).alias("runs")))
+    runs = (later.groupBy("document").agg(F.collect_set("place").alias("places"))
+            .mapInArrow(join_up, "document bigint, runs array<struct<begin: int, end: int>>"))
+    return runs.join(numbered.select("document", "doc_id", "version"), "document").select("doc_id", "version", "runs")
 
 
 def cut_runs(text: str, runs: list[dict]) -> tuple[str, int]:

@@ -174,6 +174,18 @@ def test_repeated_passages_go_once(odd_docs, no_docs):
     assert repeated_passages.cut_repeats(no_docs).count() == 0
 
 
+def test_short_overlap_hides_no_repeated_passage(spark):
+    rng = random.Random(7)
+    rows, expected = [], {}
+    for i in range(12):
+        passage = prose(rng, 60).split()
+        for doc_id, shared, removed in ((i, 49, 0), (100 + i, 60, 0), (200 + i, 60, 60)):
+            rows.append((doc_id, " ".join([prose(rng, 40), *passage[:shared], prose(rng, 40)])))
+            expected[doc_id] = removed
+    cut = repeated_passages.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.row.doc_id: r.removed_words for r in cut} == expected
+
+
 def test_quality_measures_and_guarantee(spark, odd_docs, no_docs):
     # Made-up texts: bad ones carry symbols, in a language with enough labels to prove it.
     rng = random.Random(4)
