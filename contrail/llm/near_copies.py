@@ -11,12 +11,13 @@ from a few machine words. The work gets smaller at each step:
 3. What is connected that way forms a family. Full sets are compared within families
    alone, and only links that join something new are written down.
 
-No step lists the pairs of a group, and no group has to fit into one task.
+No step lists the pairs of a large group, and no group has to fit into one task: where
+some of its members are compared with all, both are dealt into parts of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ _LANES = 64 // BITS
 _SIGNATURE = BANDS * ROWS // _LANES
 _KEYS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).reshape(2, -1)
 _BLOCK = 500
+_LARGE_BAND, _BAND_BLOCK = 100, 4_000
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +110,61 @@ def estimated_similarity(a: str, b: str) -> Column:
     return 1 - unequal / (BANDS * ROWS) / (1 - 0.5**BITS)
 
 
+def _deal(members: DataFrame, asked: DataFrame, group: str, size: int) -> DataFrame:
+    """Rows in which every asked row meets every member of its `group` in one (block, part).
+
+    Each of these holds about `size` members and as many asked rows at most.
+    """
+    def pieces(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
+
+    counts = pieces(members, "block").join(pieces(asked, "part"), group).select(
+        group, F.struct("block", "part").alias("_pieces"))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(counts, group).select(
+            *rows.columns, F.pmod(F.xxhash64("id"), f"_pieces.{own}").alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"_pieces.{other}") - 1)).alias(other),
+            F.lit(own == "part").alias("asked"))
+
+    return spread(members, "block", "part").unionByName(spread(asked, "part", "block"))
+
+
+def _joining_links(ids: np.ndarray, asked: np.ndarray, linked: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """Of the links between asked rows and all others, those that join something new."""
+    links, label = [], np.unique(ids, return_inverse=True)[1]
+    for i in np.flatnonzero(asked):
+        near = np.flatnonzero(linked(i))
+        labels, first = np.unique(label[near], return_index=True)
+        new = near[first[labels != label[i]]]
+        if len(new):
+            links += [(int(ids[i]), int(ids[j])) for j in new]
+            label[np.isin(label, labels)] = label[i]
+    return links
+
+
+def _link_table(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _alike_links(table: pa.Table, least: float) -> pa.Table:
+    """(a, b) links between asked rows and others whose `bits` are estimated at `least`."""
+    bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _SIGNATURE)
+
+    def linked(i: int) -> np.ndarray:
+        x = bits ^ bits[i]
+        unequal = np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
+        return 1 - unequal / (BANDS * ROWS) / (1 - 0.5**BITS) >= least
+
+    return _link_table(_joining_links(table["id"].to_numpy(), table["asked"].to_numpy(), linked))
+
+
 def candidate_links(classes: DataFrame, least: float) -> DataFrame:
     """(a, b): links that connect all documents sharing a band and estimated at `least`.
 
     `classes` holds (id, bands, bits). Every document of a band is compared with the
-    band's leader; those unlike it are compared with the rest of the band.
+    band's leader; those unlike it are compared with the rest of the band. In a large
+    band, only links that join something new are kept of these.
     """
     members = classes.select("id", F.explode("bands").alias("band"))
     leaders = written(members.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("_n"))
@@ -126,16 +178,20 @@ def candidate_links(classes: DataFrame, least: float) -> DataFrame:
         .join(bits.select(F.col("id").alias("leader"), F.col("bits").alias("leader_bits")), "leader")
         .select("band", "_n", "id", "leader", "bits",
                 (estimated_similarity("bits", "leader_bits") >= least).alias("alike")), "near-copy-meetings")
-    unlike = met.where("NOT alike AND _n > 2").select("band", F.col("id").alias("a"), F.col("bits").alias("a_bits"))
-    others = met.where("_n > 2").select("band", F.col("id").alias("b"), F.col("bits").alias("b_bits"), "alike")
+    small = met.where(f"_n BETWEEN 3 AND {_LARGE_BAND}")
+    unlike = small.where("NOT alike").select("band", F.col("id").alias("a"), F.col("bits").alias("a_bits"))
+    others = small.select("band", F.col("id").alias("b"), F.col("bits").alias("b_bits"), "alike")
     rest = unlike.join(others, (unlike["band"] == others["band"]) & (F.col("a") != F.col("b"))
                        & (F.col("alike") | (F.col("a") < F.col("b")))
                        & (estimated_similarity("a_bits", "b_bits") >= least))
+    large = met.where(f"_n > {_LARGE_BAND}")
+    dealt = _deal(large.select("band", "id", "bits"), large.where("NOT alike").select("band", "id", "bits"), "band", _BAND_BLOCK)
+    joining = dealt.groupBy("band", "block", "part").applyInArrow(lambda table: _alike_links(table, least), "a bigint, b bigint")
     return met.where("alike").select(F.col("leader").alias("a"), F.col("id").alias("b")).unionByName(
-        rest.select("a", "b")).distinct()
+        rest.select("a", "b")).unionByName(joining).distinct()
 
 
-def _block_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def _block_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
     """Links that connect the sets as all links at `percent` or more would.
 
     Without `asked` sets, the others are compared with each other. With them, only
@@ -153,11 +209,9 @@ def _block_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, per
         marked[own] = 0
         return 100 * common >= percent * (sizes + sizes[i] - common)
 
+    if asked is not None:
+        return _joining_links(ids, asked, linked)
     links = []
-    if asked.any():
-        for i in np.flatnonzero(asked):
-            links += [(int(ids[i]), int(ids[j])) for j in np.flatnonzero(linked(i) & (ids != ids[i]))]
-        return links
     unseen = np.ones(len(sets), dtype=bool)
     while unseen.any():
         queue = [int(np.argmax(unseen))]
@@ -172,14 +226,15 @@ def _block_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, per
 
 
 def _compare(rows: DataFrame, percent: int) -> DataFrame:
-    """(a, b) links from (family, block, id, asked, shingles) rows, block by block."""
+    """(a, b) links from (family, block, id, shingles) rows, block by block, or from such
+    rows with `part` and `asked`, part by part."""
+    parted = "part" in rows.columns
+
     def run(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, dtype="<u8") for s in table["shingles"].to_pylist()]
-        links = _block_links(table["id"].to_numpy(), sets, table["asked"].to_numpy(), percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
-                         "b": pa.array([b for _, b in links], pa.int64())})
+        return _link_table(_block_links(table["id"].to_numpy(), sets, table["asked"].to_numpy() if parted else None, percent))
 
-    return rows.groupBy("family", "block").applyInArrow(run, "a bigint, b bigint")
+    return rows.groupBy("family", "block", *["part"] * parted).applyInArrow(run, "a bigint, b bigint")
 
 
 def confirmed_links(docs: DataFrame, families: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -204,11 +259,11 @@ def confirmed_links(docs: DataFrame, families: DataFrame, words_each: int, perce
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     sets = written(texts.where(key_filter(families, "id")("id")).join(placed, "id")
                    .mapInArrow(run, "id bigint, family bigint, block bigint, shingles binary"), "near-copy-sets")
-    links = written(_compare(sets.withColumn("asked", F.lit(False)), percent), "near-copy-links")
+    links = written(_compare(sets, percent), "near-copy-links")
     large = blocks.where("blocks > 1")
     if large.isEmpty():
         return links
-    sets = sets.join(large, "family")
+    sets = sets.join(large, "family").select("family", "id", "shingles")
     done = sets.select("id").limit(0)
     for everyone in (False, True):
         parts = (sets.select("id", "family").join(component_labels(links).withColumnRenamed("node", "id"), "id", "left")
@@ -220,9 +275,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, words_each: int, perce
         else:
             chosen = sizes.select(F.col("first").alias("id"))
         chosen = written(chosen.join(done, "id", "left_anti").distinct(), "near-copy-asked")
-        asked = (sets.join(chosen, "id").select("family", "id", "shingles", F.explode(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).withColumn("asked", F.lit(True)))
-        found = _compare(sets.select("family", "id", "shingles", "block", F.lit(False).alias("asked")).unionByName(asked), percent)
+        found = _compare(_deal(sets, sets.join(chosen, "id").select(*sets.columns), "family", _BLOCK), percent)
         links = written(links.unionByName(found), "near-copy-links")
         done = chosen
     return links

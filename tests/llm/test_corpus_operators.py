@@ -113,6 +113,35 @@ def test_near_copies_match_brute_force(spark, odd_docs, no_docs, monkeypatch):
     assert near_copies.near_copy_groups(no_docs).count() == 0
 
 
+def test_near_copies_compare_large_families_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "_BLOCK", 10)
+    sizes, compare = [], near_copies._compare
+
+    def measured(rows, percent):
+        keys = [c for c in ("family", "block", "part") if c in rows.columns]
+        sizes.append(max((r["count"] for r in rows.groupBy(*keys).count().collect()), default=0))
+        return compare(rows, percent)
+
+    monkeypatch.setattr(near_copies, "_compare", measured)
+    rng = random.Random(9)
+    base = prose(rng, 300)  # one template with different endings: alike, but no copies
+    docs = spark.createDataFrame([(i, f"{base} {prose(rng, 55)}") for i in range(100)], "doc_id long, text string")
+    assert near_copies.near_copy_groups(docs, words_each=2).where("kept").count() == 100
+    assert len(sizes) > 1 and max(sizes) <= 50
+
+
+def test_large_band_lists_no_pairs(spark):
+    bits = {0: [0] * 5, 1: [-1] * 5, 2: [0x5555555555555555] * 5}
+    rows = [(i, [7], bits[1 + i % 2 if i else 0]) for i in range(301)]
+    links = near_copies.candidate_links(spark.createDataFrame(rows, "id long, bands array<long>, bits array<long>"), 0.63)
+    found = links.collect()
+    assert len(found) < 1000
+    parts = collections.defaultdict(set)
+    for r in near_copies.component_labels(links).collect():
+        parts[r.component].add(r.node)
+    assert sorted(map(sorted, parts.values())) == [list(range(1, 301, 2)), list(range(2, 301, 2))]
+
+
 def test_token_files_round_trip(spark, odd_docs, no_docs, tmp_path):
     from tokenizers import Tokenizer
 
