@@ -150,8 +150,8 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 8_000, max_unlabe
     """Fit on a bounded sample of the documents whose labels are not held out.
 
     The sample holds at most `max_toxic` confirmed toxic texts and `max_unlabelled`
-    others, those with the smallest hashes of their ids, and fewer where the texts are so
-    long that the sample would pass `max_chars`. The share of toxic texts is counted over
+    others, those with the smallest hashes of their ids. Texts that do not fit into what is
+    left of `max_chars` are passed over for the next ones. The share of toxic texts is counted over
     all labels that may be used. Null labels count as no label.
     """
     usable = labels.where(~held_out()).where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -163,12 +163,12 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 8_000, max_unlabe
 
     def smallest(frame: DataFrame, count: int) -> list[int]:
         chosen, left = [], max_chars // 2
-        for doc_id, chars in frame.orderBy(order, "doc_id").select("doc_id", "chars").limit(count).collect():
-            left -= chars or 0
-            if left < 0 and chosen:
-                break
-            chosen.append(doc_id)
-        return chosen
+        fitting = frame.where(F.coalesce("chars", F.lit(0)) <= left)
+        for doc_id, chars in fitting.orderBy(order, "doc_id").select("doc_id", "chars").limit(count).collect():
+            if (chars or 0) <= left:
+                left -= chars or 0
+                chosen.append(doc_id)
+        return chosen or [r.doc_id for r in frame.orderBy("chars", order).limit(1).collect()]
 
     toxic_ids = smallest(open_docs.join(usable.where("toxic = 1"), "doc_id", "left_semi"), max_toxic)
     other_ids = smallest(open_docs.where("doc_id IS NOT NULL"), max_unlabelled)

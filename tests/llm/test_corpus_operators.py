@@ -55,6 +55,16 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark, odd_docs, no_
     assert toxicity.score_documents(no_docs, marks).count() == 0
 
 
+def test_long_texts_leave_room_for_others_in_the_sample(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "fit", lambda toxic, unlabelled, share: sizes.append((len(toxic), len(unlabelled))))
+    docs = spark.createDataFrame([(i, "word " * (5000 if i % 5 == 0 else 4)) for i in range(200)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i % 2)) for i in range(200)], "doc_id long, toxic int")
+    toxicity.train(docs, marks, max_chars=20_000)
+    short = [i for i in range(200) if i % 5 and zlib.crc32(str(i).encode()) % 4 != 2]
+    assert sizes == [(sum(i % 2 for i in short), len(short))]
+
+
 def test_bucket_lengths_waste_least(spark, odd_docs, no_docs):
     lengths, counts = np.array([1, 2, 5, 9, 10, 30]), np.array([4, 1, 7, 2, 2, 1])
 
