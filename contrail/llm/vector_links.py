@@ -9,6 +9,7 @@ compared in blocks of bounded size. Distances are angles, for which triangles ho
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -73,15 +74,12 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(v.as_py() for v in vectors), dtype="<f8").reshape(len(vectors), -1)
 
 
-def unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """(vec_id, unit) in double precision for vectors that have a direction.
+def unit_vectors(embeddings: DataFrame, size: int) -> DataFrame:
+    """(vec_id, unit) in double precision for vectors of `size` parts that have a direction.
 
-    Vectors that are null, zero or hold null or non-finite parts are left out, as are
-    those that are not as long as most.
+    Vectors that are zero or hold null or non-finite parts are left out.
     """
-    lengths = embeddings.where("embedding IS NOT NULL AND vec_id IS NOT NULL").groupBy(F.size("embedding").alias("size")).count()
-    usual = lengths.orderBy(F.desc("count"), "size").first()
-    vectors = embeddings.where(F.size("embedding") == (usual["size"] if usual else -1)).select(
+    vectors = embeddings.where(F.size("embedding") == size).select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,21 +129,14 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
     return pa.table({"vec_id": ids[used], "links": links[used], "root": root[used]})
 
 
-def vector_groups(embeddings: DataFrame, cosine: float = 0.95, max_leaves: int = 2_048) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of `embeddings`.
-
-    `n_links` counts the other vectors at `cosine` or more, `component_id` is the smallest
-    vec_id reachable over such links, and only the vector of that id is `kept`. Vectors
-    without a direction are linked with nothing. Rows with one id are one vector.
-    """
+def _links_of_size(embeddings: DataFrame, size: int, cosine: float, max_leaves: int) -> DataFrame | None:
+    """(vec_id, links, root) rows of the blocks of all vectors of `size` parts, if there are any."""
     spark = embeddings.sparkSession
-    units = written(unit_vectors(embeddings).dropDuplicates(["vec_id"]), "vector-units")
+    units = written(unit_vectors(embeddings, size).dropDuplicates(["vec_id"]), "vector-units")
     count = units.count()
     leaves = min(max_leaves, -(-count // BLOCK))
-    everyone = embeddings.select(F.col("vec_id").cast("bigint"))
     if not count:
-        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                               F.lit(True).alias("kept"))
+        return None
     sample = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(8 * leaves).toArrow()
     tree = build_tree(_matrix(sample["unit"].combine_chunks()), leaves)
     centres, reach = spark.sparkContext.broadcast(tree.centres), float(np.arccos(cosine))
@@ -190,8 +181,27 @@ def vector_groups(embeddings: DataFrame, cosine: float = 0.95, max_leaves: int =
     members = placed.select("leaf", F.pmod(hashed, per_leaf.cast("long")).alias("block"), "vec_id", "unit",
                             F.lit(True).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
                             F.lit(True).alias("member"))
-    found = written(members.unionByName(visitors).groupBy("leaf", "block", "part")
+    return written(members.unionByName(visitors).groupBy("leaf", "block", "part")
                     .applyInArrow(lambda table: _linked(table, cosine), "vec_id bigint, links bigint, root bigint"), "vector-links")
+
+
+def vector_groups(embeddings: DataFrame, cosine: float = 0.95, max_leaves: int = 2_048) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of `embeddings`.
+
+    `n_links` counts the other vectors of the same length at `cosine` or more,
+    `component_id` is the smallest vec_id reachable over such links, and only the vector of
+    that id is `kept`. Vectors without a direction are linked with nothing. Rows with one id
+    are one vector.
+    """
+    everyone = embeddings.select(F.col("vec_id").cast("bigint"))
+    sizes = (embeddings.where("vec_id IS NOT NULL AND size(embedding) > 0").groupBy(F.size("embedding").alias("size"))
+             .count().where("count > 1").orderBy("size").collect())
+    links = [_links_of_size(embeddings, r["size"], cosine, max_leaves) for r in sizes]
+    links = [x for x in links if x is not None]
+    if not links:
+        return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                               F.lit(True).alias("kept"))
+    found = functools.reduce(DataFrame.unionByName, links)
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     components = component_labels(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")

@@ -258,3 +258,10 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.vector_groups(rows).collect()}
     assert got == {**{i: (0, i) for i in range(306)}, **expected}
     assert vector_links.vector_groups(rows.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 2.0, 3.0], [3.0, 2.0, 1.0], [1.0, 2.0, 3.0], [1.0, 2.0], [2.0, 4.0], [1.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.vector_groups(rows).collect()}
+    assert got == {0: (1, 0), 1: (0, 1), 2: (1, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
