@@ -69,8 +69,9 @@ class Words(NamedTuple):
         return RangeHashes(self.data).of(self.begin, self.end)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; a null text has none. `lower` maps A-Z to a-z."""
+def split_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = _IN_WORD) -> Words:
+    """Find the words of every text; a null text has none. `lower` maps A-Z to a-z, and
+    `in_word` says for each byte whether it belongs to a word."""
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -79,7 +80,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
