@@ -38,3 +38,9 @@ def year_quarter(year: Column | str, quarter: Column | str) -> Column:
 def month_key(day: Column | str) -> Column:
     """`2001-07` for a date: the calendar month it falls in."""
     return F.date_format(_col(day), "yyyy-MM")
+
+
+def epoch_seconds(time: str) -> Column:
+    """Seconds since 1970 of a timestamp without zone, whatever the session's zone."""
+    return (F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time))

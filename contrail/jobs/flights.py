@@ -92,3 +92,7 @@ def on_time_share_by_carrier_month(spark: SparkSession, extract_dir: str) -> Dat
 
 def delays_and_cancellations_by_route(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.delays_and_cancellations_by_route(_flights(spark, extract_dir))
+
+
+def cancellations_as_known_on(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.cancellations_as_known_on(_flights(spark, extract_dir))

@@ -11,21 +11,22 @@ large share of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from contrail.session import ensure_checkpoint_dir
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame) -> DataFrame:
+    """`df` written to the shared folder, so that later steps start from there."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _observed_checkpoint(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+def observed_checkpoint(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
     """Checkpoint `df` and return the aggregates `metrics` of its rows from the same job."""
     observation = Observation()
-    saved = _checkpoint(df.observe(observation, *metrics))
+    saved = checkpoint(df.observe(observation, *metrics))
     return saved, observation.get
 
 
@@ -41,7 +42,7 @@ def node_ids(links: DataFrame) -> DataFrame:
     nodes = (links.select("g", F.col("a").alias("node"))
              .unionByName(links.select("g", F.col("b").alias("node")))
              .where(F.col("g").isNotNull() & F.col("node").isNotNull()).distinct())
-    return _checkpoint(nodes.orderBy("g", "node").withColumn("id", F.monotonically_increasing_id()))
+    return checkpoint(nodes.orderBy("g", "node").withColumn("id", F.monotonically_increasing_id()))
 
 
 def _link_neighbours(links: DataFrame) -> DataFrame:
@@ -69,13 +70,13 @@ def component_labels(links: DataFrame) -> DataFrame:
     factor per round, so a chain of n nodes takes about log n rounds. Links with
     a null end are left out; a node linked only to itself is its own component.
     """
-    links = _checkpoint(links.where("a IS NOT NULL AND b IS NOT NULL")
+    links = checkpoint(links.where("a IS NOT NULL AND b IS NOT NULL")
                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     current, before = links.where("a > b"), None
     state = (F.count(F.lit(1)).alias("links"),
              F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")).alias("hash"))
     while True:
-        current, after = _observed_checkpoint(_link_upwards(_link_neighbours(current)), *state)
+        current, after = observed_checkpoint(_link_upwards(_link_neighbours(current)), *state)
         if after == before:
             break
         before = after
@@ -103,7 +104,7 @@ def connected_components(edges: DataFrame, group: str, src: str = "src",
                 .select(F.col("_a").alias("a"), F.col("_b").alias("b"))
                 # A node whose only links lack their other end is a component by itself.
                 .unionByName(ids.select(F.col("id").alias("a"), F.col("id").alias("b"))))
-    labels = _checkpoint(component_labels(id_links).withColumnRenamed("node", "_id"))
+    labels = checkpoint(component_labels(id_links).withColumnRenamed("node", "_id"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     names = ids.select("g", "node", F.col("id").alias("_id"))
     firsts = ids.select(F.col("node").alias("_component"), F.col("id").alias("component"))
@@ -149,27 +150,75 @@ def weighted_pagerank(edges: DataFrame, group: str, src: str = "src", dst: str =
     every step at least; iteration ends once it is below `tolerance`, measured
     in the job that writes every `check_every`-th step.
     """
-    e = _checkpoint(
+    e = checkpoint(
         edges.groupBy(F.col(group).alias("g"), F.col(src).alias("src"), F.col(dst).alias("dst"))
         .agg(F.sum(weight).alias("w")))
     out_weight = e.groupBy("g", "src").agg(F.sum("w").alias("_out"))
-    transitions = _checkpoint(
+    transitions = checkpoint(
         e.join(out_weight, ["g", "src"])
         .select("g", F.col("src").alias("node"), "dst",
                 (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")))
     nodes = (e.select("g", F.col("src").alias("node"))
              .unionByName(e.select("g", F.col("dst").alias("node"))).distinct())
     counts = nodes.groupBy("g").agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    y = _checkpoint(nodes.join(counts, "g").select("g", "node", "_n",
+    y = checkpoint(nodes.join(counts, "g").select("g", "node", "_n",
                                                    (1.0 / F.col("_n")).alias("y")))
     change = 1.0
     while change is not None and change >= tolerance:
         for _ in range(check_every):
             y = rank_step(y.drop("_old"), transitions)
-        y, seen = _observed_checkpoint(y, F.max(F.abs(F.col("y") - F.col("_old"))).alias("change"))
+        y, seen = observed_checkpoint(y, F.max(F.abs(F.col("y") - F.col("_old"))).alias("change"))
         change = seen["change"]
     # One total per group (a partial aggregate, then a join) rather than a
     # window, which would hold each group's nodes in one task.
     totals = y.groupBy("g").agg(F.sum("y").alias("_total"))
     return (y.join(totals, "g")
             .select(F.col("g").alias(group), "node", (F.col("y") / F.col("_total")).alias("score")))
+
+
+def undirected(edges: DataFrame, group: str, src: str, dst: str) -> DataFrame:
+    """(g, a, b): every link of each group once in both directions, without loops or null ends."""
+    ends = edges.select(F.col(group).alias("g"), F.col(src).alias("a"), F.col(dst).alias("b")).where("g IS NOT NULL AND a != b")
+    return checkpoint(ends.unionByName(ends.select("g", F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+
+
+def closed_triangles(edges: DataFrame, group: str, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(group, node, neighbours, triangles) for every linked node of an undirected graph.
+
+    Each link points from the node with fewer neighbours to the one with more. A hub then
+    has few links of its own, and pairs of neighbours are formed only over these: with m
+    links, no node has more than sqrt(2 m).
+    """
+    links = undirected(edges, group, src, dst)
+    degrees = links.groupBy("g", "a").agg(F.count(F.lit(1)).alias("n"))
+    ranked = (links.join(degrees, ["g", "a"]).join(degrees.select("g", F.col("a").alias("b"), F.col("n").alias("m")), ["g", "b"])
+              .where(F.struct("n", "a") < F.struct("m", "b")))
+    towards = checkpoint(ranked.select("g", "a", "b"))
+    pairs = (towards.join(towards.select("g", "a", F.col("b").alias("c")), ["g", "a"]).where("b < c"))
+    either = towards.select("g", F.least("a", "b").alias("b"), F.greatest("a", "b").alias("c"))
+    corners = (pairs.join(either, ["g", "b", "c"]).select("g", F.explode(F.array("a", "b", "c")).alias("a"))
+               .groupBy("g", "a").agg(F.count(F.lit(1)).alias("triangles")))
+    return (degrees.join(corners, ["g", "a"], "left")
+            .select(F.col("g").alias(group), F.col("a").alias("node"), F.col("n").alias("neighbours"),
+                    F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")))
+
+
+def core_levels(edges: DataFrame, group: str, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(group, node, core_level) for every linked node of an undirected graph.
+
+    The level is the greatest k for which the node belongs to a set whose members have k
+    neighbours each within it. Levels start at the number of neighbours. In each round a
+    node keeps the greatest k such that k neighbours have a level of k at least, until
+    nothing changes. Neighbours are counted per level first, so a hub is no larger than
+    its number of levels.
+    """
+    links = undirected(edges, group, src, dst)
+    levels = checkpoint(links.groupBy("g", "a").agg(F.count(F.lit(1)).alias("level")))
+    total, before = levels.agg(F.sum("level")).first()[0], None
+    downwards = Window.partitionBy("g", "a").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    while total != before:
+        seen = (links.join(levels.withColumnRenamed("a", "b"), ["g", "b"]).groupBy("g", "a", "level").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("holds", F.least("level", F.sum("n").over(downwards))))
+        levels, found = observed_checkpoint(seen.groupBy("g", "a").agg(F.max("holds").alias("level")), F.sum("level").alias("total"))
+        total, before = found["total"], total
+    return levels.select(F.col("g").alias(group), F.col("a").alias("node"), F.col("level").cast("int").alias("core_level"))

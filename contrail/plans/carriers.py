@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from contrail.functions.periods import year_month_padded
+from contrail.functions.periods import month_key, year_month_padded
 from contrail.functions.values import to_int, to_month, to_number
+from contrail.operators.skyline import not_outdone
 from contrail.plans.sql_text import cents, integer, month, num, ymm
 
 NAME = "unique_carrier_name"
@@ -151,3 +152,54 @@ SELECT name AS unique_carrier_name, CASE WHEN exact THEN 'exact' WHEN n > 0 THEN
        CASE WHEN exact AND e = 1 THEN e_id WHEN NOT exact AND n = 1 THEN n_id END AS airline_id
 FROM levels
 """
+
+
+def carriers_not_outdone(market: DataFrame, income: DataFrame, flights: DataFrame) -> DataFrame:
+    """Each year's carriers that no rival matches on passengers, income and punctuality and beats on one."""
+    measures = ["passengers", "net_income", "on_time_share"]
+    scores = carrier_year_scorecard(market, income, flights).select("year", "airline_id", *measures)
+    return not_outdone(scores, ["year"], measures).orderBy("year", "airline_id")
+
+
+CARRIERS_NOT_OUTDONE_SQL = f"""
+WITH scores AS (SELECT year, airline_id, passengers, net_income, on_time_share FROM ({CARRIER_YEAR_SCORECARD_SQL})
+                WHERE passengers IS NOT NULL AND net_income IS NOT NULL AND on_time_share IS NOT NULL)
+SELECT * FROM scores b WHERE NOT EXISTS (
+  SELECT 1 FROM scores a WHERE a.year = b.year AND a.passengers >= b.passengers AND a.net_income >= b.net_income
+   AND a.on_time_share >= b.on_time_share
+   AND (a.passengers > b.passengers OR a.net_income > b.net_income OR a.on_time_share > b.on_time_share))
+ORDER BY 1, 2
+"""
+
+
+def passenger_hours_lost_by_carrier_month(legs: DataFrame, segments: DataFrame) -> DataFrame:
+    """Passenger hours lost to late arrivals, and passengers stranded, per carrier and month.
+
+    Legs don't say how many were on board; the carrier's mean passengers per flight of
+    that month stand in. Takes the raw tables; both are summed before they meet.
+    """
+    load = (segments.select("unique_carrier", year_month_padded(to_int("year"), to_month("month")).alias("month"),
+                            to_number("passengers").alias("passengers"), to_number("departures_performed").alias("departures"))
+            .dropna().groupBy("unique_carrier", "month")
+            .agg(F.try_divide(F.sum("passengers"), F.sum("departures")).alias("passengers_per_flight")))
+    late = F.greatest(F.coalesce(to_number("arr_delay"), F.lit(0.0)), F.lit(0.0))
+    flown = (legs.distinct().groupBy("unique_carrier", month_key("fl_date").alias("month"))
+             .agg(F.count_if(to_number("cancelled") == 1).alias("cancelled_flights"), F.sum(late).alias("late_minutes")))
+    each = F.col("passengers_per_flight")
+    return (flown.join(load, ["unique_carrier", "month"], "left")
+            .select("unique_carrier", "month", each, "cancelled_flights", (F.col("cancelled_flights") * each).alias("stranded_passengers"),
+                    "late_minutes", (F.col("late_minutes") * each / 60).alias("passenger_hours_lost"))
+            .orderBy("unique_carrier", "month"))
+
+
+PASSENGER_HOURS_LOST_BY_CARRIER_MONTH_SQL = f"""
+WITH load AS (SELECT unique_carrier, {ymm(integer('year'), month('month'))} AS month,
+                     sum({num('passengers')}) / nullif(sum({num('departures_performed')}), 0) AS each FROM t100_segment
+              WHERE {num('passengers')} IS NOT NULL AND {num('departures_performed')} IS NOT NULL GROUP BY 1, 2),
+flown AS (SELECT unique_carrier, strftime(fl_date, '%Y-%m') AS month, count(*) FILTER ({num('cancelled')} = 1) AS off,
+                 sum(greatest(coalesce({num('arr_delay')}, 0), 0)) AS late
+          FROM (SELECT DISTINCT * FROM flight_legs) GROUP BY 1, 2)
+SELECT f.unique_carrier, f.month, each AS passengers_per_flight, off AS cancelled_flights, off * each AS stranded_passengers,
+       late AS late_minutes, late * each / 60 AS passenger_hours_lost
+FROM flown f LEFT JOIN load l ON l.unique_carrier = f.unique_carrier AND l.month = f.month ORDER BY 1, 2
+"""

@@ -19,6 +19,8 @@ most one range exchange for the final order.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -457,3 +459,37 @@ WITH d AS (SELECT state, fl_date, AVG(dep) AS mean_dep_delay FROM ({_TYPED})
                   STDDEV_POP(mean_dep_delay) OVER (PARTITION BY state) AS sigma FROM d)
 SELECT state, fl_date, mean_dep_delay, (mean_dep_delay - mu) / sigma AS z
 FROM s WHERE sigma > 0 AND abs(mean_dep_delay - mu) > 3 * sigma ORDER BY state, fl_date"""
+
+
+# --- past states ---------------------------------------------------------------------
+
+
+def cancellations_as_known_on(flights: DataFrame) -> DataFrame:
+    """Every state the daily cancellation counts have been in, with the days between which it held.
+
+    Rows are summed per flight date and day of loading; running sums over the loading days
+    then give what was known. The report of any day D is the rows with `known_from` on or
+    before D and `known_to` after D or null (`cancellations_known_on` picks them).
+    """
+    loads = (flights.groupBy("fl_date", F.to_date("loaded_at").alias("known_from"))
+             .agg(F.count("cancelled").alias("flights"), F.sum(truncate(F.col("cancelled"))).alias("cancellations")))
+    order = Window.partitionBy("fl_date").orderBy("known_from")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return loads.select("fl_date", "known_from", F.lead("known_from").over(order).alias("known_to"), F.sum("flights").over(so_far).alias("flights"),
+                        F.sum("cancellations").over(so_far).cast("long").alias("cancellations")).orderBy("fl_date", "known_from")
+
+
+def cancellations_known_on(states: DataFrame, day: date) -> DataFrame:
+    """The daily cancellation report as it stood at the end of `day`, from all its past states."""
+    at = F.lit(day)
+    held = (F.col("known_from") <= at) & (F.col("known_to").isNull() | (F.col("known_to") > at))
+    return states.where(held).select("fl_date", "cancellations").orderBy("fl_date")
+
+
+CANCELLATIONS_AS_KNOWN_ON_SQL = f"""
+WITH loads AS (SELECT fl_date, CAST(loaded_at AS DATE) AS day, count({q.num('cancelled')}) AS n, sum({q.trunc_long(q.num('cancelled'))}) AS off
+               FROM flight_records GROUP BY 1, 2)
+SELECT fl_date, day AS known_from, lead(day) OVER w AS known_to, CAST(sum(n) OVER w AS BIGINT) AS flights,
+       CAST(sum(off) OVER w AS BIGINT) AS cancellations
+FROM loads WINDOW w AS (PARTITION BY fl_date ORDER BY day) ORDER BY 1, 2
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from contrail.functions.periods import month_key
+from contrail.functions.periods import epoch_seconds, month_key
 from contrail.functions.values import to_number
 from contrail.plans.sql_text import num
 
@@ -23,12 +23,6 @@ def _typed(legs: DataFrame) -> DataFrame:
     return legs.withColumns({c: to_number(c) for c in ("dep_delay", "arr_delay", "cancelled")})
 
 
-def _seconds(time: str) -> F.Column:
-    """Seconds since 1970 of a timestamp without zone, whatever the session's zone."""
-    return (F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("long") * 86400
-            + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time))
-
-
 def delays_by_departure_hour(legs: DataFrame) -> DataFrame:
     """Flights, cancellation rate and mean delays per scheduled local departure hour."""
     clock = F.when(F.col("crs_dep_time").rlike(r"^[0-9]{1,4}\z"), F.col("crs_dep_time").try_cast("int"))
@@ -112,12 +106,12 @@ def missed_connections_by_airport(legs: DataFrame) -> DataFrame:
     legs = _typed(legs.distinct()).withColumn("off", F.coalesce(F.col("cancelled") == 1, F.lit(False)))
     slot = (LONGEST_CHANGE - SHORTEST_CHANGE) * 60
     into = (legs.select("unique_carrier", F.col("dest").alias("airport"), F.col("origin").alias("came_from"), "off",
-                        _seconds("sched_arr_utc").alias("due_in"), F.col("arr_delay").alias("late_in"))
+                        epoch_seconds("sched_arr_utc").alias("due_in"), F.col("arr_delay").alias("late_in"))
             .groupBy("unique_carrier", "airport", "came_from", "off", "due_in", "late_in").agg(F.count(F.lit(1)).alias("n_in")))
     first_slot = F.floor((F.col("due_in") + SHORTEST_CHANGE * 60) / slot)
     into = into.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
     out = (legs.select("unique_carrier", F.col("origin").alias("airport"), F.col("dest").alias("goes_to"), F.col("off").alias("off_out"),
-                       month_key("fl_date").alias("month"), _seconds("sched_dep_utc").alias("due_out"), F.col("dep_delay").alias("late_out"))
+                       month_key("fl_date").alias("month"), epoch_seconds("sched_dep_utc").alias("due_out"), F.col("dep_delay").alias("late_out"))
            .groupBy("unique_carrier", "airport", "goes_to", "off_out", "month", "due_out", "late_out").agg(F.count(F.lit(1)).alias("n_out"))
            .withColumn("slot", F.floor(F.col("due_out") / slot)))
     change = F.col("due_out") - F.col("due_in")

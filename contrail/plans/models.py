@@ -9,6 +9,7 @@ place.
 
 from __future__ import annotations
 
+import uuid
 import warnings
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,7 @@ from pyspark.sql.window import Window
 
 from contrail.functions.periods import year_month_padded
 from contrail.plans.traffic import DOMESTIC, NAME
+from contrail.session import shared_dir
 
 # --- cancellation risk -----------------------------------------------------------------
 
@@ -38,7 +40,7 @@ def cancellation_examples(flights: DataFrame) -> DataFrame:
     ).fillna({"state": "(unknown)"})
 
 
-def cancellation_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
+def cancellation_pipeline(reg_param: float = 0.01, max_iter: int = 10_000) -> Pipeline:
     """Categorical features one-hot encoded, then a logistic regression.
 
     Unseen categories at scoring time fall into an extra bucket rather than
@@ -56,13 +58,19 @@ def cancellation_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipel
 
 
 def fit_cancellation_model(examples: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit on counted groups of equal features and label, which is the same fit on far fewer rows."""
+    """Fit on counted groups of equal features and label, which is the same fit on far fewer rows.
+
+    The model returned was written to the shared folder and loaded again: a model fresh from
+    fitting carries its training summary and with it the session, which executors can't be sent.
+    """
     groups = examples.groupBy(*RISK_FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("flights"))
     model = cancellation_pipeline(reg_param).fit(groups)
     fitted = model.stages[-1]
     if fitted.summary.totalIterations >= fitted.getMaxIter():
         warnings.warn("the cancellation model has not converged", stacklevel=2)
-    return model
+    path = f"{shared_dir(examples.sparkSession)}/cancellation-model-{uuid.uuid4().hex}"
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def score_cancellation_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from contrail.jobs import models as jobs
@@ -16,6 +17,10 @@ from tests.helpers import market_df
 
 
 def test_risk_model_beats_chance_and_is_calibrated(spark, data_root):
+    # A session that has observed metrics can no longer be serialised with a model.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
     scored = jobs.cancellation_risk_model(spark, os.path.join(data_root, "sf0.01")).cache()
     n, rate, mean_p, lo, hi = scored.agg(
         F.count(F.lit(1)), F.avg("cancelled"), F.avg("cancel_probability"),
