@@ -1,11 +1,17 @@
 """Remove passages that repeat earlier text, within a document or across documents.
 
 Passages seldom begin and end with a line, so texts are compared as rows of words,
-whatever their line breaks. Of all short runs of words, winnowing keeps as fingerprints
-the one with the smallest hash in every window; two equal passages of `min_words` words
-always share one. Equal fingerprints say where to look. There, every passage of exactly
-`min_words` words is compared with all others, so that a text which shares less than that
-cannot hide one which shares it all; every copy but the first goes.
+whatever their line breaks. A passage of `min_words` words is known by its fingerprint, the
+short run of words in it with the smallest hash; as a window slides over a text, one
+fingerprint stands for many passages in a row. A fingerprint is extended both ways to the
+stretch of all its passages:
+
+1. Where an earlier text holds the same stretch, all of it repeats. Copies end here.
+2. Stretches that share a fingerprint but differ, as at the ends of a match, are compared
+   passage by passage, one stretch of each kind. So a text which shares less than
+   `min_words` words cannot hide one which shares them all.
+
+Every copy of a passage but the first goes.
 """
 
 from __future__ import annotations
@@ -25,49 +31,41 @@ from contrail.llm.words import RangeHashes, mix, slices, split_words
 RUN_WORDS = 16
 
 
-def fingerprints(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text index, word position, hash) of the winnowed runs of `RUN_WORDS` words."""
+def fingerprints(texts: pa.Array, min_words: int) -> dict[str, np.ndarray]:
+    """The fingerprints of all passages, one row each: the `text` that holds it, the `begin` of
+    the first and `last` passage it stands for, its `hash` and that of its whole `stretch`.
+
+    The fingerprint of a passage is the run of `RUN_WORDS` words with the smallest hash, the
+    first of equal ones, so it depends on nothing outside the passage.
+    """
     words = split_words(texts)
-    nothing = tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64))
-    if len(words.begin) < min_words:
-        return nothing
-    first = np.arange(len(words.begin) - RUN_WORDS + 1)
-    hashes = RangeHashes(words.hashes()).of(first, first + RUN_WORDS)
     text = np.repeat(np.arange(len(texts)), np.diff(words.rows))
-    window = min_words - RUN_WORDS + 1
-    starts = np.flatnonzero(text[:len(text) - min_words + 1] == text[min_words - 1:])
+    starts = np.flatnonzero(text[:max(len(text) - min_words + 1, 0)] == text[min_words - 1:])
     if not len(starts):
-        return nothing
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    chosen = np.unique(np.concatenate([part + views[part].argmin(axis=1)
-                                       for part in np.array_split(starts, len(starts) // 20_000 + 1)]))
-    return text[chosen], chosen - words.rows[text[chosen]], hashes[chosen]
-
-
-def _passages(texts: pa.Array, places: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
-    """(text index, word position, hash, second hash, again) of every passage of `min_words`
-    words around a fingerprint at the given places; `again` if the text held it before."""
+        return {name: np.zeros(0, dtype=np.int64) for name in ("text", "begin", "last", "hash", "stretch")}
+    ranges = RangeHashes(words.hashes())
+    first = np.arange(len(words.begin) - RUN_WORDS + 1)
+    hashes = ranges.of(first, first + RUN_WORDS)
+    views = np.lib.stride_tricks.sliding_window_view(hashes, min_words - RUN_WORDS + 1)
+    place = np.concatenate([part + views[part].argmin(axis=1) for part in np.array_split(starts, len(starts) // 20_000 + 1)])
+    new = np.flatnonzero(np.diff(place, prepend=-1))
+    begin, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
+    own = words.rows[text[begin]]
+    return {"text": text[begin], "begin": begin - own, "last": last - own, "hash": hashes[place[new]].view(np.int64),
+            "stretch": ranges.of(begin, last + min_words).view(np.int64)}
+
+
+def _passages(texts: pa.Array, stretches: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
+    """(text index, first word, hash, second hash) of every passage in the given stretches."""
     words = split_words(texts)
     hashes = words.hashes()
-    text = np.repeat(np.arange(len(texts)), places.value_lengths().to_numpy())
-    at = places.flatten().to_numpy() + words.rows[text]
-    change = np.zeros(len(hashes) + 1, dtype=np.int64)
-    np.add.at(change, np.maximum(at - min_words + RUN_WORDS, words.rows[text]), 1)
-    np.add.at(change, np.minimum(at, words.rows[text + 1] - min_words) + 1, -1)
-    begin = np.flatnonzero(np.cumsum(change))
-    text = np.searchsorted(words.rows, begin, side="right") - 1
-    one, two = (RangeHashes(h).of(begin, begin + min_words) for h in (hashes, mix(hashes)))
-    order = np.lexsort((two, one, text))  # keeps equal passages in the order of the text
-    again = np.zeros(len(begin), dtype=bool)
-    again[order[1:]] = np.all([x[order[1:]] == x[order[:-1]] for x in (text, one, two)], axis=0)
-    return text, begin - words.rows[text], one, two, again
-
-
-def _joined(places: np.ndarray, min_words: int) -> list[dict]:
-    """The word ranges covered by passages that begin at the given places."""
-    places = np.sort(places)
-    gaps = np.flatnonzero(np.diff(places) > min_words) + 1
-    return [{"begin": int(part[0]), "end": int(part[-1]) + min_words} for part in np.split(places, gaps)]
+    text = np.repeat(np.arange(len(texts)), stretches.value_lengths().to_numpy())
+    begin, last = (stretches.flatten().field(name).to_numpy().astype(np.int64) for name in ("begin", "last"))
+    sizes = last - begin + 1
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(begin, sizes)
+    text = np.repeat(text, sizes)
+    at = place + words.rows[text]
+    return text, place, *(RangeHashes(h).of(at, at + min_words).view(np.int64) for h in (hashes, mix(hashes)))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -75,7 +73,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Earlier means a smaller doc_id, or a smaller position in the same text. `version` is a
     hash of the text, which tells apart texts that share an id; equal rows are one
-    document. Rows without an id or text take no part.
+    document. Rows without an id or text take no part. Ranges may overlap.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), "text")
@@ -83,45 +81,40 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in slices(batch["text"]):
-                text, place, hashes = fingerprints(part, min_words)
+                marks = fingerprints(part, min_words)
+                text = pa.array(marks.pop("text") + start)
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"].take(pa.array(text + start)),
-                    "version": batch["version"].take(pa.array(text + start)),
-                    "place": pa.array(place, pa.int32()), "hash": pa.array(hashes.view(np.int64))})
+                    **{c: batch[c].take(text) for c in ("doc_id", "version")},
+                    **{c: pa.array(marks[c], pa.int32()) for c in ("begin", "last")}, **{c: pa.array(marks[c]) for c in ("hash", "stretch")}})
+
+    marks = written(texts.mapInArrow(find, "doc_id bigint, version bigint, begin int, last int, hash bigint, stretch bigint"), "passage-marks")
+    repeated = marks.groupBy("hash").count().where("count > 1")
+    shared = marks.where(key_filter(repeated, "hash")("hash")).select("hash", "stretch", F.struct("doc_id", "version", "begin", "last").alias("at"))
+    kinds = written(shared.groupBy("hash", "stretch").agg(F.min("at").alias("first"), F.max("at").alias("final")), "passage-kinds")
+    copies = (shared.join(kinds.where("first < final").select("hash", "stretch", "first"), ["hash", "stretch"]).where("at > first")
+              .select("at.doc_id", "at.version", "at.begin", (F.col("at.last") + min_words).alias("end")))
 
-    marks = written(texts.mapInArrow(find, "doc_id bigint, version bigint, place int, hash bigint"), "passage-marks")
-    repeated = written(marks.groupBy("hash").count().where("count > 1").select("hash"), "passage-hashes")
-    marks = marks.where(key_filter(repeated, "hash")("hash")).join(repeated, "hash")
-    # Numbers that follow the order of the documents keep the rows of passages short.
-    numbered = written(marks.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
-                       .orderBy("doc_id", "version").withColumn("document", F.monotonically_increasing_id()), "passage-places")
+    several = kinds.groupBy("hash").count().where("count > 1").select("hash")
+    unlike = (kinds.where(key_filter(several, "hash")("hash")).join(several, "hash", "left_semi").groupBy("first.doc_id", "first.version")
+              .agg(F.collect_list(F.struct("first.begin", "first.last")).alias("stretches")))
+    unlike = written(unlike, "passage-stretches")
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in slices(batch["text"]):
-                text, place, one, two, again = _passages(part, batch["places"].slice(start, len(part)), min_words)
-                yield pa.record_batch({
-                    "document": batch["document"].take(pa.array(text + start)), "place": pa.array(place, pa.int32()),
-                    "one": pa.array(one.view(np.int64)), "two": pa.array(two.view(np.int64)), "again": pa.array(again)})
-
-    is_marked = key_filter(numbered, "doc_id", "version")("doc_id", "version")
-    passages = written(texts.where(is_marked).join(numbered, ["doc_id", "version"]).select("document", "text", "places")
-                       .mapInArrow(spell_out, "document bigint, place int, one bigint, two bigint, again boolean"), "passages")
-    firsts = (passages.groupBy("one", "two").agg(F.min("document").alias("first"), F.max("document").alias("last"))
-              .where("first < last").select("one", "two", "first"))
-    later = (passages.where("NOT again").join(firsts, ["one", "two"]).where("document > first")
-             .unionByName(passages.where("again"), allowMissingColumns=True))
-
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({
-                "document": batch["document"],
-                "runs": pa.array([_joined(p.values.to_numpy(), min_words) for p in batch["places"]],
-                                 pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))})
+                text, place, one, two = _passages(part, batch["stretches"].slice(start, len(part)), min_words)
+                yield pa.record_batch({**{c: batch[c].take(pa.array(text + start)) for c in ("doc_id", "version")},
+                                       "begin": pa.array(place, pa.int32()), "one": pa.array(one), "two": pa.array(two)})
 
-    runs = (later.groupBy("document").agg(F.collect_set("place").alias("places"))
-            .mapInArrow(join_up, "document bigint, runs array<struct<begin: int, end: int>>"))
-    return runs.join(numbered.select("document", "doc_id", "version"), "document").select("doc_id", "version", "runs")
+    is_listed = key_filter(unlike, "doc_id", "version")("doc_id", "version")
+    passages = written(texts.where(is_listed).join(unlike, ["doc_id", "version"])
+                       .mapInArrow(spell_out, "doc_id bigint, version bigint, begin int, one bigint, two bigint"), "passages")
+    passages = passages.select("one", "two", F.struct("doc_id", "version", "begin").alias("at"))
+    firsts = written(passages.groupBy("one", "two").agg(F.min("at").alias("first"), F.max("at").alias("final"))
+                     .where("first < final").select("one", "two", "first"), "passage-firsts")
+    single = (passages.where(key_filter(firsts, "one")("one")).join(firsts, ["one", "two"]).where("at > first")
+              .select("at.doc_id", "at.version", "at.begin", (F.col("at.begin") + min_words).alias("end")))
+    return copies.unionByName(single).groupBy("doc_id", "version").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
 
 
 def cut_runs(text: str, runs: list[dict]) -> tuple[str, int]:
@@ -130,19 +123,22 @@ def cut_runs(text: str, runs: list[dict]) -> tuple[str, int]:
     White space around a cut stays on one side only, so that the lines around it stay
     apart and no line begins with a space that was inside one.
     """
-    words = split_words(pa.array([text]))
-    raw, kept, at, cut, done = text.encode(), [], 0, 0, 0
+    joined = []
     for begin, end in sorted((r["begin"], r["end"]) for r in runs):
-        begin = max(begin, done)
-        if begin >= end:
-            continue
+        if joined and begin <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        elif begin < end:
+            joined.append([begin, end])
+    words = split_words(pa.array([text]))
+    raw, kept, at, cut = text.encode(), [], 0, 0
+    for begin, end in joined:
         before = words.end[begin - 1] if begin else 0
         if begin == 0 or b"\n" in raw[before:words.begin[begin]]:
             start, stop = words.begin[begin], words.begin[end] if end < len(words.begin) else len(raw)
         else:
             start, stop = before, words.end[end - 1]
         kept.append(raw[at:max(at, start)])
-        at, cut, done = max(at, stop), cut + end - begin, end
+        at, cut = max(at, stop), cut + end - begin
     return b"".join([*kept, raw[at:]]).decode(), cut
 
 

@@ -265,3 +265,31 @@ def test_vectors_of_every_length_are_linked(spark):
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.vector_groups(rows).collect()}
     assert got == {0: (1, 0), 1: (0, 1), 2: (1, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
+def test_repeated_passages_match_a_plain_search(spark, odd_docs):
+    rng = random.Random(12)
+    pool = [prose(rng, rng.randrange(40, 130), 60).split() for _ in range(8)]
+    texts = [t for t in ("ha " * 130, "a b c " * 40, "w " * 50)]
+    for _ in range(60):  # pieces of shared passages, some with one word changed, between words of their own
+        parts = []
+        for _ in range(rng.randrange(1, 5)):
+            piece = list(rng.choice(pool))[rng.randrange(30):]
+            if rng.random() < 0.4:
+                piece[rng.randrange(len(piece))] = "changed"
+            parts += piece + prose(rng, rng.randrange(1, 12)).split()
+        texts.append(" ".join(parts))
+    docs = odd_docs.select("doc_id", "text").where("doc_id IS NOT NULL").distinct().unionByName(
+        spark.createDataFrame([(1000 + i, t) for i, t in enumerate([*texts, texts[5]])], "doc_id long, text string"))
+    seen, expected = set(), {}
+    for doc_id, text in sorted((r.doc_id, r.text or "") for r in docs.collect()):
+        words = WORD.findall(text)
+        gone = set()
+        for i in range(len(words) - 49):
+            passage = tuple(words[i:i + 50])
+            if passage in seen:
+                gone.update(range(i, i + 50))
+            seen.add(passage)
+        expected[doc_id] = [w for i, w in enumerate(words) if i not in gone]
+    cut = {r.row.doc_id: r.text for r in repeated_passages.cut_repeats(docs).collect()}
+    assert {i: WORD.findall(t or "") for i, t in cut.items()} == expected
