@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 # Elements within a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "img small span strike strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("head iframe noscript object script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that ends when another of its kind begins.
@@ -30,6 +31,7 @@ SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 
 _NAME_WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _SPACE = re.compile(r"\s+")
+_COMMENT_END = re.compile("--!?>")
 
 
 class Block(NamedTuple):
@@ -38,10 +40,14 @@ class Block(NamedTuple):
 
 
 class _BlockParser(HTMLParser):
-    """Collects the text blocks of a page with their features."""
+    """Collects the text blocks of a page with their features, of `known` ones if given.
 
-    def __init__(self):
+    `open` holds each open element with all features from there outwards.
+    """
+
+    def __init__(self, known: Container[str] | None = None):
         super().__init__(convert_charrefs=True)
+        self.known, self.times_open = known, Counter()
         self.open: list[tuple[str, frozenset[str]]] = []
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
@@ -55,8 +61,7 @@ class _BlockParser(HTMLParser):
                      "text:" + ("sentence" if text[-1] in ".!?…\"”'" else "open")}
             if 2 * self.linked > len(text):
                 shape.add("text:links")
-            around = frozenset().union(*(names for _, names in self.open))
-            self.blocks.append(Block(text, around | shape))
+            self.blocks.append(Block(text, (self.open[-1][1] if self.open else frozenset()) | shape))
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -72,22 +77,50 @@ class _BlockParser(HTMLParser):
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
                 names.update("name:" + word.lower() for word in _NAME_WORD.findall(value))
-        self.open.append((tag, frozenset(names)))
+        if self.known is not None:
+            names = {name for name in names if name in self.known}
+        around = self.open[-1][1] if self.open else frozenset()
+        self.open.append((tag, around if names <= around else around | names))
+        self.times_open[tag] += 1
         self.hidden += tag in HIDDEN
 
     def close_last(self) -> None:
-        self.hidden -= self.open.pop()[0] in HIDDEN
+        tag = self.open.pop()[0]
+        self.times_open[tag] -= 1
+        self.hidden -= tag in HIDDEN
 
     def handle_endtag(self, tag):
         if tag in INLINE:
             self.in_link -= tag == "a" and self.in_link > 0
             return
         self.end_block()
-        if any(tag == name for name, _ in self.open):
+        if self.times_open[tag]:
             while self.open[-1][0] != tag:
                 self.close_last()
             self.close_last()
 
+    # A page comes in one piece, so markup that has no end by now has none: it takes the rest.
+
+    def _or_rest(self, end: int) -> int:
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_starttag(self, i):
+        return self._or_rest(super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self._or_rest(super().parse_endtag(i))
+
+    def parse_pi(self, i):
+        return self._or_rest(super().parse_pi(i))
+
+    def parse_comment(self, i, report=True):
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_html_declaration(self, i):
+        """Skip a document type or anything else that begins with `<!`."""
+        return self._or_rest(self.rawdata.find(">", i)) + 1
+
     def handle_data(self, data):
         if not self.hidden:
             self.pieces.append(data)
@@ -95,9 +128,13 @@ class _BlockParser(HTMLParser):
                 self.linked += len(data)
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The visible text blocks of a page in order; white space is single spaces."""
-    parser = _BlockParser()
+def page_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """The visible text blocks of a page in order; white space is single spaces.
+
+    Any text is a page: markup that makes no sense is skipped. With `known`, blocks have
+    only features among these.
+    """
+    parser = _BlockParser(known)
     parser.feed(html)
     parser.close()
     parser.end_block()
@@ -220,7 +257,7 @@ def label_blocks(blocks: list[Block], model: PageModel) -> list[bool]:
 
 def main_text(html: str, model: PageModel) -> str:
     """The main text of a page, blocks joined by single spaces; empty if there is none."""
-    blocks = page_blocks(html)
+    blocks = page_blocks(html, model.weights)
     return " ".join(b.text for b, keep in zip(blocks, label_blocks(blocks, model), strict=True) if keep)
 
 

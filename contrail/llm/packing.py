@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.mixing import word_count
+from contrail.llm.tables import written
+from contrail.llm.token_files import default_tokenizer, token_count
 
 
 def grid_length(length: Column) -> Column:
@@ -49,7 +51,7 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> lis
 
 
 def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16,
-         budget: int = 32_768, batches_per_task: int = 64, key: str = "doc_id") -> DataFrame:
+         budget: int = 32_768, batches_per_task: int = 64) -> DataFrame:
     """All rows of `docs` with the columns length, bucket_length and batch_id.
 
     `length` defaults to the number of words. Rows of length 0 hold nothing to train on
@@ -58,11 +60,13 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16,
     with the names of the new ones are replaced; an empty table stays empty.
 
     The driver sees the histogram alone (under 20,000 rows for lengths up to 2^40). Each
-    bucket is dealt by a hash of `key` into parts of `batches_per_task` full batches, so a bucket
-    with most of the rows is numbered by many tasks; a part's last batch may be short.
+    bucket is dealt by a hash of the rows' places in their files, whatever they hold, into parts
+    of `batches_per_task` full batches, so a bucket with most of the rows is numbered by
+    many tasks; a part's last batch may be short.
     """
     added = ("length", "bucket_length", "batch_id")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c not in added]).alias("_row"), F.xxhash64(key).alias("_order"),
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c not in added]).alias("_row"),
+                       F.xxhash64(F.monotonically_increasing_id()).alias("_order"),
                        (word_count() if length is None else length).cast("long").alias("length"))
     rows = rows.withColumn("_grid", F.greatest(grid_length(F.coalesce("length", F.lit(0))), F.lit(1)))
     histogram = rows.groupBy("_grid").count().orderBy("_grid").collect()
@@ -87,7 +91,18 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16,
             .select("_row.*", *added))
 
 
+def pack_by_tokens(docs: DataFrame, tokenizer_path: str, **rule) -> DataFrame:
+    """`pack` with lengths and budget in tokens of the given tokenizer.
+
+    Texts are tokenized once; `docs` is written with its counts before it is packed.
+    """
+    columns = [docs[c] for c in docs.columns if c != "_tokens"]
+    counted = written(docs.select(*columns, token_count(docs.sparkSession, "text", tokenizer_path).alias("_tokens")), "token-counts")
+    return pack(counted, F.col("_tokens"), **rule).drop("_tokens")
+
+
 def document_batches(spark, extract_dir: str) -> DataFrame:
-    """Bucket and batch of every document of a folder."""
+    """Bucket and batch of every document of a folder, by its number of tokens."""
     docs = spark.read.parquet(f"{extract_dir}/documents.parquet")
-    return pack(docs.select("doc_id", word_count().alias("_words")), F.col("_words")).drop("_words")
+    counted = written(docs.select("doc_id", token_count(spark, "text", default_tokenizer()).alias("_tokens")), "token-counts")
+    return pack(counted, F.col("_tokens")).drop("_tokens")

@@ -16,8 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.entropy import decode, encode, frequency_table, table_from_shares
@@ -26,32 +26,41 @@ from contrail.llm.words import slices
 
 # Byte-level vocabularies never join text across a space that a visible character
 # follows, so the pieces between such places can be encoded apart and remembered.
-_PIECE_START = re.compile(r"(?= \S)")
+_PIECE_START, _LONE_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 
 _BLOCKS = """part int, part_start long, n_tokens long, doc_ids array<bigint>, doc_tokens array<bigint>,
              ids_crc32 bigint, words binary, states binary"""
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer and remembers the pieces it has seen."""
+    """Encodes texts with a byte-level tokenizer and remembers the pieces it has seen lately.
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    Once `remembered` pieces are known, those not met again among as many new ones are forgotten.
+    """
+
+    def __init__(self, definition: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are text
-        self.remembered, self.known = remembered, {}
+        self.remembered, self.known, self.before = remembered, {}, {}
 
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, `end_id` last."""
+    def ids_of(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(found.ids, dtype="<u4").tobytes()
+                for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text."""
         if len(self.known) > self.remembered:
-            self.known = {}
-        split = [_PIECE_START.split(text) for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        end = end_id.to_bytes(4, "little")
-        return [b"".join([*map(self.known.__getitem__, pieces), end]) for pieces in split]
+            self.known, self.before = {}, self.known
+        split = [_PIECE_START.split(text) if _LONE_SPACE.search(text) else text.split(" ") for text in texts]
+        openings = self.ids_of([pieces.pop(0) for pieces in split])
+        new = set().union(*split).difference(self.known)
+        again = {piece: self.before[piece] for piece in new if piece in self.before}
+        self.known.update(again)
+        new = list(new.difference(again))
+        self.known.update(zip(new, self.ids_of([f" {piece}" for piece in new]), strict=True))
+        return [b"".join([opening, *map(self.known.__getitem__, pieces)]) for opening, pieces in zip(openings, split, strict=True)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -60,33 +69,53 @@ def _encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(doc_id, ids) with the ids of every whole text as little-endian 32-bit integers.
+def default_tokenizer() -> str:
+    """The tokenizer file `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    A null text counts as empty and gives `end_id` alone. The tokenizer's file is read
-    once, where the job starts.
-    """
+
+def _definition(spark: SparkSession, tokenizer_path: str) -> Broadcast[str]:
+    """The tokenizer's file, read once where the job starts."""
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(file.read())
+
+
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_bytes: int = 4) -> DataFrame:
+    """(doc_id, ids) with the ids of every whole text, `end_id` last, as little-endian integers
+    of `id_bytes` bytes. A null text counts as empty and gives `end_id` alone.
+    """
+    definition = _definition(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder, end = _encoder(definition.value), end_id.to_bytes(4, "little")
         for batch in batches:
             for start, texts in slices(batch["text"]):
-                ids = encoder.encode([t or "" for t in texts.to_pylist()], end_id)
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(start, len(texts)),
-                                       "ids": pa.array(ids, pa.binary())})
+                ids = [np.frombuffer(i + end, dtype="<u4").astype(f"<u{id_bytes}").tobytes()
+                       for i in encoder.encode([t or "" for t in texts.to_pylist()])]
+                yield pa.record_batch({"doc_id": batch["doc_id"].slice(start, len(texts)), "ids": pa.array(ids, pa.binary())})
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def _id_counts(tokens: DataFrame) -> np.ndarray:
+def token_count(spark: SparkSession, text: str, tokenizer_path: str) -> Column:
+    """Number of tokens in a text column, 0 for a null text."""
+    definition = _definition(spark, tokenizer_path)
+
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(definition.value)
+        return pa.array([len(ids) // 4 for _, part in slices(texts) for ids in encoder.encode([t or "" for t in part.to_pylist()])], pa.int64())
+
+    return count(text)
+
+
+def _id_counts(tokens: DataFrame, id_type: str) -> np.ndarray:
     """How often each id occurs; the driver gets one row per id of the vocabulary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                part = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
+                part = np.bincount(np.frombuffer(ids.as_buffer(), dtype=id_type))
                 if len(part) > len(total):
                     total = np.pad(total, (0, len(part) - len(total)))
                 total[:len(part)] += part
@@ -107,8 +136,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     takes whole documents until it has `block_tokens` ids, so only a longer document
     makes a longer block. An empty table gives a folder without blocks.
     """
-    tokens = written(tokenize(docs, tokenizer_path, end_id), "token-ids")
-    table = frequency_table(_id_counts(tokens))
+    from tokenizers import Tokenizer
+
+    largest = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab(with_added_tokens=True).values())
+    id_bytes = 2 if largest < 1 << 16 else 4  # ids are written and shuffled once before they are coded
+    tokens = written(tokenize(docs, tokenizer_path, end_id, id_bytes), "token-ids")
+    table = frequency_table(_id_counts(tokens, f"<u{id_bytes}"))
     spark = docs.sparkSession
     spark.createDataFrame(pa.table({"id": pa.array(range(len(table.share)), pa.int64()),
                                     "slots": pa.array(table.share.astype(np.int64))})
@@ -119,11 +152,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         doc_ids, texts, size, done = [], [], 0, 0
 
         def block() -> pa.RecordBatch:
-            raw = b"".join(texts)
-            words, states = encode(np.frombuffer(raw, dtype="<u4"), shared.value)
+            ids = np.frombuffer(b"".join(texts), dtype=f"<u{id_bytes}").astype("<u4")
+            words, states = encode(ids, shared.value)
             row = {"part": TaskContext.get().partitionId(), "part_start": done, "n_tokens": size,
-                   "doc_ids": doc_ids, "doc_tokens": [len(t) // 4 for t in texts],
-                   "ids_crc32": zlib.crc32(raw), "words": words, "states": states}
+                   "doc_ids": doc_ids, "doc_tokens": [len(t) // id_bytes for t in texts],
+                   "ids_crc32": zlib.crc32(ids.tobytes()), "words": words, "states": states}
             types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()),
                      pa.int64(), pa.binary(), pa.binary()]
             return pa.record_batch([pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], list(row))
@@ -132,7 +165,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
                 doc_ids.append(doc_id)
                 texts.append(ids.as_py())
-                size += len(texts[-1]) // 4
+                size += len(texts[-1]) // id_bytes
                 if size >= block_tokens:
                     yield block()
                     done, doc_ids, texts, size = done + size, [], [], 0
@@ -181,9 +214,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, extract_dir: str, tokenizer_path: str | None = None,
                     end_id: int = 2) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of all documents of a folder, read back from
-    a token folder written for them. The tokenizer defaults to `byte_bpe_50k.json` in
-    the folder that TOKENIZER_DIR names."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    a token folder written for them, with `default_tokenizer` unless another is given."""
+    path = tokenizer_path or default_tokenizer()
     folder = new_folder(spark, "token-files")
     write_token_files(spark.read.parquet(f"{extract_dir}/documents.parquet"), folder, path, end_id)
     return read_token_files(spark, folder).select(

@@ -5,8 +5,9 @@ classifier therefore never treats them as clean: it estimates the risk on clean
 as the risk on unlabelled texts less the share that toxic ones contribute, and keeps
 that estimate from falling below zero, where it would only reward overfitting.
 
-A text counts through the beginnings of its words, whole words among them, so that
-inflected forms share what was learned.
+A text counts through its words and their beginnings, so that inflected forms share what
+was learned. Text without spaces is one long word to a computer; of long words, every
+short piece counts as well, wherever it stands.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from contrail.llm.words import RangeHashes, slices, split_words
 
-PREFIX_BYTES = (4, 6, 64)
+PREFIX_BYTES = (4, 6)
+LONG_WORD, PIECE_BYTES = 24, (6, 12)
 _ENDING = np.zeros(256, dtype=bool)
 _ENDING[list(b".,;:!?\"')]}")] = True
 
@@ -37,15 +39,23 @@ class ToxicityModel(NamedTuple):
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text index, feature hash) for every beginning of every word, repeats included."""
+    """(text index, feature hash) for every word, its beginnings and the pieces of long ones,
+    repeats included."""
     words = split_words(texts, lower=True)
     begin, end = words.begin, words.end.copy()
     for _ in range(3):  # closing marks do not belong to a word
         end -= _ENDING[words.data[end - 1]] & (end - 1 > begin) if len(end) else 0
     ranges = RangeHashes(words.data)
     rows = np.repeat(np.arange(len(texts)), np.diff(words.rows))
-    return (np.tile(rows, len(PREFIX_BYTES)),
-            np.concatenate([ranges.of(begin, np.minimum(begin + n, end)) for n in PREFIX_BYTES]))
+    found = [(rows, ranges.of(begin, end)), *((rows, ranges.of(begin, np.minimum(begin + n, end))) for n in PREFIX_BYTES)]
+    long = np.flatnonzero(end - begin > LONG_WORD)
+    if len(long):
+        sizes = end[long] - begin[long]
+        at = np.arange(sizes.sum()) + np.repeat(begin[long] - np.cumsum(sizes) + sizes, sizes)
+        inside = words.data[at] & 0xC0 != 0x80  # pieces begin with a character, never within one
+        at, stop, row = at[inside], np.repeat(end[long], sizes)[inside], np.repeat(rows[long], sizes)[inside]
+        found += [(row[at + n <= stop], ranges.of(at[at + n <= stop], at[at + n <= stop] + n)) for n in PIECE_BYTES]
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _distinct_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -67,7 +77,7 @@ def _known(features: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float,
-        max_features: int = 20_000, steps: int = 300, penalty: float = 1e-4) -> ToxicityModel:
+        steps: int = 300, penalty: float = 1e-4) -> ToxicityModel:
     """Train a logistic classifier by non-negative positive-unlabelled risk.
 
     `prior` is the share of toxic texts among all. Only features clearly more common in
@@ -87,8 +97,7 @@ def fit(toxic: pa.Array, unlabelled: pa.Array, prior: float,
         in_rest += np.bincount(_known(features, known)[1], minlength=len(known)) / len(unlabelled)
     error = np.sqrt((in_toxic + 1 / len(toxic)) / len(toxic) + (in_rest + 1 / len(unlabelled)) / len(unlabelled))
     excess = (in_toxic - in_rest) / error
-    chosen = np.sort(np.argsort(-excess, kind="stable")[:max_features])
-    chosen = chosen[(excess[chosen] > 2.5) & (in_toxic[chosen] > 2 * in_rest[chosen])]
+    chosen = np.flatnonzero((excess > 2.5) & (in_toxic > 2 * in_rest))
     if not len(chosen):
         return nothing
     known, found = known[chosen], []
@@ -152,13 +161,14 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 8_000, max_unlabe
     The sample holds at most `max_toxic` confirmed toxic texts and `max_unlabelled`
     others, those with the smallest hashes of their ids. Texts that do not fit into what is
     left of `max_chars` are passed over for the next ones. The share of toxic texts is counted over
-    all labels that may be used. Null labels count as no label.
+    all labels that may be used. Null labels count as no label. Of rows
+    with one id, only the first text in order takes part.
     """
     usable = labels.where(~held_out()).where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     toxic_share = usable.agg(F.avg("toxic")).first()[0]
     if toxic_share is None:
         return fit(pa.array([]), pa.array([]), 0.01)
-    open_docs = docs.where(~held_out()).select("doc_id", F.char_length("text").alias("chars"))
+    open_docs = docs.where(~held_out()).groupBy("doc_id").agg(F.max(F.char_length("text")).alias("chars"))
     order = F.xxhash64(F.col("doc_id"), F.lit(7))
 
     def smallest(frame: DataFrame, count: int) -> list[int]:
@@ -176,7 +186,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 8_000, max_unlabe
         pa.table({"_id": pa.array([*toxic_ids, *other_ids], pa.int64()),
                   "_toxic": pa.array([True] * len(toxic_ids) + [False] * len(other_ids))}))
     sample = (docs.select(F.col("doc_id").alias("_id"), "text").join(F.broadcast(wanted), "_id")
-              .select("_toxic", "text").toArrow())
+              .groupBy("_id", "_toxic").agg(F.min("text").alias("text")).toArrow())
     parts = {flag: sample.filter(pa.compute.equal(sample["_toxic"], flag))["text"].combine_chunks()
              for flag in (True, False)}
     return fit(parts[True], parts[False], toxic_share)

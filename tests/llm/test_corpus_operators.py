@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -83,6 +84,21 @@ def test_bucket_lengths_waste_least(spark, odd_docs, no_docs):
     assert packing.pack(no_docs).count() == 0
 
 
+def test_packing_counts_tokens_and_spreads_a_common_id(spark, odd_docs):
+    from tokenizers import Tokenizer
+
+    path = token_files.default_tokenizer()
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    packed = packing.pack_by_tokens(odd_docs, path, budget=2000)
+    assert packed.columns == [*odd_docs.columns, "length", "bucket_length", "batch_id"]
+    for r in packed.collect():
+        assert r.length == len(tokenizer.encode(r.text or "", add_special_tokens=False).ids)
+    same = spark.range(4000).selectExpr("cast(null AS bigint) AS doc_id", "'a b c' AS text")
+    batches = packing.pack(same, budget=30, batches_per_task=4).groupBy("batch_id").count().collect()
+    assert max(b["count"] for b in batches) == 10 and len({b.batch_id.split("-")[1] for b in batches}) == 100
+
+
 def test_mix_reaches_targets_and_repeats_itself(odd_docs, no_docs):
     got = mixing.mixed_sizes(odd_docs).collect()
     assert len(got) == odd_docs.count() and sorted(got, key=str) == sorted(mixing.mixed_sizes(odd_docs).collect(), key=str)
@@ -293,3 +309,36 @@ def test_repeated_passages_match_a_plain_search(spark, odd_docs):
         expected[doc_id] = [w for i, w in enumerate(words) if i not in gone]
     cut = {r.row.doc_id: r.text for r in repeated_passages.cut_repeats(docs).collect()}
     assert {i: WORD.findall(t or "") for i, t in cut.items()} == expected
+
+
+def test_malformed_pages_keep_their_text():
+    # Made-up pages with markup that no parser can make sense of.
+    def texts(html):
+        return [b.text for b in main_text.page_blocks(html)]
+
+    assert texts("<p>a<![x]>b<![ foo>c<!DOCTYPE html>d") == ["abcd"]
+    assert texts("<p>a<![CDATA[x]]>b<!-- no > --!>c<!-- never <p>closed") == ["abc"]
+    assert texts("<p>a<img src=x>b <br>c<? pi >d") == ["ab", "cd"]
+    assert texts("<p>one</x></p></div>two<a href='x>y") == ["one", "two"]
+    started = time.perf_counter()
+    deep = "".join(f"<div class=c{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}>x" for i in range(50_000))
+    assert len(main_text.page_blocks(deep + "</p>" * 50_000, {"in:div"})) == 50_000
+    assert time.perf_counter() - started < 3
+
+
+def test_toxic_text_without_spaces_counts_to_its_end(spark):
+    # Made-up syllables without spaces; one pair of them stands for an insult.
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices("山川木火土金水日月人口手", k=80)) + ("馬鹿" if i % 6 == 0 else "")) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i % 6 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    scored = toxicity.score_documents(docs, marks).where("held_out").collect()
+    assert np.mean([r.predicted == (r.doc_id % 6 == 0) for r in scored]) > 0.97
+
+
+def test_repeated_ids_send_one_text(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "fit", lambda toxic, unlabelled, share: sizes.append((len(toxic), len(unlabelled))))
+    docs = spark.createDataFrame([(1, "same")] * 200 + [(3, "other")], "doc_id long, text string")
+    toxicity.train(docs, spark.createDataFrame([(1, 1)] * 3, "doc_id long, toxic int"))
+    assert sizes == [(1, 2)]
