@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.llm import mixing, near_copies, packing, repeated_passages, toxicity
 from contrail.llm.tables import written
+from contrail.llm.token_files import default_tokenizer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the length bucket and the batch they train in."""
-    return packing.pack(docs)
+    """Documents with their number of tokens, length bucket and the batch they train in."""
+    return packing.pack_by_tokens(docs, default_tokenizer())
 
 
 STAGES = [
