@@ -1,39 +1,30 @@
-"""A filter of fixed size that lets through the rows whose key may be in a set.
+"""A filter of fixed size that marks the rows whose key may be in a set.
 
-It spares joins from shuffling rows that have no partner. Other rows may pass as well,
+It spares joins from shuffling rows that have no partner. Other rows may be marked as well,
 the more the larger the set, so a join still has to follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BITS = 26
 
 
-def key_filter(keys: DataFrame, *columns: str) -> Callable[..., Column]:
-    """A condition on columns like `columns`, true wherever `keys` holds their values.
+def mark_known(rows: DataFrame, keys: DataFrame, *columns: str, name: str = "_known") -> DataFrame:
+    """`rows` with a boolean column `name`, true wherever `keys` holds the row's `columns`.
 
-    The set is kept as 2^26 bits, 8 MB on the driver and in each Python worker whatever
-    the number of keys.
+    The set is kept as 2^26 bits in a table of 2^20 rows at most, whatever the number of
+    keys, so that table can be broadcast to all machines.
     """
-    def place(*values) -> Column:
-        return F.pmod(F.xxhash64(*values), F.lit(1 << _BITS))
-
-    words = (keys.select(place(*columns).alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 AS int))")).alias("bits")).toArrow())
-    table = np.zeros(1 << (_BITS - 6), dtype=np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(table)
+    place = F.pmod(F.xxhash64(*columns), F.lit(1 << _BITS))
+    bit = F.expr("shiftleft(1L, cast(_place & 63 AS int))")
+    table = (keys.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return (rows.withColumn("_place", place).withColumn("_word", F.shiftright("_place", 6)).join(F.broadcast(table), "_word", "left")
+            .withColumn(name, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_place", "_word", "_bits"))
 
-    @F.arrow_udf("boolean")
-    def may_hold(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
 
-    return lambda *values: may_hold(place(*values))
+def maybe_known(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """The rows that `mark_known` marks."""
+    return mark_known(rows, keys, *columns).where("_known").drop("_known")

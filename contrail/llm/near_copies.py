@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.key_filter import key_filter
+from contrail.llm.key_filter import maybe_known
 from contrail.llm.tables import written
 from contrail.llm.words import RangeHashes, mix, slices, split_words
 from contrail.operators.graph import component_labels
@@ -170,7 +170,7 @@ def candidate_links(classes: DataFrame, least: float) -> DataFrame:
     leaders = written(members.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("_n"))
                       .where("_n > 1"), "near-copy-leaders")
     # Few documents meet any other; only these need their bits.
-    shared = written(members.where(key_filter(leaders, "band")("band")).join(leaders, "band")
+    shared = written(maybe_known(members, leaders, "band").join(leaders, "band")
                      .where("id != leader"), "near-copy-bands")
     bits = classes.select("id", "bits")
     met = written(
@@ -257,7 +257,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, words_each: int, perce
     blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
     placed = families.join(blocks, "family").select("id", "family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    sets = written(texts.where(key_filter(families, "id")("id")).join(placed, "id")
+    sets = written(maybe_known(texts, families, "id").join(placed, "id")
                    .mapInArrow(run, "id bigint, family bigint, block bigint, shingles binary"), "near-copy-sets")
     links = written(_compare(sets, percent), "near-copy-links")
     large = blocks.where("blocks > 1")

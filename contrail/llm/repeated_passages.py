@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from contrail.llm.key_filter import key_filter
+from contrail.llm.key_filter import mark_known, maybe_known
 from contrail.llm.tables import written
 from contrail.llm.words import RangeHashes, mix, slices, split_words
 
@@ -89,13 +89,13 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     marks = written(texts.mapInArrow(find, "doc_id bigint, version bigint, begin int, last int, hash bigint, stretch bigint"), "passage-marks")
     repeated = marks.groupBy("hash").count().where("count > 1")
-    shared = marks.where(key_filter(repeated, "hash")("hash")).select("hash", "stretch", F.struct("doc_id", "version", "begin", "last").alias("at"))
+    shared = maybe_known(marks, repeated, "hash").select("hash", "stretch", F.struct("doc_id", "version", "begin", "last").alias("at"))
     kinds = written(shared.groupBy("hash", "stretch").agg(F.min("at").alias("first"), F.max("at").alias("final")), "passage-kinds")
     copies = (shared.join(kinds.where("first < final").select("hash", "stretch", "first"), ["hash", "stretch"]).where("at > first")
               .select("at.doc_id", "at.version", "at.begin", (F.col("at.last") + min_words).alias("end")))
 
     several = kinds.groupBy("hash").count().where("count > 1").select("hash")
-    unlike = (kinds.where(key_filter(several, "hash")("hash")).join(several, "hash", "left_semi").groupBy("first.doc_id", "first.version")
+    unlike = (maybe_known(kinds, several, "hash").join(several, "hash", "left_semi").groupBy("first.doc_id", "first.version")
               .agg(F.collect_list(F.struct("first.begin", "first.last")).alias("stretches")))
     unlike = written(unlike, "passage-stretches")
 
@@ -106,13 +106,12 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 yield pa.record_batch({**{c: batch[c].take(pa.array(text + start)) for c in ("doc_id", "version")},
                                        "begin": pa.array(place, pa.int32()), "one": pa.array(one), "two": pa.array(two)})
 
-    is_listed = key_filter(unlike, "doc_id", "version")("doc_id", "version")
-    passages = written(texts.where(is_listed).join(unlike, ["doc_id", "version"])
+    passages = written(maybe_known(texts, unlike, "doc_id", "version").join(unlike, ["doc_id", "version"])
                        .mapInArrow(spell_out, "doc_id bigint, version bigint, begin int, one bigint, two bigint"), "passages")
     passages = passages.select("one", "two", F.struct("doc_id", "version", "begin").alias("at"))
     firsts = written(passages.groupBy("one", "two").agg(F.min("at").alias("first"), F.max("at").alias("final"))
                      .where("first < final").select("one", "two", "first"), "passage-firsts")
-    single = (passages.where(key_filter(firsts, "one")("one")).join(firsts, ["one", "two"]).where("at > first")
+    single = (maybe_known(passages, firsts, "one").join(firsts, ["one", "two"]).where("at > first")
               .select("at.doc_id", "at.version", "at.begin", (F.col("at.begin") + min_words).alias("end")))
     return copies.unionByName(single).groupBy("doc_id", "version").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
 
@@ -161,7 +160,7 @@ def cut_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "runs"), "passage-runs")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("_id"),
                        F.xxhash64("text").alias("_version"))
-    rows = rows.withColumn("_listed", key_filter(runs, "_id", "_version")("_id", "_version"))
+    rows = mark_known(rows, runs, "_id", "_version", name="_listed")
     joined = rows.where("_listed").join(runs, ["_id", "_version"], "left")
     cut = joined.select("row", _without_runs("row.text", "runs").alias("_cut")).select("row", "_cut.*")
     return cut.unionByName(rows.where("NOT _listed").select("row", "row.text", F.lit(0).cast("long").alias("removed_words")))

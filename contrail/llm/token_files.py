@@ -38,7 +38,7 @@ class PieceEncoder:
     Once `remembered` pieces are known, those not met again among as many new ones are forgotten.
     """
 
-    def __init__(self, definition: str, remembered: int = 300_000):
+    def __init__(self, definition: str, remembered: int = 100_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)

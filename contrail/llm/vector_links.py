@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.tables import written
@@ -153,18 +153,34 @@ def _links_of_size(embeddings: DataFrame, size: int, cosine: float, max_leaves:
     for leaf, radius, size in placed.groupBy("leaf").agg(F.max("angle"), F.count(F.lit(1))).collect():
         radii[leaf], blocks[leaf] = radius, -(-size // BLOCK)
     plan = spark.sparkContext.broadcast((radii, blocks, near_leaves(tree, radii, reach)))
-    parts = -(-count // VISITORS)
+
+    def visits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """(row, leaf) for every leaf that can hold a partner of a row, each pair of leaves once."""
+        radii, _, near = plan.value
+        leaf = batch["leaf"].to_numpy()
+        bound = angles(_matrix(batch["unit"]), centres.value) <= radii + reach + _SLACK
+        return np.nonzero(bound & near[leaf] & (np.arange(len(radii)) >= leaf[:, None]))
+
+    def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(plan.value[0]), dtype=np.int64)
+        for batch in batches:
+            if len(batch):
+                total += np.bincount(visits(batch)[1], minlength=len(total))
+        yield pa.record_batch({"leaf": pa.array(np.arange(len(total)), pa.int32()), "n": pa.array(total)})
+
+    # Each leaf gets as many parts as its own visitors fill.
+    parts = np.ones(len(tree.centres), dtype=np.int64)
+    for leaf, visitors in placed.mapInArrow(count_visits, "leaf int, n bigint").groupBy("leaf").agg(F.sum("n")).collect():
+        parts[leaf] = max(1, -(-visitors // VISITORS))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send every vector to the blocks that can hold a partner, each pair of leaves once."""
-        radii, blocks, near = plan.value
+        """Send every vector to all blocks of the leaves it visits."""
+        blocks = plan.value[1]
         for batch in batches:
             if not len(batch):
                 continue
             leaf = batch["leaf"].to_numpy()
-            bound = angles(_matrix(batch["unit"]), centres.value) <= radii + reach + _SLACK
-            goes = bound & near[leaf] & (np.arange(len(radii)) >= leaf[:, None])
-            who, to = np.nonzero(goes)
+            who, to = visits(batch)
             times = blocks[to]
             who, to = np.repeat(who, times), np.repeat(to, times)
             block = np.arange(len(to)) - np.repeat(np.cumsum(times) - times, times)
@@ -174,12 +190,14 @@ def _links_of_size(embeddings: DataFrame, size: int, cosine: float, max_leaves:
                                        "vec_id": batch["vec_id"].take(take), "unit": batch["unit"].take(take),
                                        "own": pa.array(leaf[who[rows]] == to[rows])})
 
+    def per_leaf(values: np.ndarray) -> Column:
+        return F.get(F.array(*[F.lit(int(v)).cast("long") for v in values]), F.col("leaf"))
+
     hashed = F.xxhash64("vec_id")
     visitors = placed.mapInArrow(visit, "leaf int, block bigint, vec_id bigint, unit binary, own boolean").withColumn(
-        "part", F.pmod(hashed, F.lit(parts))).withColumn("member", F.lit(False))
-    per_leaf = F.get(F.array(*[F.lit(int(b)) for b in np.maximum(blocks, 1)]), F.col("leaf"))
-    members = placed.select("leaf", F.pmod(hashed, per_leaf.cast("long")).alias("block"), "vec_id", "unit",
-                            F.lit(True).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"),
+        "part", F.pmod(hashed, per_leaf(parts))).withColumn("member", F.lit(False))
+    members = placed.select("leaf", F.pmod(hashed, per_leaf(np.maximum(blocks, 1))).alias("block"), "vec_id", "unit",
+                            F.lit(True).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), per_leaf(parts) - 1)).alias("part"),
                             F.lit(True).alias("member"))
     return written(members.unionByName(visitors).groupBy("leaf", "block", "part")
                     .applyInArrow(lambda table: _linked(table, cosine), "vec_id bigint, links bigint, root bigint"), "vector-links")

@@ -342,3 +342,24 @@ def test_repeated_ids_send_one_text(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "same")] * 200 + [(3, "other")], "doc_id long, text string")
     toxicity.train(docs, spark.createDataFrame([(1, 1)] * 3, "doc_id long, toxic int"))
     assert sizes == [(1, 2)]
+
+
+def test_vectors_in_clusters_shuffle_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK", 50)
+    monkeypatch.setattr(vector_links, "VISITORS", 60)
+    compared, linked = spark.sparkContext.accumulator(0), vector_links._linked
+
+    def counted(table, cosine):
+        compared.add(len(table))
+        return linked(table, cosine)
+
+    monkeypatch.setattr(vector_links, "_linked", counted)
+    rng, rows = np.random.default_rng(7), []
+    for n in (400, 1600):  # clusters of 40 vectors each
+        centres = rng.normal(size=(n // 40, 16))
+        vectors = [(i, (centres[i % len(centres)] + rng.normal(size=16) * 0.01).tolist()) for i in range(n)]
+        before = compared.value
+        got = vector_links.vector_groups(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"))
+        assert got.where("kept").count() == len(centres) and got.where("n_links = 39").count() == n
+        rows.append(compared.value - before)
+    assert rows[1] < 6 * rows[0]
