@@ -257,7 +257,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, words_each: int, perce
     blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
     placed = families.join(blocks, "family").select("id", "family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    sets = written(maybe_known(texts, families, "id").join(placed, "id")
+    sets = written(maybe_known(texts, families, "id").join(placed.hint("shuffle_hash"), "id")
                    .mapInArrow(run, "id bigint, family bigint, block bigint, shingles binary"), "near-copy-sets")
     links = written(_compare(sets, percent), "near-copy-links")
     large = blocks.where("blocks > 1")

@@ -106,7 +106,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 yield pa.record_batch({**{c: batch[c].take(pa.array(text + start)) for c in ("doc_id", "version")},
                                        "begin": pa.array(place, pa.int32()), "one": pa.array(one), "two": pa.array(two)})
 
-    passages = written(maybe_known(texts, unlike, "doc_id", "version").join(unlike, ["doc_id", "version"])
+    passages = written(maybe_known(texts, unlike, "doc_id", "version").join(unlike.hint("shuffle_hash"), ["doc_id", "version"])
                        .mapInArrow(spell_out, "doc_id bigint, version bigint, begin int, one bigint, two bigint"), "passages")
     passages = passages.select("one", "two", F.struct("doc_id", "version", "begin").alias("at"))
     firsts = written(passages.groupBy("one", "two").agg(F.min("at").alias("first"), F.max("at").alias("final"))
@@ -161,7 +161,8 @@ def cut_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("_id"),
                        F.xxhash64("text").alias("_version"))
     rows = mark_known(rows, runs, "_id", "_version", name="_listed")
-    joined = rows.where("_listed").join(runs, ["_id", "_version"], "left")
+    # The short side is hashed, so that tasks read whole texts one by one and sort none.
+    joined = rows.where("_listed").join(runs.hint("shuffle_hash"), ["_id", "_version"], "left")
     cut = joined.select("row", _without_runs("row.text", "runs").alias("_cut")).select("row", "_cut.*")
     return cut.unionByName(rows.where("NOT _listed").select("row", "row.text", F.lit(0).cast("long").alias("removed_words")))
 
