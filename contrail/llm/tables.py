@@ -43,5 +43,5 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     """
     path = new_folder(frame.sparkSession, name)
     with small_batches(frame.sparkSession):
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
