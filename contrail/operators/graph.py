@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from contrail.session import ensure_checkpoint_dir
+from contrail.session import ensure_checkpoint_dir, shuffles_dropped
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """`df` written to the shared folder, so that later steps start from there."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_dropped(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
 
 
 def observed_checkpoint(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:

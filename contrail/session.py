@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make `DataFrame.checkpoint()` write to the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of every query as soon as it ends, while the block runs.
+
+    Otherwise they stay until the driver happens to collect its garbage, so that a job of
+    many steps fills the executors' disks. A DataFrame that runs again has to shuffle
+    again, and one made before the block keeps its files.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -8,9 +8,10 @@ import os
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.jobs import network as jobs
-from contrail.operators.graph import connected_components, node_ids, weighted_pagerank
+from contrail.operators.graph import checkpoint, connected_components, node_ids, weighted_pagerank
 
 
 def _union_find_components(edges):
@@ -178,3 +179,15 @@ def test_rank_job_matches_dense_solve(spark, folder, yearly_edges):
     for year, edges in yearly_edges.items():
         for node, score in _dense_pagerank(edges).items():
             assert scores[(year, node)] == pytest.approx(score, rel=1e-7, abs=1e-10)
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    """A job of many steps must not fill the disks with what earlier steps shuffled."""
+    def blocks():
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    frame = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    before = blocks()
+    saved = checkpoint(frame)
+    assert blocks() <= before
+    assert saved.count() == 10
