@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.session import shared_dir
+from contrail.session import shared_dir, shuffles_dropped
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -42,6 +42,6 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     columns they use.
     """
     path = new_folder(frame.sparkSession, name)
-    with small_batches(frame.sparkSession):
+    with small_batches(frame.sparkSession), shuffles_dropped(frame.sparkSession):
         frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

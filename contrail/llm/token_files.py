@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.entropy import decode, encode, frequency_table, table_from_shares
 from contrail.llm.tables import new_folder, written
+from contrail.session import shuffles_dropped
 from contrail.llm.words import slices
 
 # Byte-level vocabularies never join text across a space that a visible character
@@ -172,8 +173,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         if texts:
             yield block()
 
-    (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(run, _BLOCKS).write.parquet(f"{folder}/blocks"))
+    with shuffles_dropped(spark):
+        (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+         .mapInArrow(run, _BLOCKS).write.parquet(f"{folder}/blocks"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
