@@ -18,3 +18,7 @@ def inherited_delay_by_carrier_month(spark: SparkSession, extract_dir: str) -> D
 
 def missed_connections_by_airport(spark: SparkSession, extract_dir: str) -> DataFrame:
     return plans.missed_connections_by_airport(flight_legs(spark, extract_dir))
+
+
+def knock_on_delay_by_root_airport(spark: SparkSession, extract_dir: str) -> DataFrame:
+    return plans.knock_on_delay_by_root_airport(flight_legs(spark, extract_dir))

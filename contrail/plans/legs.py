@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from contrail.functions.periods import epoch_seconds, month_key
 from contrail.functions.values import to_number
+from contrail.operators.graph import checkpoint, observed_checkpoint
 from contrail.plans.sql_text import num
 
 FEEDER_HOURS = 6
@@ -46,35 +47,39 @@ GROUP BY 1 ORDER BY 1
 """
 
 
-def inherited_delay_by_carrier_month(legs: DataFrame) -> DataFrame:
-    """How much departure delay came from the same aircraft arriving late before.
+def _with_feeders(legs: DataFrame) -> DataFrame:
+    """(leg, feeder) for every distinct leg with a departure delay, as structs.
 
-    The feeder of a flight is the aircraft's last arrival at that airport, at most six
-    hours earlier by schedule. Arrivals and departures of an aircraft at an airport are
-    read once in time order, so no pairs are formed; flights without a known aircraft
-    skip that step.
+    The feeder is the aircraft's last arrival at the leg's airport, at most six hours
+    earlier by schedule. Each leg becomes its departure and its arrival, and an aircraft's
+    events at an airport are read once in time order, so no pairs are formed. Departures
+    without a known aircraft have no feeder and are spread over all tasks.
     """
     legs = _typed(legs.distinct())
-    flights = legs.where("dep_delay IS NOT NULL").select(
-        "tail_num", F.col("origin").alias("airport"), F.col("sched_dep_utc").alias("time"), F.lit(1).alias("departs"),
-        "unique_carrier", month_key("fl_date").alias("month"), "dep_delay", F.lit(None).cast("double").alias("arr_delay"))
-    arrivals = legs.where("arr_delay IS NOT NULL AND tail_num IS NOT NULL AND dest IS NOT NULL AND sched_arr_utc IS NOT NULL").select(
-        "tail_num", F.col("dest").alias("airport"), F.col("sched_arr_utc").alias("time"), F.lit(0).alias("departs"),
-        F.lit(None).cast("string").alias("unique_carrier"), F.lit(None).cast("string").alias("month"),
-        F.lit(None).cast("double").alias("dep_delay"), "arr_delay")
-    known = F.col("tail_num").isNotNull() & F.col("airport").isNotNull() & F.col("time").isNotNull()
-    so_far = (Window.partitionBy("tail_num", "airport").orderBy("time", "departs", "arr_delay")
+    known = F.col("tail_num").isNotNull() & F.col("origin").isNotNull() & F.col("sched_dep_utc").isNotNull()
+    landed = F.expr("arr_delay IS NOT NULL AND tail_num IS NOT NULL AND dest IS NOT NULL AND sched_arr_utc IS NOT NULL")
+    departure = F.struct(F.col("origin").alias("airport"), F.col("sched_dep_utc").alias("time"), F.lit(1).alias("departs"),
+                         F.when(~known, F.xxhash64("fl_date", "flight_num", "dest", "origin")).alias("alone"))
+    arrival = F.struct(F.col("dest").alias("airport"), F.col("sched_arr_utc").alias("time"), F.lit(0).alias("departs"),
+                       F.lit(None).cast("long").alias("alone"))
+    events = F.array_compact(F.array(F.when(F.col("dep_delay").isNotNull(), departure), F.when(landed, arrival)))
+    leg = F.struct("tail_num", "unique_carrier", "fl_date", "origin", "sched_dep_utc", "sched_arr_utc", "dep_delay", "arr_delay")
+    so_far = (Window.partitionBy("leg.tail_num", "airport", "alone")
+              .orderBy("time", "departs", "leg.arr_delay", "leg.sched_dep_utc", F.desc("leg.origin"), F.asc_nulls_first("leg.dep_delay"))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    feeder = F.last(F.when(F.col("departs") == 0, F.struct("time", "arr_delay")), ignorenulls=True).over(so_far)
-    fed = (flights.where(known).unionByName(arrivals).withColumn("_feeder", feeder).where("departs = 1")
-           .withColumn("fed_delay", F.when(F.col("_feeder.time") >= F.col("time") - F.expr(f"INTERVAL {FEEDER_HOURS} HOURS"),
-                                           F.col("_feeder.arr_delay"))))
-    columns = ["unique_carrier", "month", "dep_delay", "fed_delay"]
-    every = fed.select(columns).unionByName(
-        flights.where(~known).withColumn("fed_delay", F.lit(None).cast("double")).select(columns))
+    last = F.last(F.when(F.col("departs") == 0, F.col("leg")), ignorenulls=True).over(so_far)
+    recent = F.col("last.sched_arr_utc") >= F.col("time") - F.expr(f"INTERVAL {FEEDER_HOURS} HOURS")
+    return (legs.select(leg.alias("leg"), F.inline(events)).withColumn("last", last).where("departs = 1")
+            .select("leg", F.when(recent, F.col("last")).alias("feeder")))
+
+
+def inherited_delay_by_carrier_month(legs: DataFrame) -> DataFrame:
+    """How much departure delay came from the same aircraft arriving late before."""
+    flights = _with_feeders(legs).select("leg.unique_carrier", month_key("leg.fl_date").alias("month"), "leg.dep_delay",
+                                         F.col("feeder.arr_delay").alias("fed_delay"))
     late = F.when(F.col("dep_delay") > 0, F.col("dep_delay")).otherwise(0.0)
     inherited = F.when((F.col("dep_delay") > 0) & (F.col("fed_delay") > 0), F.least("dep_delay", "fed_delay")).otherwise(0.0)
-    return (every.groupBy("unique_carrier", "month")
+    return (flights.groupBy("unique_carrier", "month")
             .agg(F.count(F.lit(1)).alias("flights"), F.sum(late).alias("late_minutes"), F.sum(inherited).alias("inherited_minutes"))
             .withColumn("inherited_share", F.when(F.col("late_minutes") != 0, F.col("inherited_minutes") / F.col("late_minutes")))
             .orderBy("unique_carrier", "month"))
@@ -96,6 +101,53 @@ FROM sums ORDER BY 1, 2
 """
 
 
+def knock_on_delay_by_root_airport(legs: DataFrame) -> DataFrame:
+    """Late departures caused by a late aircraft, counted where the lateness began.
+
+    A knock-on leaves late after its feeder arrived late. Its root is found by going back
+    from feeder to feeder; every round doubles the distance, so a chain of n flights takes
+    about log n rounds. Legs that do not arrive after they leave are left out.
+    """
+    place = ["tail_num", "origin", "leaves"]
+    late = (_with_feeders(legs.where("sched_arr_utc > sched_dep_utc")).where("leg.dep_delay > 0 AND feeder.arr_delay > 0")
+            .select("leg.tail_num", "leg.origin", F.col("leg.sched_dep_utc").alias("leaves"), "feeder",
+                    F.least("leg.dep_delay", "feeder.arr_delay").alias("minutes")))
+    # All flights of an aircraft that leave an airport at one time have the same feeder.
+    back = F.struct(F.col("feeder.origin").alias("root"), F.when(F.col("feeder.dep_delay") > 0, F.col("feeder.sched_dep_utc")).alias("left"))
+    traced = checkpoint(late.groupBy(*place).agg(F.count(F.lit(1)).alias("flights"), F.sum("minutes").alias("minutes"), F.min(back).alias("back"))
+                        .select(*place, "flights", "minutes", "back.*", F.lit(1).alias("chain")))
+    open_ends = 1
+    while open_ends:
+        before = traced.select("tail_num", F.col("origin").alias("root"), F.col("leaves").alias("left"),
+                               F.struct("root", "left", "chain").alias("before"))
+        traced, seen = observed_checkpoint(
+            traced.join(before, ["tail_num", "root", "left"], "left")
+            .select(*place, "flights", "minutes", F.coalesce("before.root", "root").alias("root"), F.col("before.left").alias("left"),
+                    (F.col("chain") + F.coalesce("before.chain", F.lit(0))).alias("chain")),
+            F.count("left").alias("open_ends"))
+        open_ends = seen["open_ends"]
+    return (traced.groupBy(F.col("root").alias("airport"))
+            .agg(F.sum("flights").alias("knock_on_flights"), F.sum("minutes").alias("knock_on_minutes"), F.max("chain").alias("longest_chain"))
+            .orderBy("airport"))
+
+
+KNOCK_ON_DELAY_BY_ROOT_AIRPORT_SQL = f"""
+WITH RECURSIVE legs AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, *, {num('dep_delay')} AS dep, {num('arr_delay')} AS arr
+    FROM (SELECT DISTINCT * FROM flight_legs) WHERE sched_arr_utc > sched_dep_utc),
+fed AS (SELECT f.id, f.dep, p.id AS feeder, p.arr
+        FROM legs f JOIN legs p ON p.tail_num = f.tail_num AND p.dest = f.origin AND p.arr IS NOT NULL
+         AND p.sched_arr_utc BETWEEN f.sched_dep_utc - INTERVAL 6 HOUR AND f.sched_dep_utc
+        QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY p.sched_arr_utc DESC, p.arr DESC, p.sched_dep_utc DESC,
+                                   p.origin, p.dep DESC NULLS LAST) = 1),
+knock_ons AS MATERIALIZED (SELECT id, feeder, least(dep, arr) AS minutes FROM fed WHERE dep > 0 AND arr > 0),
+back AS (SELECT feeder AS here, minutes, 1 AS chain FROM knock_ons
+         UNION ALL SELECT k.feeder, b.minutes, b.chain + 1 FROM back b JOIN knock_ons k ON k.id = b.here)
+SELECT origin AS airport, count(*) AS knock_on_flights, sum(minutes) AS knock_on_minutes, max(chain) AS longest_chain
+FROM back JOIN legs ON legs.id = here WHERE here NOT IN (SELECT id FROM knock_ons) GROUP BY 1 ORDER BY 1
+"""
+
+
 def missed_connections_by_airport(legs: DataFrame) -> DataFrame:
     """Connections of 45 to 180 minutes per airport and month, and how many broke.
 

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from contrail.plans import carriers, schedule
+from contrail.plans import carriers, legs as leg_reports, schedule
 
 SCHEMA = ("fl_date date, unique_carrier string, tail_num string, flight_num int, origin string, dest string, crs_dep_time string, "
           "sched_dep_utc timestamp_ntz, sched_arr_utc timestamp_ntz, dep_delay string, arr_delay string, cancelled string, source_file string")
@@ -71,3 +71,13 @@ def test_lost_hours_use_the_months_own_load(spark):
                                      "unique_carrier string, year string, month string, passengers string, departures_performed string")
     assert [tuple(r) for r in carriers.passenger_hours_lost_by_carrier_month(legs, segments).collect()] == [
         ("AA", "2001-03", 50.0, 1, 50.0, 60.0, 50.0)]
+
+
+def test_knock_ons_count_where_the_lateness_began(spark):
+    """A late start at A delays four later flights; a rest of over six hours ends the chain."""
+    stops = "ABCDEFG"
+    legs = [("N1", stops[i], stops[i + 1], 100 * i + (400 if i > 4 else 0), 100 * i + 50 + (400 if i > 4 else 0)) for i in range(6)]
+    late = F.when(F.col("origin") == "C", "10.00").otherwise("20.00")
+    frame = legs_df(spark, legs).withColumn("dep_delay", late).withColumn("arr_delay", F.lit("15.00"))
+    got = [tuple(r) for r in leg_reports.knock_on_delay_by_root_airport(frame.unionByName(frame)).collect()]
+    assert got == [("A", 4, 55.0, 4)]
