@@ -29,29 +29,25 @@ import inspect
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from contrail.operators.graph import checkpoint
 from contrail.operators.typing import typed_flights, typed_income, typed_market
-from contrail.plans import flights, income, rollups, traffic
-from contrail.session import build_session, ensure_checkpoint_dir, sizing_conf
+from contrail.plans import flights, income, published, rollups, traffic
+from contrail.plans.published import INCOME, MONTHLY, TOTALS
+from contrail.session import build_session, sizing_conf
 from contrail.sources import csv_files, extracts, sinks
 
 HEADERLESS = ["cancellations_by_date", "cancellations_by_state", "cancellation_rate_by_date",
               "cancellation_rate_by_state", "daily_delays"]
 TUPLES = ["passengers_by_source_month", "distance_by_source_month",
           "passengers_by_region_carrier_month"]
-MONTHLY = ["domestic_monthly_traffic", "international_monthly_traffic"]
-TOTALS = ["domestic_total_traffic", "international_total_traffic"]
-INCOME = {"net_income_by_quarter": (income.QUARTER_HEADER, ["period"]),
-          "net_income_by_carrier": (income.CARRIER_HEADER, ["unique_carrier_name"]),
-          "carrier_net_income_by_quarter": (income.CARRIER_QUARTER_HEADER, ["period"])}
 ONE_SCAN = ["flight_reports_one_scan", "carrier_traffic_reports_one_scan",
             "net_income_reports_one_scan"]
 LOADS = ["load_flight_records", "load_market_table", "load_income_filings",
          "market_lines_to_table"]
 TABLES = ["market_rejected_rows", "income_rejected_rows", "dedupe_market_rows"]
 REPORTS = HEADERLESS + TUPLES + MONTHLY + TOTALS + list(INCOME) + ONE_SCAN + LOADS + TABLES
-JOB_MODULES = ["flights", "traffic", "rollups", "income", "analysis", "network", "models"]
+JOB_MODULES = ["flights", "traffic", "rollups", "income", "analysis", "legs", "schedule", "carriers", "levels", "network", "models", "release"]
 
 
 def other_jobs() -> dict:
@@ -115,38 +111,12 @@ def run(spark: SparkSession, args) -> None:
                   if name == "carrier_net_income_by_quarter" else getattr(income, name)(inc))
         sinks.write_report(report, out, header, order)
     elif name == "flight_reports_one_scan":
-        one = _once(flights.flight_reports_one_scan(_flights(spark, args)))
-        for report in flights.FLIGHT_REPORTS:
-            part = one.where(F.col("report") == report)
-            if report == "daily_delays":
-                cols = [F.col("key_date").alias("fl_date"), F.col("value1").alias("avg_dep_delay"),
-                        F.col("value2").alias("avg_arr_delay")]
-            else:
-                key = "key_date" if report.endswith("by_date") else "key_state"
-                whole = report.startswith("cancellations")
-                cols = [F.col(key), F.col("value1").cast("long") if whole else F.col("value1")]
-            sinks.write_csv_parts(part.select(*cols).orderBy(cols[0]), f"{out}/{report}")
+        published.write_flight_reports(checkpoint(flights.flight_reports_one_scan(_flights(spark, args))), out)
     elif name == "carrier_traffic_reports_one_scan":
-        one = _once(traffic.carrier_traffic_reports_one_scan(typed_market(_raw_market(spark, args))))
-        for report in MONTHLY + TOTALS:
-            part = one.where(F.col("report") == report).drop("report")
-            if report in MONTHLY:
-                sinks.write_report(part, f"{out}/{report}", traffic.MONTHLY_HEADER,
-                                   ["period", "unique_carrier_name"])
-            else:
-                sinks.write_report(part.drop("period"), f"{out}/{report}", traffic.TOTAL_HEADER,
-                                   ["unique_carrier_name"])
+        published.write_traffic_reports(checkpoint(traffic.carrier_traffic_reports_one_scan(typed_market(_raw_market(spark, args)))), out)
     elif name == "net_income_reports_one_scan":
         carrier = args.carrier or income.DEFAULT_CARRIER
-        one = _once(income.net_income_reports_one_scan(typed_income(_raw_income(spark, args)),
-                                                       carrier))
-        for report, (header, order) in INCOME.items():
-            part = one.where(F.col("report") == report)
-            cols = {"net_income_by_quarter": ["period", "net_income"],
-                    "net_income_by_carrier": ["unique_carrier_name", "net_income"],
-                    "carrier_net_income_by_quarter": ["period", "unique_carrier_name",
-                                                      "net_income"]}[report]
-            sinks.write_report(part.select(*cols), f"{out}/{report}", header, order)
+        published.write_income_reports(checkpoint(income.net_income_reports_one_scan(typed_income(_raw_income(spark, args)), carrier)), out)
     elif name == "load_flight_records":
         sinks.write_table(_flights(spark, args), out)
     elif name == "load_market_table":
@@ -170,18 +140,6 @@ def run(spark: SparkSession, args) -> None:
         raise SystemExit(f"unknown report {name}")
 
 
-def _once(df: DataFrame) -> DataFrame:
-    """Materialise a combined report once in the shared folder.
-
-    The combined result is an aggregate (bounded by dates, states, carriers
-    and months); checkpointing it means the input is read a single time, and
-    the per-report writes below read the checkpoint, which survives the loss
-    of any executor.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def parse_args(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="contrail", description=__doc__.split("\n\n")[0])
     p.add_argument("report", choices=REPORTS + sorted(other_jobs()))
