@@ -10,7 +10,7 @@ from contrail.functions.values import truncate
 from contrail.operators.typing import typed_flights
 from contrail.sources.layouts import FLIGHT_RECORD_DDL
 from contrail.streaming.common import (
-    landing_stream, latest_changes, publish_changes, run_batches, write_batch,
+    landing_stream, latest_changes, publish_changes, read_batches, run_batches, write_batch, write_folding,
 )
 
 
@@ -28,7 +28,7 @@ def start_cancellations_by_date(spark: SparkSession, landing_dir: str, output_di
     """
     counts = (_flights(spark, landing_dir, files_per_batch).groupBy("fl_date")
               .agg(F.sum(truncate("cancelled")).alias("cancellations")))
-    return publish_changes(counts, output_dir, available_now)
+    return publish_changes(counts, ["fl_date"], output_dir, available_now)
 
 
 def cancellations_by_date_result(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def start_daily_delays(spark: SparkSession, landing_dir: str, output_dir: str,
         F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
     means = rows.groupBy("fl_date").agg(F.avg("dep_delay").alias("avg_dep_delay"),
                                         F.avg("arr_delay").alias("avg_arr_delay"))
-    return publish_changes(means, output_dir, available_now)
+    return publish_changes(means, ["fl_date"], output_dir, available_now)
 
 
 def daily_delays_result(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -86,9 +86,9 @@ def start_cancellations_with_late_cutoff(spark: SparkSession, landing_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = typed_flights(batch)
         close = F.date_add("fl_date", lateness_days + 1).cast("timestamp_ntz")
-        write_batch(_cutoff_parts(batch, lateness_days), f"{out}/parts", batch_id)
+        write_folding(_cutoff_parts(batch, lateness_days), f"{out}/parts", batch_id, _add_parts)
         write_batch(batch.where(F.col("loaded_at") >= close), f"{out}/dropped", batch_id)
-        parts = spark.read.parquet(f"{out}/parts").where(F.col("batch_id") <= batch_id)
+        parts = read_batches(spark, f"{out}/parts", before=batch_id + 1)
         clock = parts.agg(F.max("last_loaded_at")).first()[0]
         totals = _sum_parts(parts)
         closed = totals.where(F.date_add("fl_date", lateness_days + 1).cast("timestamp_ntz")
@@ -97,12 +97,19 @@ def start_cancellations_with_late_cutoff(spark: SparkSession, landing_dir: str,
             earlier = (spark.read.parquet(f"{out}/closed")
                        .where(F.col("batch_id") < batch_id).select("fl_date"))
             closed = closed.join(earlier, "fl_date", "left_anti")
-        write_batch(closed, f"{out}/closed", batch_id)
+        # Rows dropped later still add to a closed day's dropped_rows, so those stay out.
+        write_batch(closed.drop("dropped_rows"), f"{out}/closed", batch_id)
 
     stream = landing_stream(spark, landing_dir, FLIGHT_RECORD_DDL, files_per_batch)
     return run_batches(stream, output_dir, handle, available_now)
 
 
+def _add_parts(parts: DataFrame) -> DataFrame:
+    """One row of partial counts per date for those of many batches."""
+    counts = ["counted_rows", "flights", "cancellations", "dropped_rows"]
+    return parts.groupBy("fl_date").agg(*[F.sum(c).alias(c) for c in counts], F.max("last_loaded_at").alias("last_loaded_at"))
+
+
 def _sum_parts(parts: DataFrame) -> DataFrame:
     return (parts.groupBy("fl_date")
             .agg(F.sum("counted_rows").alias("_counted"), F.sum("flights").alias("flights"),
@@ -114,5 +121,5 @@ def _sum_parts(parts: DataFrame) -> DataFrame:
 
 def cancellations_with_late_cutoff_result(spark: SparkSession, output_dir: str) -> DataFrame:
     """Final counts per date with at least one counted row, plus dropped rows."""
-    parts = spark.read.parquet(f"{output_dir.rstrip('/')}/parts")
+    parts = read_batches(spark, f"{output_dir.rstrip('/')}/parts")
     return _sum_parts(parts).orderBy("fl_date")

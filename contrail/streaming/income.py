@@ -20,7 +20,7 @@ def start_net_income_by_quarter(spark: SparkSession, landing_dir: str, output_di
     sums = (income.where(F.col("net_income").isNotNull())
             .groupBy(year_quarter("year", "quarter").alias("period"))
             .agg(F.sum("net_income").alias("net_income")))
-    return publish_changes(sums, output_dir, available_now)
+    return publish_changes(sums, ["period"], output_dir, available_now)
 
 
 def net_income_by_quarter_result(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from contrail.streaming import flights, income
+from contrail.streaming import common, flights, income
 from tests.helpers import as_list, flights_df, income_df
 
 
@@ -40,6 +41,7 @@ def test_late_cutoff_counts_closes_and_drops(spark, tmp_path):
     assert got == [("2001-01-01", 1, 1, 0), ("2001-01-02", 2, 1, 1), ("2001-03-01", 1, 0, 0)]
     closed = spark.read.parquet(f"{out}/closed")
     assert closed.count() == closed.select("fl_date").distinct().count() == 2
+    assert "dropped_rows" not in closed.columns
     dropped = spark.read.parquet(f"{out}/dropped")
     assert [r.source_file for r in dropped.collect()] == ["flights_2001_03.csv"]
     # restarting with nothing new changes nothing
@@ -99,3 +101,19 @@ def test_stream_runner_catches_up(spark, tmp_path):
     run.main(["net_income_by_quarter", "--landing", f"{landing}/*", "--output", out])
     assert [tuple(r) for r in income.net_income_by_quarter_result(spark, out).collect()] == [
         ("1990-2", 1.25)]
+
+
+@pytest.mark.parametrize("start,result,expected", [
+    (flights.start_cancellations_by_date, flights.cancellations_by_date_result, [("2001-01-01", 1), ("2001-01-02", 4)]),
+    (flights.start_cancellations_with_late_cutoff, flights.cancellations_with_late_cutoff_result,
+     [("2001-01-01", 1, 1, 0), ("2001-01-02", 4, 4, 0)])])
+def test_old_batches_are_folded_and_not_read_again(spark, tmp_path, monkeypatch, start, result, expected):
+    monkeypatch.setattr(common, "FOLD_EVERY", 2)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for batch, day in enumerate(["2001-01-01", *["2001-01-02"] * 4]):
+        _land(flights_df(spark, [(day, "Ohio", None, None, "1.00")]), landing, f"{batch}")
+        start(spark, f"{landing}/*", out).awaitTermination()
+    rows = result(spark, out)
+    assert as_list(rows.collect()) == expected
+    folder = f"{out}/changes" if (tmp_path / "out" / "changes").exists() else f"{out}/parts"
+    assert {r.batch_id for r in common.read_batches(spark, folder).select("batch_id").distinct().collect()} == {3, 4}
