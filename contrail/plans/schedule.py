@@ -6,48 +6,73 @@ airports, whatever their size, are worked on in pieces of a day.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from contrail.functions.periods import epoch_seconds
 from contrail.functions.values import to_number
-from contrail.operators.graph import checkpoint, observed_checkpoint
 from contrail.plans.sql_text import num
 
-SHORTEST_CHANGE, LONGEST_REST = "INTERVAL 45 MINUTES", "INTERVAL 6 HOURS"
+LONGEST_REST = "INTERVAL 6 HOURS"
+SHORTEST_CHANGE = 45 * 60 * 1_000_000  # microseconds
+ORIGINS_AT_ONCE = 1_024
+UNREACHED, NEVER = 1 << 30, np.iinfo(np.int64).max
 
 
 def earliest_arrival_by_airport_pair(legs: DataFrame) -> DataFrame:
     """How early a traveller can arrive on each date between any two airports, and with how few legs.
 
-    Of the legs between two airports, those that leave earlier and arrive no earlier than
-    another are no use, so what is left is bounded by the minutes of a day. Journeys then grow by
-    a leg per round: each round extends only those that came earlier to an airport than
-    any with fewer legs, until none does.
+    Of the legs between two airports, those that leave no later and arrive no earlier than
+    another are no use, so what is left is bounded by the minutes of a day. Each date's
+    timetable is then gone through once in the order of time, for all airports of origin
+    together, so that the work grows with the legs and not with the ways to change.
     """
-    where = ["fl_date", "origin", "dest"]
-    timed = legs.where("fl_date IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL AND sched_arr_utc > sched_dep_utc")
-    useful = timed.groupBy(*where, F.col("sched_dep_utc").alias("leaves")).agg(F.min("sched_arr_utc").alias("arrives"))
-    later = Window.partitionBy(*where).orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
-    useful = useful.withColumn("_better", F.min("arrives").over(later)).where("_better IS NULL OR arrives < _better")
-    useful = checkpoint(useful.select("fl_date", F.col("origin").alias("via"), F.col("dest").alias("to"), "leaves", "arrives"))
-
-    place = ["fl_date", "origin", "dest"]
-    best = checkpoint(useful.where("via != to").groupBy("fl_date", F.col("via").alias("origin"), F.col("to").alias("dest"))
-                      .agg(F.min(F.struct(F.col("arrives").alias("arrival"), F.lit(1).alias("legs"))).alias("first")))
-    size, extended = 1, 1
-    while extended:
-        newest = best.where(F.col("first.legs") == size).select("fl_date", "origin", F.col("dest").alias("via"), "first.arrival")
-        size += 1
-        onward = (newest.join(useful, ["fl_date", "via"])
-                  .where((F.col("leaves") >= F.col("arrival") + F.expr(SHORTEST_CHANGE)) & (F.col("to") != F.col("origin")))
-                  .select("fl_date", "origin", F.col("to").alias("dest"),
-                          F.struct(F.col("arrives").alias("arrival"), F.lit(size).alias("legs")).alias("first")))
-        best, seen = observed_checkpoint(best.unionByName(onward).groupBy(*place).agg(F.min("first").alias("first")),
-                                         F.count_if(F.col("first.legs") == size).alias("extended"))
-        extended = seen["extended"]
-    return best.select(*place, F.col("first.arrival").alias("arrival_utc"), "first.legs").orderBy(*place)
+    timed = (legs.where("fl_date IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL AND sched_arr_utc > sched_dep_utc")
+             .select("fl_date", "origin", "dest", F.col("sched_dep_utc").alias("leaves"), F.col("sched_arr_utc").alias("arrives")))
+    no_earlier = (Window.partitionBy("fl_date", "origin", "dest").orderBy(F.desc("leaves"), "arrives")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    useful = timed.withColumn("better", F.min("arrives").over(no_earlier)).where("better IS NULL OR arrives < better").drop("better")
+    return (useful.groupBy("fl_date").applyInArrow(_first_arrivals, "fl_date date, origin string, dest string, arrival_utc timestamp_ntz, legs int")
+            .orderBy("fl_date", "origin", "dest"))
+
+
+def _first_arrivals(legs: pa.Table) -> pa.Table:
+    """The earliest arrival between any two airports on one date, given that date's legs.
+
+    `fewest[a, o]` is the number of legs it takes from o to stand at a, ready to leave.
+    """
+    ends = pa.chunked_array(legs["origin"].chunks + legs["dest"].chunks).combine_chunks().dictionary_encode()
+    airports, (start, end) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+    leaves, arrives = (legs[c].to_numpy().astype("datetime64[us]").astype(np.int64) for c in ("leaves", "arrives"))
+    # Travellers who are ready at a leg's very departure catch it, so they come first.
+    departs = np.repeat([False, True], len(legs))
+    order = np.lexsort((departs, np.concatenate([arrives + SHORTEST_CHANGE, leaves])))
+    events = list(zip(departs[order].tolist(), (order % len(legs)).tolist(), strict=True))
+    start, end, times = start.tolist(), end.tolist(), arrives.tolist()
+    found = []
+    for first in range(0, len(airports), ORIGINS_AT_ONCE):
+        origins = np.arange(first, min(first + ORIGINS_AT_ONCE, len(airports)))
+        fewest = np.full((len(airports), len(origins)), UNREACHED, np.int32)
+        fewest[origins, origins - first] = 0
+        arrival, count, flying = np.full(fewest.shape, NEVER), np.zeros_like(fewest), {}
+        for leaving, leg in events:
+            if leaving:
+                flying[leg] = fewest[start[leg]] + 1
+                continue
+            taken, to = flying.pop(leg), end[leg]
+            better = taken < fewest[to]
+            if better.any():
+                earliest = better & (arrival[to] >= times[leg])
+                arrival[to, earliest], count[to, earliest] = times[leg], taken[earliest]
+                fewest[to, better] = taken[better]
+        to, origin = np.nonzero(arrival < NEVER)
+        found.append(pa.table({"fl_date": pa.repeat(legs["fl_date"][0], len(to)), "origin": airports.take(pa.array(origin + first)),
+                               "dest": airports.take(pa.array(to)), "arrival_utc": pa.array(arrival[to, origin].astype("datetime64[us]")),
+                               "legs": pa.array(count[to, origin])}))
+    return pa.concat_tables(found)
 
 
 EARLIEST_ARRIVAL_BY_AIRPORT_PAIR_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from contrail.plans import carriers, legs as leg_reports, schedule
@@ -81,3 +82,23 @@ def test_knock_ons_count_where_the_lateness_began(spark):
     frame = legs_df(spark, legs).withColumn("dep_delay", late).withColumn("arr_delay", F.lit("15.00"))
     got = [tuple(r) for r in leg_reports.knock_on_delay_by_root_airport(frame.unionByName(frame)).collect()]
     assert got == [("A", 4, 55.0, 4)]
+
+
+def test_journeys_come_from_one_scan_without_joining_legs(spark, tmp_path):
+    """Joined legs multiply at busy airports; one pass over a date's timetable does not."""
+    legs_df(spark, [("N1", "A", "B", 0, 60), ("N1", "B", "C", 105, 200)]).write.parquet(str(tmp_path / "legs"))
+    found = schedule.earliest_arrival_by_airport_pair(spark.read.parquet(str(tmp_path / "legs")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert [tuple(r)[1:] for r in found.collect()] == [("A", "B", at(60), 1), ("A", "C", at(200), 2), ("B", "C", at(200), 1)]
+
+
+def test_journeys_do_not_depend_on_how_many_origins_go_together(monkeypatch):
+    rng = random.Random(5)
+    starts = [rng.randrange(1000) for _ in range(200)]
+    legs = pa.table({"fl_date": [DAY.date()] * 200, "origin": rng.choices("ABCDEFG", k=200), "dest": rng.choices("ABCDEFG", k=200),
+                     "leaves": [at(s) for s in starts], "arrives": [at(s + rng.randrange(5, 200)) for s in starts]})
+    together = schedule._first_arrivals(legs).to_pylist()
+    monkeypatch.setattr(schedule, "ORIGINS_AT_ONCE", 2)
+    apart = schedule._first_arrivals(legs).to_pylist()
+    assert len(apart) == 42 and sorted(map(str, apart)) == sorted(map(str, together))
