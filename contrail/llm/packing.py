@@ -94,10 +94,11 @@ def pack(docs: DataFrame, length: Column | None = None, buckets: int = 16,
 def pack_by_tokens(docs: DataFrame, tokenizer_path: str, **rule) -> DataFrame:
     """`pack` with lengths and budget in tokens of the given tokenizer.
 
-    Texts are tokenized once; `docs` is written with its counts before it is packed.
+    Texts are tokenized once; `docs` is written with its counts before it is packed. Few
+    pieces of text are remembered, as other steps of a job share the executors' memory.
     """
     columns = [docs[c] for c in docs.columns if c != "_tokens"]
-    counted = written(docs.select(*columns, token_count(docs.sparkSession, "text", tokenizer_path).alias("_tokens")), "token-counts")
+    counted = written(docs.select(*columns, token_count(docs.sparkSession, "text", tokenizer_path, remembered=100_000).alias("_tokens")), "token-counts")
     return pack(counted, F.col("_tokens"), **rule).drop("_tokens")
 
 

@@ -65,9 +65,9 @@ class PieceEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> PieceEncoder:
+def _encoder(definition: str, remembered: int = 400_000) -> PieceEncoder:
     """One encoder per worker process, so that tasks share what it remembers."""
-    return PieceEncoder(definition)
+    return PieceEncoder(definition, remembered)
 
 
 def default_tokenizer() -> str:
@@ -98,13 +98,17 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_bytes: int =
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def token_count(spark: SparkSession, text: str, tokenizer_path: str) -> Column:
-    """Number of tokens in a text column, 0 for a null text."""
+def token_count(spark: SparkSession, text: str, tokenizer_path: str, remembered: int = 400_000) -> Column:
+    """Number of tokens in a text column, 0 for a null text.
+
+    Worker processes keep `remembered` pieces or more until they end. 400,000 take some 150 MB
+    in each, 100,000 half as much, at a third more time.
+    """
     definition = _definition(spark, tokenizer_path)
 
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition.value)
+        encoder = _encoder(definition.value, remembered)
         return pa.array([len(ids) // 4 for _, part in slices(texts) for ids in encoder.encode([t or "" for t in part.to_pylist()])], pa.int64())
 
     return count(text)

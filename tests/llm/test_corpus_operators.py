@@ -13,7 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
-from contrail.llm import (chat, entropy, main_text, mixing, near_copies, packing, quality, repeated_passages,
+from contrail.llm import (chat, entropy, key_filter, main_text, mixing, near_copies, packing, quality, repeated_passages,
                           token_files, toxicity, vector_links)
 from tests.llm.conftest import prose
 
@@ -363,3 +363,13 @@ def test_vectors_in_clusters_shuffle_in_proportion(spark, monkeypatch):
         assert got.where("kept").count() == len(centres) and got.where("n_links = 39").count() == n
         rows.append(compared.value - before)
     assert rows[1] < 6 * rows[0]
+
+
+def test_key_filter_is_broadcast_in_few_rows(spark, monkeypatch):
+    tables, broadcast = [], key_filter.F.broadcast
+    monkeypatch.setattr(key_filter.F, "broadcast", lambda table: tables.append(table) or broadcast(table))
+    rows = spark.range(400_000)
+    marked = key_filter.mark_known(rows, rows.where("id % 4 = 0"), "id")
+    found = {(r.member, r._known): r["count"] for r in marked.groupBy((marked.id % 4 == 0).alias("member"), "_known").count().collect()}
+    assert found[True, True] == 100_000 and (True, False) not in found and found[False, True] < 1_500
+    assert tables[0].count() <= 1 << 14
